@@ -44,10 +44,13 @@ def local_day(moment: str, zone: str = SITE_ZONE) -> Column:
     return F.expr(f"date({_wall_clock(f'unix_seconds({moment})', zone)})")
 
 
-def local_text(epoch: str, zone: str = SITE_ZONE) -> Column:
-    """Epoch seconds as text like ``2025-03-09 08:05:00``; null if negative or past year 9999."""
+def wall_clock(epoch: str, zone: str = SITE_ZONE) -> Column:
+    """What clocks in ``zone`` show at epoch seconds; null if negative or past year 9999 there.
+
+    As a string it reads like ``2025-03-09 08:05:00``.
+    """
     clock = _wall_clock(_in_range(epoch), zone)
-    return F.expr(f"if(year({clock}) <= 9999, string({clock}), NULL)")
+    return F.expr(f"if(year({clock}) <= 9999, {clock}, NULL)")
 
 
 def parse_local_text(text: str, offset: str = SITE_OFFSET) -> Column:
@@ -56,21 +59,23 @@ def parse_local_text(text: str, offset: str = SITE_OFFSET) -> Column:
     return F.expr(f"if({has_form}, try_cast({text} || '{offset}' AS TIMESTAMP_LTZ), NULL)")
 
 
-def age_text(epoch: str, as_of: datetime, zone: str = SITE_ZONE) -> Column:
-    """How long before ``as_of`` a moment lies, in words; its date from 30 days; ``-`` if unusable."""
+def age_text(epoch: str, clock: str, as_of: datetime, zone: str = SITE_ZONE) -> Column:
+    """How long before ``as_of`` a moment lies, in words, given also its ``wall_clock``.
+
+    From 30 days it is the date, with the year unless that is the current one; ``-`` if unusable.
+    """
     if as_of.tzinfo is None:
         raise ValueError("as_of needs a time zone")
     age = f"({int(as_of.timestamp())}L - {epoch})"
-    day = f"date({_wall_clock(_in_range(epoch), zone)})"
-    month_and_day = f"concat(month({day}), ' 月 ', day({day}), ' 日')"
+    month_and_day = f"concat(month({clock}), ' 月 ', day({clock}), ' 日')"
     in_units = " ".join(
         f"WHEN {age} < {limit} THEN concat({age} DIV {unit}, ' {words}')"
         for limit, unit, words in _AGE_UNITS
     )
     return F.expr(
-        f"""CASE WHEN coalesce(year({day}) > 9999, true) THEN '-'
+        f"""CASE WHEN {clock} IS NULL THEN '-'
                  WHEN {age} < {MINUTE} THEN '刚刚'
                  {in_units}
-                 WHEN year({day}) = {as_of.astimezone(ZoneInfo(zone)).year} THEN {month_and_day}
-                 ELSE concat(year({day}), ' 年 ', {month_and_day}) END"""
+                 WHEN year({clock}) = {as_of.astimezone(ZoneInfo(zone)).year} THEN {month_and_day}
+                 ELSE concat(year({clock}), ' 年 ', {month_and_day}) END"""
     )

@@ -15,8 +15,8 @@ from undertone.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_MARGIN = 10
-# At most 2 * 2 * MAX_MARGIN * BINS_PER_UNIT bins per model. Each keeps its mean and deviation,
-# so only third moments are lost: less than 1e-13 of a comment's loss.
+# A model has about 4 * MAX_MARGIN * BINS_PER_UNIT bins at most. Each keeps three moments, so the
+# error of a loss is of the fourth order in slope / BINS_PER_UNIT.
 BINS_PER_UNIT = 4096
 _MAX_STEPS = 200
 _CONVERGED = 1e-12
@@ -27,20 +27,31 @@ _FIT_SCHEMA = """model_name string, n_labelled bigint, slope double, intercept d
 
 def calibrate(answers: DataFrame) -> DataFrame:
     """Fit each model's ``margin`` to ``is_positive`` under a unit ridge penalty."""
-    clipped = answers.selectExpr(
-        "model_name", "is_positive", f"least(greatest(margin, -{MAX_MARGIN}), {MAX_MARGIN}) AS margin"
+    clipped = answers.withColumn(
+        "margin", F.expr(f"least(greatest(margin, -{MAX_MARGIN}), {MAX_MARGIN})")
     )
-    bins = clipped.groupBy("model_name", "is_positive", F.expr(f"floor(margin * {BINS_PER_UNIT}) AS bin")).agg(
-        F.expr("count(*) AS n"), F.expr("avg(margin) AS mean"), F.expr("stddev_pop(margin) AS spread")
+    bin_no = F.expr(f"floor(margin * {BINS_PER_UNIT}) AS bin_no")
+    bins = clipped.groupBy("model_name", "is_positive", bin_no).agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(margin) AS mean"),
+        F.expr("stddev_pop(margin) AS spread"),
+        F.expr("coalesce(skewness(margin), 0) AS skewness"),
     )
     return bins.groupBy("model_name").applyInPandas(_fit_histogram, _FIT_SCHEMA)
 
 
+def _two_points_per_bin(bins: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Margins and weights with each bin's count and first three moments: Gauss's quadrature."""
+    lean = np.where(bins["spread"] > _CONVERGED, bins["skewness"] / 2, 0)
+    reach = np.hypot(1, lean)
+    margins = [bins["mean"] + bins["spread"] * (lean + side * reach) for side in (-1, 1)]
+    weights = [bins["n"] * (1 - side * lean / reach) / 2 for side in (-1, 1)]
+    return np.concatenate(margins), np.concatenate(weights)
+
+
 def _fit_histogram(bins: pd.DataFrame) -> pd.DataFrame:
-    # Two points, a deviation either side of the mean, have the same first two moments as the bin.
-    margin = np.concatenate([bins["mean"] - bins["spread"], bins["mean"] + bins["spread"]])
+    margin, weight = _two_points_per_bin(bins)
     sign = np.tile(np.where(bins["is_positive"], 1.0, -1.0), 2)
-    weight = np.tile(bins["n"].to_numpy() / 2, 2)
     points = np.column_stack([sign * margin, sign])
 
     fitted, n_labelled = _minimise(points, weight), int(bins["n"].sum())

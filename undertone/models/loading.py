@@ -26,8 +26,8 @@ def load_model(spark: SparkSession, path: str) -> TextModel:
         return transformer.TransformerModel(spark, path)
     if folder.exists(transformer.BASE_MODEL_FILE):
         base = transformer.TransformerModel(spark, folder.read_text(transformer.BASE_MODEL_FILE))
-        head = PipelineTextModel(PipelineModel.load(folder.path_of(transformer.HEAD_FOLDER)))
-        return transformer.TunedModel(base, head)
+        head = PipelineModel.load(folder.path_of(transformer.HEAD_FOLDER))
+        return transformer.TunedModel(base, PipelineTextModel(head, transformer.HEAD_INPUTS))
     return PipelineTextModel(PipelineModel.load(path))
 
 

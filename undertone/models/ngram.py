@@ -4,19 +4,18 @@ Most comments have no spaces between words. Runs of one to three characters need
 segmenter, and are long enough to see a negation together with what it negates.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from undertone.models.features import with_features
 from undertone.operators.cleaning import with_clean_message
 from undertone.operators.quality import CONFIDENT_ABOVE
 
-GRAM_LENGTHS = (1, 2, 3)
-N_FEATURES = 1 << 18
 MAX_ITERATIONS = 15
 # Weight of the ridge penalty against the summed loss; it fades as examples grow in number.
 RIDGE = 3.0
@@ -24,48 +23,39 @@ RIDGE = 3.0
 
 @dataclass(frozen=True)
 class PipelineTextModel:
-    """Any fitted Spark ML pipeline that gives a two-class ``probability`` for a ``message``."""
+    """A fitted Spark ML pipeline that gives a two-class ``probability``.
+
+    It may read ``message``, or the ``text_features`` made of it and of the columns ``numbers``.
+    """
 
     pipeline: PipelineModel
+    numbers: Sequence[str] = ()
 
     def predict(self, comments: DataFrame) -> DataFrame:
         """Add ``p_positive``."""
+        answered = self.pipeline.transform(with_features(comments, self.numbers))
         p_positive = vector_to_array("probability")[1].alias("p_positive")
-        return self.pipeline.transform(comments).select(*comments.columns, p_positive)
+        return answered.select(*comments.columns, p_positive)
 
     def save(self, path: str) -> None:
         """Write the model to a folder that doesn't exist yet."""
         self.pipeline.save(path)
 
 
-def gram_stages(output: str) -> list[Transformer]:
-    """Stages that hash a message's character n-grams into a vector of fixed size."""
-    grams = (f"regexp_extract_all(lower(message), '(?s)(?=(.{{{n}}})).')" for n in GRAM_LENGTHS)
-    return [
-        SQLTransformer(statement=f"SELECT *, concat({', '.join(grams)}) AS grams FROM __THIS__"),
-        HashingTF(inputCol="grams", outputCol=output, numFeatures=N_FEATURES, binary=True),
-    ]
-
-
-def fit_classifier(examples: DataFrame, feature_stages: list[Transformer]) -> PipelineTextModel:
-    """Fit ``is_positive`` on the ``features`` that the stages derive. Reads the examples twice."""
+def train(examples: DataFrame, numbers: Sequence[str] = ()) -> PipelineTextModel:
+    """Learn ``is_positive`` from the cleaned ``message``, and from the columns ``numbers``."""
     regression = LogisticRegression(
+        featuresCol="text_features",
         family="binomial",
         maxIter=MAX_ITERATIONS,
         regParam=RIDGE / max(examples.count(), 1),
         standardization=False,
     )
     # One blank example per class keeps the intercept finite when a class has no real one.
-    prior = examples.sparkSession.sql("SELECT '' AS message, explode(array(false, true)) AS is_positive")
-    labelled = examples.unionByName(prior, allowMissingColumns=True).fillna(0)
-    features = PipelineModel(feature_stages).transform(labelled)
-    fitted = regression.fit(features.selectExpr("features", "double(is_positive) AS label"))
-    return PipelineTextModel(PipelineModel([*feature_stages, fitted]))
-
-
-def train(examples: DataFrame) -> PipelineTextModel:
-    """Learn ``is_positive`` from the cleaned ``message`` alone."""
-    return fit_classifier(examples.select("message", "is_positive"), gram_stages("features"))
+    blanks = examples.sparkSession.sql("SELECT explode(array(false, true)) AS is_positive")
+    vectors = with_features(examples.unionByName(blanks, allowMissingColumns=True), numbers)
+    fitted = regression.fit(vectors.selectExpr("text_features", "double(is_positive) AS label"))
+    return PipelineTextModel(PipelineModel([fitted]), numbers)
 
 
 def judged_examples(labels: DataFrame) -> DataFrame:

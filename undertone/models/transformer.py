@@ -10,11 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from undertone.models.ngram import PipelineTextModel, fit_classifier, gram_stages
+from undertone.models.ngram import PipelineTextModel, train
 from undertone.session import ship_with_tasks
 from undertone.sources.filesystem import Folder
 from undertone.sources.scratch import materialize
@@ -25,6 +24,7 @@ NETWORK_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
 BASE_MODEL_FILE = "base_model.txt"
 HEAD_FOLDER = "head"
+HEAD_INPUTS = ("base_margin",)
 WINDOW_TOKENS = 128
 BATCH_SIZE = 64
 
@@ -136,5 +136,4 @@ class TunedModel:
 def fine_tune(base: TransformerModel, examples: DataFrame) -> TunedModel:
     """Train a head on examples with ``message`` and ``is_positive``; the network runs only once."""
     answered = materialize(base.with_margin(examples.select("message", "is_positive")))
-    both = VectorAssembler(inputCols=["base_margin", "gram_features"], outputCol="features")
-    return TunedModel(base, fit_classifier(answered, [*gram_stages("gram_features"), both]))
+    return TunedModel(base, train(answered, HEAD_INPUTS))

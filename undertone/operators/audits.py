@@ -1,14 +1,13 @@
 """Data-quality audits: what cleaning removes, and what a load would stumble over."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.identifiers import fold_ascii_case, pseudonym
 from undertone.operators import cleaning
-from undertone.operators.reports import summary_rows
+from undertone.operators.summaries import summary_rows, union_all
 
 # The serving schema's required columns and column widths, as conditions that break them.
 RAW_VIDEO_VIOLATIONS = {
@@ -34,10 +33,6 @@ _COMMENT_DEFECTS = {
 }
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, frames)
-
-
 def cleaning_yield(raw_comments: DataFrame) -> DataFrame:
     """How many raw comment rows cleaning keeps, and how many it removes for each reason.
 
@@ -89,6 +84,21 @@ def repeat_posters(raw_comments: DataFrame) -> DataFrame:
     return users.where("n_removed > 0")
 
 
+def recrawl_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Whether a merge kept, inserted or updated each video, and the view count that it replaced."""
+    earlier = before.selectExpr("bvid", "batch_no AS earlier_batch", "view_count AS earlier_views")
+    return after.join(earlier, "bvid", "left").selectExpr(
+        "bvid",
+        """CASE WHEN earlier_batch IS NULL THEN 'inserted'
+                WHEN earlier_batch = batch_no THEN 'kept' ELSE 'updated' END AS outcome""",
+        "fetch_id",
+        "title",
+        "view_count",
+        "like_count",
+        "if(earlier_batch < batch_no, earlier_views, NULL) AS previous_view_count",
+    )
+
+
 def key_audit(table_name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts a table's missing, distinct and repeated keys."""
     is_key = " AND ".join(f"{name} IS NOT NULL" for name in key)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from undertone.functions.times import local_day
 from undertone.operators.documents import COMMENT_ELEMENT, parse_bodies
-from undertone.operators.reports import summary_rows
 from undertone.operators.selection import first_per_key
+from undertone.operators.summaries import summary_rows
 from undertone.operators.taxonomy import UNCATEGORISED
-from undertone.schemas import DETAIL_RESPONSE, LIST_RESPONSE, REPLY_RESPONSE, VIDEO_DOCUMENT
+from undertone.schemas import ANY_RESPONSE, DETAIL_RESPONSE, LIST_RESPONSE, REPLY_RESPONSE, VIDEO_DOCUMENT
 
 # The site's kinds of video lists, by priority.
 LIST_ENDPOINTS = ("weekly", "precious", "popular", "ranking")
@@ -16,6 +17,8 @@ MAX_REPLY_PAGES = 50
 # Codes in a response's body.
 SUCCESS = 0
 TAKEN_DOWN = -404
+# The HTTP status with which the site turns away a crawler that calls too often.
+THROTTLED = 412
 
 # A comment's columns, and where an element of a reply page must have them.
 _REQUIRED_REPLY_FIELDS = {
@@ -177,3 +180,20 @@ def gone_videos(responses: DataFrame) -> DataFrame:
     )
     latest = conclusive.groupBy("bvid").agg(F.expr("max_by(doc.code, call_id) AS code"))
     return latest.where(f"code = {TAKEN_DOWN}").select("bvid")
+
+
+def call_outcomes(responses: DataFrame) -> DataFrame:
+    """The crawler's calls per site-local day, endpoint and outcome, with each outcome's share."""
+    outcome = f"""CASE WHEN http_status IS NULL THEN 'timeout'
+                       WHEN http_status = {THROTTLED} THEN 'throttled'
+                       WHEN http_status != 200 THEN 'http_error'
+                       WHEN doc.code IS NULL THEN 'unreadable'
+                       WHEN doc.code = {SUCCESS} THEN 'success'
+                       WHEN doc.code = {TAKEN_DOWN} THEN 'taken_down' ELSE 'refused' END"""
+    return (
+        parse_bodies(responses, ANY_RESPONSE)
+        .withColumns({"local_day": local_day("called_at"), "outcome": F.expr(outcome)})
+        .groupBy("local_day", "endpoint", "outcome")
+        .agg(F.expr("count(*) AS n_calls"))
+        .selectExpr("*", "n_calls / sum(n_calls) OVER (PARTITION BY local_day, endpoint) AS share")
+    )

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from undertone.functions.display import NOTABLE_MOVE
 from undertone.functions.numbers import score_level
 from undertone.operators import quality, scoring, sentiment
-from undertone.operators.audits import union_all
-from undertone.operators.numbering import describe_values
+from undertone.operators.numbering import exact_quantiles
 from undertone.operators.ranking import with_dense_ranks
-from undertone.operators.reports import summary_rows
 from undertone.operators.selection import top_per_key, top_rows
-from undertone.schemas import SENTIMENT
-from undertone.sources.scratch import materialize
+from undertone.operators.summaries import summary_rows, union_all
 
 HOT_ABOVE_LIKES = 100
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -22,44 +19,30 @@ THRESHOLD_PERCENTAGES = range(50, 100, 5)
 _MODELS = (sentiment.RETIRED_MODEL, sentiment.CURRENT_MODEL)
 
 
-def _figures(rows: DataFrame, items: list[str]) -> DataFrame:
-    as_doubles = rows.selectExpr("model_name", "section", *(f"double({i}) AS {i}" for i in items))
-    return as_doubles.unpivot(["model_name", "section"], items, "item", "figure")
-
-
 def sentiment_check_report(outputs: DataFrame) -> DataFrame:
-    """Per model: totals, label shares overall and among much-liked comments, and exact statistics.
-
-    Comments are first counted per distinct answer; every figure derives from those counts.
-    """
-    answers = materialize(
-        sentiment.sentiment_from_logits(outputs, "like_count")
-        .groupBy("model_name", *SENTIMENT.names)
-        .agg(F.expr("count(*) AS n"), F.expr(f"count_if(like_count > {HOT_ABOVE_LIKES}) AS n_hot"))
-    )
-    totals = answers.groupBy("model_name", F.expr("'totals' AS section")).agg(
-        F.expr("sum(n) AS comments"), F.expr("sum(n_hot) AS hot_comments")
-    )
-    shares = (
-        answers.groupBy("model_name", "sentiment_label")
-        .agg(F.expr("sum(n) AS labels"), F.expr("sum(n_hot) AS hot_labels"))
-        .unpivot(["model_name", "sentiment_label"], ["labels", "hot_labels"], "section", "n")
-        .where("n > 0")
-        .selectExpr(
-            "model_name",
-            "section",
-            "sentiment_label",
-            "n / sum(n) OVER (PARTITION BY model_name, section)",
-        )
+    """Per model: totals, label shares overall and among much-liked comments, exact statistics."""
+    answers = sentiment.sentiment_from_logits(
+        outputs.selectExpr("*", f"like_count > {HOT_ABOVE_LIKES} AS is_hot"), "is_hot"
+    )
+    measures = ["sentiment_score", "confidence"]
+    figures = {("totals", "comments"): "count(*)", ("totals", "hot_comments"): "count_if(is_hot)"}
+    for section, among in (("labels", "true"), ("hot_labels", "is_hot")):
+        for label in sentiment.LABELS:
+            having = f"count_if({among} AND sentiment_label = '{label}')"
+            figures[section, label] = f"try_divide({having}, count_if({among}))"
+    for measure, statistic in product(measures, ("mean", "stddev", "min", "max")):
+        figures[measure, statistic] = f"{statistic}({measure})"
+    lines = (
+        f"'{section}' AS section, '{item}' AS item, double({figure}) AS figure"
+        for (section, item), figure in figures.items()
     )
-    values = answers.unpivot(["model_name", "n"], ["sentiment_score", "confidence"], "section", "value")
-    described = describe_values(values, ["model_name", "section"], "value", "n", QUARTILES)
-    return union_all(
-        [
-            _figures(totals, ["comments", "hot_comments"]),
-            shares,
-            _figures(described, ["mean", "stddev", "min", *QUARTILES, "max"]),
-        ]
+    summed = summary_rows(answers, lines, by=["model_name"])
+
+    group = ["model_name", "section"]
+    values = answers.unpivot("model_name", measures, "section", "value")
+    quartiles = exact_quantiles(values, group, "value", QUARTILES)
+    return summed.where("figure > 0 OR section NOT IN ('labels', 'hot_labels')").union(
+        quartiles.unpivot(group, list(QUARTILES), "item", "figure")
     )
 
 
@@ -183,14 +166,11 @@ def labelled_answers(outputs: DataFrame, labels: DataFrame) -> DataFrame:
 def neutral_threshold_sweep(answers: DataFrame) -> DataFrame:
     """Per model and threshold, how many ``labelled_answers`` are decided, and how many rightly."""
     right = "(sentiment_score > 0) = is_positive"
-    thresholds = ", ".join(
-        f"""struct({pct} AS threshold_pct, count(*) AS n_labelled,
-                   count_if(confidence >= {pct} / 100) AS n_decided,
-                   count_if(confidence >= {pct} / 100 AND {right}) AS n_correct)"""
+    lines = (
+        f"""{pct} AS threshold_pct, count(*) AS n_labelled,
+            count_if(confidence >= {pct} / 100) AS n_decided,
+            count_if(confidence >= {pct} / 100 AND {right}) AS n_correct"""
         for pct in THRESHOLD_PERCENTAGES
     )
-    return (
-        answers.groupBy("model_name")
-        .agg(F.expr(f"inline(array({thresholds}))"))
-        .selectExpr("*", "try_divide(n_correct, n_decided) AS accuracy")
-    )
+    counts = summary_rows(answers, lines, by=["model_name"])
+    return counts.selectExpr("*", "try_divide(n_correct, n_decided) AS accuracy")

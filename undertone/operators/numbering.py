@@ -40,7 +40,7 @@ def number_rows(
     in_piece = Window.partitionBy(*piece).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.withColumns(
+    local = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").withColumns(
         {"_so_far": total_weight.over(so_far), "_here": total_weight.over(whole)}
     )
     # Only the first and the last group of a slice can span slices: two rows per slice at most.
@@ -51,35 +51,24 @@ def number_rows(
     )
 
 
-def describe_values(
-    rows: DataFrame, group: Sequence[str], value: str, count: str, quantiles: Mapping[str, float]
+def exact_quantiles(
+    rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Each group's mean, sample stddev, min, max and named quantiles, all exact.
+    """One row per group, with a column for each named quantile of the non-null values.
 
-    A row stands for ``count`` occurrences of its non-null ``value``. Quantile q interpolates
-    linearly at position ``q * (n - 1)`` as Spark's ``percentile`` does, which however holds all of
-    a group's distinct values in one task's memory.
+    Quantile q interpolates linearly at position ``q * (n - 1)`` as Spark's ``percentile`` does,
+    which however holds all of a group's distinct values in one task's memory.
     """
+    counts = rows.where(f"{value} IS NOT NULL").groupBy(*group, value).agg(F.expr("count(*) AS _n"))
 
     def value_at(position: str) -> str:
-        return f"max(if({position} BETWEEN row_index - {count} AND row_index - 1, {value}, NULL))"
+        return f"max(if({position} BETWEEN row_index - _n AND row_index - 1, {value}, NULL))"
 
     def interpolated(name: str, quantile: float) -> Column:
         position = f"double({quantile}) * (n_total - 1)"
         below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
-        return F.expr(f"{below} + ({above} - {below}) * max(({position}) % 1) AS {name}")
+        fraction = f"max({position} - floor({position}))"
+        return F.expr(f"{below} + ({above} - {below}) * {fraction} AS {name}")
 
-    # Deviations from a mean that is already known keep their precision; raw squares would not.
-    means = rows.groupBy(*group).agg(F.expr(f"sum({count} * {value}) / sum({count}) AS mean"))
-    squares = f"sum({count} * pow({value} - mean, 2))"
-    return (
-        number_rows(rows, group, [value], weight=count)
-        .join(means, list(group))
-        .groupBy(*group, "mean")
-        .agg(
-            F.expr(f"sqrt(try_divide({squares}, sum({count}) - 1)) AS stddev"),
-            F.expr(f"min({value}) AS min"),
-            *(interpolated(*item) for item in quantiles.items()),
-            F.expr(f"max({value}) AS max"),
-        )
-    )
+    numbered = number_rows(counts, group, [value], weight="_n")
+    return numbered.groupBy(*group).agg(*(interpolated(*item) for item in quantiles.items()))

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.numbers import score_level
-from undertone.session import shuffle_partitions
+from undertone.operators.skew import max_salts
 from undertone.sources.scratch import materialize
 
 _BAND = "shiftright(_level, 20) AS _band"
 
 
 def _salted(videos: DataFrame) -> DataFrame:
-    n_salts = 4 * shuffle_partitions(videos.sparkSession)
+    n_salts = max_salts(videos.sparkSession)
     return materialize(videos.selectExpr("*", f"pmod(xxhash64(bvid), {n_salts}) AS _salt"))
 
 

@@ -1,6 +1,5 @@
 """Summaries of scored videos and analyzed comments, as dashboards show them."""
 
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,20 +7,15 @@ from pyspark.sql import functions as F
 
 from undertone.functions import display
 from undertone.functions.numbers import score_level
-from undertone.functions.times import age_text, local_text
+from undertone.functions.times import age_text, wall_clock
 from undertone.operators.selection import top_rows
 from undertone.operators.sentiment import LABELS
+from undertone.operators.summaries import summary_rows
 
 SHORT_TITLE_WIDTH = 18
 DIRECTIONS = {"up": F.desc, "down": F.asc}
 
 
-def summary_rows(rows: DataFrame, lines: Iterable[str]) -> DataFrame:
-    """A report of fixed rows from one pass; each line lists the named aggregates of one row."""
-    structs = ", ".join(f"struct({line})" for line in lines)
-    return rows.selectExpr(f"inline(array({structs}))")
-
-
 def label_distribution(comments: DataFrame) -> DataFrame:
     """Each video's count, mean score and share of comments per sentiment label."""
     per_label = comments.groupBy("bvid", "sentiment_label").agg(
@@ -107,6 +101,22 @@ def quality_vs_rank_change(ranked: DataFrame) -> DataFrame:
     )
 
 
+def quality_scatter(ranked: DataFrame, n_columns: int = 20) -> DataFrame:
+    """The scatter plot of quality against rank change as counts per cell, by category.
+
+    Quality is cut into ``n_columns`` equal steps. Moves are cut at powers of two, so the plot
+    stays small for any number of videos: a ``move_from`` of -8 stands for a fall by 8 to 15.
+    """
+    column = f"least(floor(quality_q * {n_columns:d}), {n_columns:d} - 1)"
+    power_of_two = "shiftleft(1L, length(bin(abs(rank_change))) - 1)"
+    cells = ranked.where("quality_q IS NOT NULL").selectExpr(
+        "coalesce(category, '') AS category",
+        f"{column} / {n_columns:d} AS quality_from",
+        f"bigint(sign(rank_change)) * {power_of_two} AS move_from",
+    )
+    return cells.groupBy(*cells.columns).agg(F.expr("count(*) AS n_videos"))
+
+
 def quality_summary(quality: DataFrame) -> DataFrame:
     """How the quality coefficient and its three components are spread over the videos."""
     lines = (
@@ -135,5 +145,9 @@ def video_display_columns(ranked: DataFrame) -> DataFrame:
 
 def comment_display_times(raw_comments: DataFrame, as_of: datetime) -> DataFrame:
     """Each fetched comment's posting time as site-local text and as an age at ``as_of``."""
-    shown = {"local_time": local_text("ctime"), "age_text": age_text("ctime", as_of)}
-    return raw_comments.select("arrival_id", "ctime").distinct().withColumns(shown).drop("ctime")
+    fetches = raw_comments.select("arrival_id", "ctime").distinct()
+    return fetches.withColumn("clock", wall_clock("ctime")).select(
+        "arrival_id",
+        F.expr("string(clock) AS local_time"),
+        age_text("ctime", "clock", as_of).alias("age_text"),
+    )

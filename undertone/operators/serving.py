@@ -60,12 +60,17 @@ def with_refusal_reason(comments: DataFrame, video_records: DataFrame) -> DataFr
     )
 
 
+def sorted_by_video(comments: DataFrame) -> DataFrame:
+    """Order each file's comments so that Parquet's statistics lead a reader to one video's."""
+    return comments.sortWithinPartitions("bvid", "rpid")
+
+
 def laid_out_by_video(comments: DataFrame) -> DataFrame:
-    """Order comments so that Parquet's statistics lead a reader straight to one video's.
+    """As ``sorted_by_video``, for comments that no join has brought together by video yet.
 
     The ranges include the comment id, so a viral video fills several files of ordinary size.
     """
-    return comments.repartitionByRange("bvid", "rpid").sortWithinPartitions("bvid", "rpid")
+    return sorted_by_video(comments.repartitionByRange("bvid", "rpid"))
 
 
 def anonymous_comments(analyzed: DataFrame, salt: str = "") -> DataFrame:

@@ -81,12 +81,18 @@ def flood_messages(raw_comments: DataFrame, share: float = 0.002) -> DataFrame:
     """
     counters = round(16 / share)
     messages = cleaning.with_clean_message(raw_comments.select("message"))
-    sketch = (
+    per_group = (
         messages.where(cleaning.HAS_USABLE_LENGTH)
         .selectExpr("message", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(message, {counters}) AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n) AS n_total")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(message, {counters}) AS sketch"),
+            F.expr("count(*) AS n"),
+        )
+    )
+    # Spark can't combine no sketches at all. Under a constant key, no input means no row.
+    sketch = per_group.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(n) AS n_total")
     )
     return (
         sketch.selectExpr(f"inline(approx_top_k_estimate(sketch, {round(2 / share)}))", "n_total")

@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from undertone.session import shuffle_partitions
-
-HOT_KEY_ROWS = 20_000
+ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 1_000
 
 
@@ -17,30 +15,37 @@ def join_spread(
     key: Sequence[str],
     how: str,
     spread_by: str,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """``rows.join(lookup, key, how)`` with the hot keys of ``rows`` salted over all partitions.
+    """``rows.join(lookup, key, how)`` with the hot keys of ``rows`` salted over the partitions.
 
     A first pass over the key columns finds the heaviest keys, so ``rows`` should be a table or a
-    checkpoint. Their rows are salted by the hash of the id column ``spread_by``, which a retried
-    task repeats exactly, and only their ``lookup`` rows are copied to every salt. Any other key
-    holds less than ``1 / MAX_HOT_KEYS`` of the rows, or few, and joins as usual.
+    checkpoint. Each gets salts in proportion to its rows, and only its ``lookup`` rows are copied
+    to them. A row's salt is the hash of its id ``spread_by``, which a retried task repeats exactly.
+    Any other key has few rows, or less than ``1 / MAX_HOT_KEYS`` of all, and joins as usual.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
     key_hash = f"xxhash64({', '.join(key)})"
     heaviest = (
-        rows.groupBy(F.expr(f"{key_hash} AS key_hash"))
+        rows.groupBy(F.expr(key_hash))
         .count()
-        .where(f"count >= {hot_key_rows:d}")
+        .where(f"count >= {2 * rows_per_salt:d}")
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
     if not heaviest:
         return rows.join(lookup, list(key), how)
 
-    hot_hashes = ", ".join(f"{row.key_hash}L" for row in heaviest)
-    n_salts = f"if({key_hash} IN ({hot_hashes}), {4 * shuffle_partitions(rows.sparkSession)}, 1)"
+    most = max_salts(rows.sparkSession)
+    salts = {f"{hashed}L": min(n_rows // rows_per_salt, most) for hashed, n_rows in heaviest}
+    pairs = ", ".join(f"{hashed}, {n_salts}" for hashed, n_salts in salts.items())
+    n_salts = f"if({key_hash} IN ({', '.join(salts)}), map({pairs})[{key_hash}], 1)"
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {n_salts}) AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0L, {n_salts} - 1L)) AS _salt")
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def max_salts(spark: SparkSession) -> int:
+    """Enough salts for one key's rows to reach nearly every shuffle partition."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

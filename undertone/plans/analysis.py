@@ -25,15 +25,15 @@ def analyze_from_outputs(
     n_chunks: int = DEFAULT_CHUNKS,
 ) -> DataFrame:
     """Add to a model's analyzed layer the comments that its stored ``outputs`` answer."""
-    neutral_below = sentiment.neutral_threshold(model_name) if threshold is None else threshold
-    return analyze_in_chunks(
-        store,
-        model_name,
-        lambda comments, margins: sentiment.attach_sentiment(comments, margins, neutral_below),
-        n_chunks,
-        comments,
-        margins=sentiment.margins(outputs, model=model_name),
-    )
+    if threshold is None:
+        threshold = sentiment.neutral_threshold(model_name)
+    _adopt_settings(store, model_name, {"threshold": threshold})
+
+    def analyze(comments: DataFrame, margins: DataFrame) -> DataFrame:
+        return sentiment.attach_sentiment(comments, margins, threshold)
+
+    margins = sentiment.margins(outputs, model=model_name)
+    return analyze_in_chunks(store, model_name, analyze, n_chunks, comments, margins=margins)
 
 
 def analyze_with_model(
@@ -46,13 +46,12 @@ def analyze_with_model(
 ) -> DataFrame:
     """Run the text model saved at ``model_path`` over comments, into its analyzed layer."""
     model = load_model(store.spark, model_path)
-    return analyze_in_chunks(
-        store,
-        model_name,
-        lambda comments: sentiment.with_sentiment(model.predict(comments), "p_positive", threshold),
-        n_chunks,
-        comments,
-    )
+    _adopt_settings(store, model_name, {"threshold": threshold, "model_path": model_path})
+
+    def analyze(comments: DataFrame) -> DataFrame:
+        return sentiment.with_sentiment(model.predict(comments), "p_positive", threshold)
+
+    return analyze_in_chunks(store, model_name, analyze, n_chunks, comments)
 
 
 def analyze_in_chunks(
@@ -105,3 +104,12 @@ def forget_analysis(store: Store, model_name: str) -> None:
     with store.transaction():
         store.drop(tables.analyzed_comments(model_name))
         store.set_note(tables.analyzed_comments(model_name), None)
+
+
+def _adopt_settings(store: Store, model_name: str, settings: dict) -> None:
+    """Start a layer afresh if it was made with other settings, so that it never mixes two."""
+    note = f"{tables.analyzed_comments(model_name)}.settings"
+    if store.note(note) != settings:
+        with store.transaction():
+            forget_analysis(store, model_name)
+            store.set_note(note, settings)

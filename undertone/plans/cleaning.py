@@ -10,6 +10,8 @@ from undertone.operators import cleaning, documents
 from undertone.operators.serving import laid_out_by_video, with_refusal_reason
 from undertone.operators.taxonomy import Taxonomy
 from undertone.schemas import COMMENT_DOCUMENT, VIDEO_DOCUMENT
+from undertone.session import session_settings
+from undertone.sources.landing import small_file_settings
 from undertone.sources.scratch import materialize
 from undertone.sources.store import Store, count_written
 
@@ -37,15 +39,15 @@ def write_cleaned_comments(store: Store, raw_comments: DataFrame) -> int:
 
 def parse_files(files: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Read and parse files once. Returns the parsed documents and the unreadable files."""
-    parsed = materialize(
-        documents.parse_bodies(files, schema).selectExpr(
-            "file_id",
-            "file_name",
-            "doc",
-            "json IS NOT NULL AS is_readable",
-            "if(json IS NULL, body, NULL) AS body",
-        )
+    typed = documents.parse_bodies(files, schema).selectExpr(
+        "file_id",
+        "file_name",
+        "doc",
+        "json IS NOT NULL AS is_readable",
+        "if(json IS NULL, body, NULL) AS body",
     )
+    with session_settings(files.sparkSession, small_file_settings(files.sparkSession)):
+        parsed = materialize(typed)
     unreadable = parsed.where("NOT is_readable").select("file_id", "file_name", "body")
     return parsed.where("is_readable"), unreadable
 

@@ -33,21 +33,6 @@ def merge_recrawl(store: Store, raw_videos: DataFrame, batch_no: int) -> bool:
     return store.apply_once(table, batch_no, lambda: store.upsert(table, rows, ["bvid"], "batch_no"))
 
 
-def recrawl_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Whether a merge kept, inserted or updated each video, and the view count that it replaced."""
-    earlier = before.selectExpr("bvid", "batch_no AS earlier_batch", "view_count AS earlier_views")
-    return after.join(earlier, "bvid", "left").selectExpr(
-        "bvid",
-        """CASE WHEN earlier_batch IS NULL THEN 'inserted'
-                WHEN earlier_batch = batch_no THEN 'kept' ELSE 'updated' END AS outcome""",
-        "fetch_id",
-        "title",
-        "view_count",
-        "like_count",
-        "if(earlier_batch < batch_no, earlier_views, NULL) AS previous_view_count",
-    )
-
-
 def refresh_quality(store: Store, outputs: DataFrame, batch_no: int) -> bool:
     """Fold newly scored comments into the quality table. False if the batch is applied already.
 

@@ -46,7 +46,8 @@ def scored_layer(store: Store, model_name: str = CURRENT_MODEL) -> None:
 def serving_layer(store: Store, model_name: str = CURRENT_MODEL) -> None:
     """Replace the serving tables by the scored videos and a model's analyzed comments."""
     analyzed = store.read(tables.analyzed_comments(model_name))
-    serving.load_serving_tables(store, store.read(tables.SCORED_VIDEOS), analyzed)
+    scored = store.read(tables.SCORED_VIDEOS)
+    serving.load_serving_tables(store, scored, scored, analyzed)
 
 
 def rebuild_all_layers(store: Store, raw: RawTables) -> None:

@@ -2,13 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from undertone import tables
-from undertone.operators import audits, scoring, serving
+from undertone.operators import scoring, serving
 from undertone.operators.skew import join_spread
+from undertone.operators.summaries import summary_rows, union_all
 from undertone.schemas import ANALYZED_COMMENT, STORED_SCORE, VIDEO
+from undertone.session import run_together
 from undertone.sources.database import Database
 from undertone.sources.scratch import materialize
 from undertone.sources.store import Store, count_written
@@ -33,15 +35,15 @@ def _refill(store: Store, table: str, rows: DataFrame) -> DataFrame:
         return store.append(table, rows)
 
 
-def publish_videos(store: Store, videos: DataFrame) -> int:
-    """Replace the serving videos. Returns their number."""
-    return count_written(tables.VIDEOS, _refill(store, tables.VIDEOS, serving.serving_videos(videos)))
+def _refill_comments(store: Store, analyzed: DataFrame, videos: DataFrame) -> DataFrame:
+    accepted = serving.serving_comments(serving.of_videos(analyzed, videos, "rpid"))
+    return _refill(store, tables.COMMENTS, serving.sorted_by_video(accepted))
 
 
-def publish_scores(store: Store, scored: DataFrame) -> int:
-    """Replace the serving scores, stamped with the time. Returns their number."""
-    written = _refill(store, tables.VIDEO_SCORES, serving.serving_scores(scored))
-    return count_written(tables.VIDEO_SCORES, written)
+def publish_videos(store: Store, videos: DataFrame) -> int:
+    """Replace the serving videos. Returns their number."""
+    written = _refill(store, tables.VIDEOS, serving.serving_videos(videos))
+    return count_written(tables.VIDEOS, written)
 
 
 def publish_comments(store: Store, analyzed: DataFrame, videos: DataFrame) -> dict[str, int]:
@@ -49,66 +51,105 @@ def publish_comments(store: Store, analyzed: DataFrame, videos: DataFrame) -> di
 
     Returns the rows joined with a sentiment, rejected for lack of a video, and written.
     """
-    accepted = serving.serving_comments(serving.of_videos(analyzed, videos, "rpid"))
-    written = _refill(store, tables.COMMENTS, serving.laid_out_by_video(accepted)).count()
-    joined = analyzed.count()
+    joined, written = analyzed.count(), _refill_comments(store, analyzed, videos).count()
     counts = {"joined": joined, "rejected": joined - written, "written": written}
     log.info("serving comments: %s", counts)
     return counts
 
 
-def check_serving_tables(store: Store) -> None:
-    """Raise ``ConstraintViolation`` unless keys, required columns and references all hold."""
-    checks = []
-    for table, key in tables.SERVING_KEYS.items():
-        rows = store.read(table)
-        missing = {f"{table}.{name} is null": f"{name} IS NULL" for name in REQUIRED_COLUMNS[table]}
-        checks.append(audits.count_violations(rows, missing, {f"{table}.{key} is repeated": key}))
-        if table != tables.VIDEOS:
-            parents = store.read(tables.VIDEOS)
-            checks.append(audits.count_without_video(f"{table}.bvid has no video", rows, parents))
-    broken = audits.union_all(checks).where("n_violations > 0").collect()
-    if broken:
-        raise ConstraintViolation("; ".join(f"{r.rule_name} in {r.n_violations} rows" for r in broken))
+def check_serving_tables(store: Store) -> dict[str, Row]:
+    """Raise ``ConstraintViolation`` unless keys, required columns and references all hold.
+
+    Returns each table's ``n_rows`` and ``n_videos``, which the same pass finds.
+    """
+    stacked = union_all(
+        store.read(table).selectExpr(
+            "bvid",
+            *(f"{int(other == table)} AS {other}" for other in SCHEMAS),
+            f"{' OR '.join(f'{name} IS NULL' for name in required)} AS is_incomplete",
+        )
+        for table, required in REQUIRED_COLUMNS.items()
+    )
+    per_video = stacked.groupBy("bvid").agg(
+        *(F.expr(f"sum({table}) AS {table}") for table in SCHEMAS),
+        *(F.expr(f"sum({table} * int(is_incomplete)) AS incomplete_{table}") for table in SCHEMAS),
+    )
+    lines = (
+        f"""'{table}' AS name, sum({table}) AS n_rows, count_if({table} > 0) AS n_videos,
+            sum(incomplete_{table}) AS n_incomplete,
+            sum({table}) FILTER (WHERE {tables.VIDEOS} = 0) AS n_without_video"""
+        for table in SCHEMAS
+    )
+    totals, n_comment_ids = run_together(
+        summary_rows(per_video, lines).fillna(0).collect,
+        store.read(tables.COMMENTS).select("rpid").distinct().count,
+    )
+    problems = []
+    for total in totals:
+        n_keys = n_comment_ids if total.name == tables.COMMENTS else total.n_videos
+        counts = {
+            "repeat a key": total.n_rows - n_keys,
+            "lack a required value": total.n_incomplete,
+            "have no video": total.n_without_video,
+        }
+        problems += [f"{n} rows of {total.name} {what}" for what, n in counts.items() if n]
+    if problems:
+        raise ConstraintViolation("; ".join(problems))
+    return {total.name: total for total in totals}
 
 
-def load_serving_tables(store: Store, scored: DataFrame, analyzed: DataFrame) -> DataFrame:
+def load_serving_tables(
+    store: Store, videos: DataFrame, scores: DataFrame, analyzed: DataFrame
+) -> dict[str, dict[str, int]]:
     """Replace all three tables in one commit, which happens only if their constraints hold.
 
-    ``scored`` and ``analyzed`` are read more than once, so they should be tables or checkpoints.
-    Returns each table's rows offered, rejected and written, and its number of videos.
+    ``analyzed`` is read more than once, so it should be a table or a checkpoint. Returns each
+    table's rows offered, rejected and written, and its number of videos.
     """
     with store.transaction():
-        offered = {
-            tables.VIDEOS: publish_videos(store, scored),
-            tables.VIDEO_SCORES: publish_scores(store, scored),
-            tables.COMMENTS: publish_comments(store, analyzed, store.read(tables.VIDEOS))["joined"],
+        stored_videos = _refill(store, tables.VIDEOS, serving.serving_videos(videos))
+        _refill(store, tables.VIDEO_SCORES, serving.serving_scores(scores))
+        _refill_comments(store, analyzed, stored_videos)
+        totals = check_serving_tables(store)
+        for outdated in (tables.ADDED_ON_DEMAND, tables.BASELINE_RANGES, tables.BASELINE_SCORES):
+            store.drop(outdated)
+    counts = {}
+    for table, total in totals.items():
+        offered = analyzed.count() if table == tables.COMMENTS else total.n_rows
+        counts[table] = {
+            "rows_offered": offered,
+            "rows_rejected": offered - total.n_rows,
+            "rows_written": total.n_rows,
+            "n_videos": total.n_videos,
         }
-        check_serving_tables(store)
-    return audits.union_all(
-        store.read(table).selectExpr(
-            f"'{table}' AS table_name",
-            f"{n_rows}L AS rows_offered",
-            f"{n_rows} - count(*) AS rows_rejected",
-            "count(*) AS rows_written",
-            "count(DISTINCT bvid) AS n_videos",
-        )
-        for table, n_rows in offered.items()
-    )
+    log.info("serving load: %s", counts)
+    return counts
 
 
-def copy_to_database(store: Store, database: Database) -> dict[str, int]:
-    """Load the serving tables into a database, parents first, skipping keys that it has.
+def copy_to_database(
+    store: Store, database: Database, replace: bool = False
+) -> dict[str, dict[str, int]]:
+    """Load the serving tables into a database, parents first, skipping the keys that it has.
 
-    Returns the rows written per table. A failed load is completed by running it again.
+    ``replace`` first empties the database's tables, children first. Returns each table's rows
+    offered, skipped and written. A second run completes a failed one.
     """
-    written = {}
     for table, key in tables.SERVING_KEYS.items():
         parent = None if table == tables.VIDEOS else tables.VIDEOS
         database.ensure_table(table, SCHEMAS[table], key, parent)
-        written[table] = database.insert_ignore(table, store.read(table), key)
-    log.info("database load: %s", written)
-    return written
+    if replace:
+        database.empty(list(reversed(tables.SERVING_KEYS)))
+    counts = {}
+    for table, key in tables.SERVING_KEYS.items():
+        rows = store.read(table)
+        offered, written = rows.count(), database.insert_ignore(table, rows, key)
+        counts[table] = {
+            "rows_offered": offered,
+            "rows_skipped": offered - written,
+            "rows_written": written,
+        }
+    log.info("database load: %s", counts)
+    return counts
 
 
 def rerank_all(store: Store) -> DataFrame:
@@ -127,10 +168,10 @@ def delete_videos(store: Store, videos: DataFrame) -> DataFrame:
     if not stored.isEmpty():
         with store.transaction():
             comments = join_spread(before[tables.COMMENTS], stored, ["bvid"], "left_anti", "rpid")
-            _refill(store, tables.COMMENTS, serving.laid_out_by_video(comments))
+            _refill(store, tables.COMMENTS, serving.sorted_by_video(comments))
             for table in (tables.VIDEO_SCORES, tables.VIDEOS):
                 _refill(store, table, before[table].join(stored, "bvid", "left_anti"))
-    return audits.union_all(
+    return union_all(
         rows.selectExpr("true AS is_before")
         .union(store.read(table).selectExpr("false"))
         .selectExpr(

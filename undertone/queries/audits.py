@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.operators import audits
+from undertone.operators.summaries import union_all
 from undertone.sources.raw import RawTables
 
 _RAW_KEYS = {
@@ -31,7 +32,7 @@ def repeat_posters(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the repeated and the missing keys of each input."""
     raw = RawTables(spark, data_dir)
-    return audits.union_all(
+    return union_all(
         audits.key_audit(table, raw.read(table), key) for table, key in _RAW_KEYS.items()
     )
 
@@ -50,7 +51,7 @@ def case_twin_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the exports' short pseudonyms merge different users, comments or owners."""
     raw = RawTables(spark, data_dir)
-    return audits.union_all(
+    return union_all(
         audits.pseudonym_collisions(kind, raw.read(table), column)
         for kind, (table, column) in _PERSONAL_IDS.items()
     )

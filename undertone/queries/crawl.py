@@ -38,3 +38,8 @@ def nest_comments_by_video(
     comments = RawTables(spark, data_dir).read("raw_comments")
     written = jobs.write_nested_comments(Store(spark, store_dir), comments)
     return documents.describe_comment_documents(written)
+
+
+def crawl_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the crawler's calls ended, per day and endpoint: shows when the site throttles it."""
+    return crawl.call_outcomes(RawTables(spark, data_dir).read("api_responses"))

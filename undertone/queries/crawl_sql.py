@@ -115,3 +115,14 @@ SELECT bvid FROM ({ANSWERS})
 WHERE endpoint = 'view' AND code IN (0, -404) AND bvid IS NOT NULL
 GROUP BY bvid HAVING arg_max(code, call_id) = -404
 """
+
+CRAWL_CALL_OUTCOMES = f"""
+SELECT timezone('Asia/Shanghai', called_at)::DATE AS local_day, endpoint,
+       CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status = 412 THEN 'throttled'
+            WHEN http_status <> 200 THEN 'http_error' WHEN code = 0 THEN 'success'
+            WHEN code = -404 THEN 'taken_down' WHEN code <> 0 THEN 'refused'
+            ELSE 'unreadable' END AS outcome,
+       count(*) AS n_calls, count(*) / sum(count(*)) OVER (PARTITION BY local_day, endpoint) AS share
+FROM api_responses LEFT JOIN (SELECT call_id, code FROM ({ANSWERS})) USING (call_id)
+GROUP BY local_day, endpoint, outcome
+"""

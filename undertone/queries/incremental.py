@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undertone import tables
+from undertone.operators.audits import recrawl_outcomes
 from undertone.plans import incremental as jobs
 from undertone.sources.raw import RawTables
 from undertone.sources.store import Store
@@ -39,7 +40,7 @@ def upsert_recrawled_videos(
     jobs.merge_recrawl(store, earlier, batch_no=1)
     before = store.read(tables.CRAWLED_VIDEOS)
     jobs.merge_recrawl(store, later, batch_no=2)
-    return jobs.recrawl_outcomes(before, store.read(tables.CRAWLED_VIDEOS))
+    return recrawl_outcomes(before, store.read(tables.CRAWLED_VIDEOS))
 
 
 def refresh_changed_quality(

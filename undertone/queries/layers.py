@@ -6,6 +6,7 @@ from undertone.operators import cleaning, ondemand, quality, scoring, sentiment,
 from undertone.operators.taxonomy import Taxonomy
 from undertone.plans.ondemand import Fetched
 from undertone.plans.serving import load_serving_tables
+from undertone.session import run_together
 from undertone.sources.raw import RawTables
 from undertone.sources.scratch import materialize
 from undertone.sources.store import Store
@@ -67,9 +68,12 @@ class Layers(RawTables):
         new = ondemand.new_videos(self.read("ondemand_videos"), stored).selectExpr(*stored.columns)
         return ondemand.score_new_videos(new, self.online_comments(), scoring.counter_ranges(stored))
 
-    def load_into(self, store: Store) -> DataFrame:
+    def load_into(self, store: Store) -> dict[str, dict[str, int]]:
         """Fill a store's serving tables. Returns the counts of the load."""
-        return load_serving_tables(store, materialize(self.scored_in_full()), materialize(self.analyzed()))
+        scores, analyzed = run_together(
+            lambda: materialize(self.scored()), lambda: materialize(self.analyzed())
+        )
+        return load_serving_tables(store, self.videos(), scores, analyzed)
 
     def serving_store(self, store_dir: str | None = None) -> Store:
         """The store in ``store_dir``, with its serving tables loaded if it has none yet."""

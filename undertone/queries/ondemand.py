@@ -9,6 +9,8 @@ from undertone.plans import ondemand as jobs
 from undertone.plans import serving
 from undertone.queries.layers import Layers
 from undertone.schemas import RANKS, SCORES
+from undertone.session import run_together
+from undertone.sources.scratch import materialize
 from undertone.sources.store import Store
 
 
@@ -35,8 +37,11 @@ def score_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_new_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each new video among the crawled ones, without ranking those."""
     layers = Layers(spark, data_dir)
-    placed = scoring.with_estimated_ranks(layers.new_scores(), layers.unranked())
-    return placed.select("bvid", *RANKS.names)
+    stored, new = run_together(
+        lambda: materialize(layers.unranked().select(*SCORES.names)),
+        lambda: materialize(layers.new_scores().select("bvid", *SCORES.names)),
+    )
+    return scoring.with_estimated_ranks(new, stored).select("bvid", *RANKS.names)
 
 
 def analyze_on_demand(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -54,10 +59,11 @@ def rerank_all(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     """
     layers, store = Layers(spark, data_dir), Store(spark, store_dir)
     if tables.VIDEO_SCORES not in store:
-        with store.transaction():
-            serving.publish_scores(store, layers.scored())
-            placed = scoring.with_estimated_ranks(layers.new_scores(), store.read(tables.VIDEO_SCORES))
-            store.append(tables.VIDEO_SCORES, serving_scores(placed))
+        scored, new = run_together(
+            lambda: materialize(layers.scored()), lambda: materialize(layers.new_scores())
+        )
+        placed = scoring.with_estimated_ranks(new, scored)
+        store.replace(tables.VIDEO_SCORES, serving_scores(scored).union(serving_scores(placed)))
     crawled = layers.videos().selectExpr("bvid", "false AS is_new")
     reranked = serving.rerank_all(store).join(crawled, "bvid", "left").fillna({"is_new": True})
     return reranked.select("bvid", "is_new", *SCORES.names, *RANKS.names, "changed")

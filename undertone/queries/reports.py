@@ -52,6 +52,11 @@ def quality_vs_rank_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quality_vs_rank_change(Layers(spark, data_dir).scored("category"))
 
 
+def quality_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter plot of comment quality against rank change, over all videos, as cell counts."""
+    return reports.quality_scatter(Layers(spark, data_dir).scored("category"))
+
+
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quality coefficient and its three components are spread over the videos."""
     return reports.quality_summary(Layers(spark, data_dir).quality())

@@ -77,6 +77,13 @@ SELECT category, count(*) AS n_videos, avg(quality_q) AS avg_q, avg(rank_change)
 FROM ({SERVED_VIDEOS}) WHERE quality_q IS NOT NULL GROUP BY category
 """
 
+QUALITY_SCATTER = f"""
+SELECT category, least(floor(quality_q * 20), 19) / 20 AS quality_from,
+       (sign(rank_change) * 2 ** floor(log2(abs(rank_change) + 0.5)))::BIGINT AS move_from,
+       count(*) AS n_videos
+FROM ({SERVED_VIDEOS}) WHERE quality_q IS NOT NULL GROUP BY ALL
+"""
+
 QUALITY_SUMMARY = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS metric, count(*) AS n_videos, avg({name}) AS mean_value,

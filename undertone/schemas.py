@@ -131,6 +131,7 @@ _REPLY = _struct(
     member=_struct(uname=TEXT, level_info=_struct(current_level=INT)),
     content=_struct(message=TEXT),
 )
+ANY_RESPONSE = _struct(code=LONG)
 LIST_RESPONSE = _struct(code=LONG, data=_struct(list=T.ArrayType(_struct(bvid=TEXT, aid=LONG))))
 DETAIL_RESPONSE = _struct(code=LONG, data=VIDEO_DOCUMENT)
 REPLY_RESPONSE = _struct(code=LONG, data=_struct(replies=T.ArrayType(_REPLY)))

@@ -1,10 +1,12 @@
 """Spark settings that suit the jobs of this library."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -22,10 +24,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("undertone").config(map=config).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""
@@ -42,6 +40,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def run_together(*actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that one fills the cores that another leaves."""
+    with_job_properties = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(with_job_properties(action)) for action in actions]
+        return [action.result() for action in started]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them.
 

@@ -1,6 +1,8 @@
 """An external relational database as a target for the serving tables, through JDBC."""
 
 import logging
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -55,19 +57,21 @@ class Database:
         parts.append(f"PRIMARY KEY ({key})")
         if parent:
             parts.append(f"FOREIGN KEY (bvid) REFERENCES {parent} (bvid) ON DELETE CASCADE")
-        login = (self.credentials.get("user"), self.credentials.get("password"))
-        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, *login)
-        try:
+        with self._connection() as connection:
             catalog = connection.getMetaData()
             name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
             place = (connection.getCatalog(), connection.getSchema())
             if not catalog.getTables(*place, name, None).next():
                 connection.createStatement().execute(f"CREATE TABLE {table} ({', '.join(parts)})")
-        finally:
-            connection.close()
 
-    def read(self, table: str) -> DataFrame:
-        reader = self.spark.read.option("fetchsize", self.batch_size)
+    def empty(self, tables: Sequence[str]) -> None:
+        """Delete all rows of the tables, in the given order."""
+        with self._connection() as connection:
+            for table in tables:
+                connection.createStatement().execute(f"DELETE FROM {table}")
+
+    def read(self, table: str, **options: str | int) -> DataFrame:
+        reader = self.spark.read.options(fetchsize=self.batch_size, **options)
         rows = reader.jdbc(self.url, table, properties=self.credentials)
         return rows.toDF(*(name.lower() for name in rows.columns))
 
@@ -84,7 +88,7 @@ class Database:
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             missing = rows.dropDuplicates([key])
             if before or attempt > 1:
-                missing = missing.join(self.read(table).select(key), key, "left_anti")
+                missing = missing.join(self._stored_keys(table, key), key, "left_anti")
             spread = missing.repartition(self.connections, key).sortWithinPartitions(key)
             try:
                 writer = spread.write.option("batchsize", self.batch_size)
@@ -96,6 +100,19 @@ class Database:
                 log.warning("%s: write attempt %d failed, trying the missing rows again", table, attempt)
         return self.count(table) - before
 
+    def _connection(self) -> closing:
+        login = (self.credentials.get("user"), self.credentials.get("password"))
+        return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, *login))
+
+    def _stored_keys(self, table: str, key: str) -> DataFrame:
+        """A table's keys; numeric ones, as comments have, are read in ranges by all connections."""
+        bounds = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}) bounds"
+        lowest, highest = self.read(bounds).first()
+        if not isinstance(lowest, int):
+            return self.read(table).select(key)
+        ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
+        return self.read(table, partitionColumn=key, **ranges).select(key)
+
     def _column_definition(self, column: StructField, key: str) -> str:
         is_mysql = self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
         types = _COLUMN_TYPES | (_MYSQL_COLUMN_TYPES if is_mysql else {})

@@ -14,6 +14,15 @@ _FILE_COLUMNS = (
 )
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading files of a few kilobytes: hundreds per task, in listing and in scans."""
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+
+
 def read_document_files(
     spark: SparkSession, folders: str | list[str], one_per_line: bool = False
 ) -> DataFrame:

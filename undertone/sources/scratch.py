@@ -12,15 +12,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="undertone-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="undertone-"))
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -127,11 +127,13 @@ class Store:
             entry = {"schema": schema.jsonValue(), "format": file_format, "folders": []}
             self._state["tables"][table] = entry
 
-    def ensure(self, table: str, schema: StructType, file_format: str = "parquet") -> None:
-        """Declare an empty table, unless there is one of that name."""
+    def ensure(self, table: str, schema: StructType) -> None:
+        """Declare an empty table, or check that the one of that name has these columns."""
         with self.transaction():
-            if table not in self:
-                self.create(table, schema, file_format)
+            if table in self:
+                require_schema(table, StructType.fromJson(self._entry(table)["schema"]), schema)
+            else:
+                self.create(table, schema)
 
     def drop(self, table: str) -> None:
         """Forget a table, if there is one. Its folders stay, among the ``unused_paths``."""
@@ -147,7 +149,8 @@ class Store:
     ) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns them as they were written."""
         with self.transaction():
-            self.ensure(table, rows.schema, file_format)
+            if table not in self:
+                self.create(table, rows.schema, file_format)
             entry = self._entry(table)
             schema = StructType.fromJson(entry["schema"])
             require_schema(table, rows.schema, schema)

@@ -7,6 +7,8 @@ from undertone import tables
 from undertone.operators import cleaning, crawl, documents
 from undertone.plans.cleaning import parse_files
 from undertone.schemas import FILED_VIDEO, VIDEO_DOCUMENT
+from undertone.session import session_settings
+from undertone.sources.landing import small_file_settings
 from undertone.sources.store import Store
 from undertone.streaming.runner import append_first_arrivals, start_stream
 
@@ -21,7 +23,8 @@ def follow_video_files(store: Store, files: DataFrame, interval: str | None = No
         store.upsert(tables.CLEANED_VIDEOS, videos, ["bvid"], newest_by="file_id")
 
     store.ensure(tables.CLEANED_VIDEOS, FILED_VIDEO)
-    return start_stream(store, tables.CLEANED_VIDEOS, files, merge, interval)
+    with session_settings(store.spark, small_file_settings(store.spark)):
+        return start_stream(store, tables.CLEANED_VIDEOS, files, merge, interval)
 
 
 def follow_comments(

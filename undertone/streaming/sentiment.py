@@ -11,6 +11,7 @@ from undertone.sources.store import Store
 from undertone.streaming.runner import start_stream
 
 MAX_WAIT_SECONDS = DAY
+DEFAULT_SALTS = 2
 _MICROSECONDS = 1_000_000
 
 
@@ -19,7 +20,7 @@ def pair_comments_with_answers(
     raw_comments: DataFrame,
     outputs: DataFrame,
     interval: str | None = None,
-    n_salts: int = 2,
+    n_salts: int = DEFAULT_SALTS,
 ) -> StreamingQuery:
     """Append each fetch of a comment that the current model answers within a day, with the wait.
 
