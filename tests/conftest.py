@@ -15,7 +15,6 @@ def spark():
             "spark.master": "local[4]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "3",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             # Neither UTC nor the site's zone, so that a result which depends on it shows.
             "spark.sql.session.timeZone": "America/New_York",

@@ -33,6 +33,13 @@ def test_quality(spark, comments, population, expected):
     assert tuple(found)[1:] == pytest.approx((*expected, len(comments)), abs=1e-9)
 
 
+def test_the_tone_of_a_million_equal_comments_does_not_drift(spark):
+    comments = spark.range(1_000_000, numPartitions=1).selectExpr(
+        "'v' AS bvid", "5 AS like_count", "-0.7103D AS sentiment_score", "0.9D AS confidence"
+    )
+    assert quality.comment_quality(comments).first().s_score == pytest.approx(-0.7103, abs=1e-15)
+
+
 def test_a_confidence_at_the_threshold_is_not_neutral(spark):
     rows = frame(spark, "p double", [(0.25,), (0.26,), (0.5,), (0.74,), (0.75,)])
     labels = rows_of(sentiment.with_sentiment(rows, "p", 0.75), "p", "sentiment_label")

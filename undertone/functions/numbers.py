@@ -1,8 +1,10 @@
-"""Numeric expressions shared by rankings and orderings."""
+"""Numeric expressions that keep floating-point noise out of results."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_GRID = 1 << 16
+
 
 def score_level(score: str) -> Column:
     """A score rounded to nine decimals, as a whole number of billionths.
@@ -10,3 +12,22 @@ def score_level(score: str) -> Column:
     Orderings compare levels, so that the last bits of a sum never decide a tie.
     """
     return F.expr(f"floor({score} * 1e9 + 0.5)")
+
+
+def _precise_sum(term: str) -> str:
+    on_grid = f"rint(({term}) * {_GRID}) / {_GRID}"
+    return f"(sum({on_grid}) + sum(({term}) - {on_grid}))"
+
+
+def precise_sum(term: str) -> Column:
+    """A sum of small numbers that doesn't drift with their number or their order.
+
+    A plain sum of a million equal terms is off in its eleventh digit. Here each term is split into
+    a part on a binary grid, and those add up without rounding, and a rest that is too small to drift.
+    """
+    return F.expr(_precise_sum(term))
+
+
+def precise_mean(term: str) -> Column:
+    """The mean from a ``precise_sum``."""
+    return F.expr(f"{_precise_sum(term)} / count({term})")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from undertone.functions.identifiers import video_id_in
 from undertone.operators import cleaning, quality, scoring, sentiment
-from undertone.operators.selection import first_per_key
+from undertone.operators.selection import first_per_key, touched_by
 from undertone.operators.serving import of_videos
 from undertone.operators.skew import join_spread
+from undertone.sources.scratch import scratch_table
 
 
 def with_video_id(requests: DataFrame) -> DataFrame:
@@ -40,14 +41,21 @@ def triage(requests: DataFrame, stored: DataFrame, fetched: DataFrame) -> DataFr
 def new_videos(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest fetch, flattened, of each video that isn't stored. No validity rule applies."""
     latest = first_per_key(cleaning.flatten_videos(fetched), ["bvid"], [F.desc("fetch_id")])
-    return latest.join(stored.select("bvid"), "bvid", "left_anti")
+    return latest.join(touched_by(stored.select("bvid"), fetched, "bvid"), "bvid", "left_anti")
 
 
 def analyzed_comments(videos: DataFrame, raw_comments: DataFrame, outputs: DataFrame) -> DataFrame:
-    """The given videos' comments under the on-demand cleaning rule, with their sentiment."""
-    cleaned = cleaning.clean_comments_online(of_videos(raw_comments, videos, "arrival_id"))
-    answers = sentiment.margins(outputs, model=sentiment.CURRENT_MODEL)
-    return sentiment.attach_sentiment(cleaned, answers, sentiment.NEUTRAL_THRESHOLD)
+    """The given videos' comments under the on-demand cleaning rule, with their sentiment.
+
+    Only those videos' texts are cleaned, and only their comments' answers are looked up.
+    """
+    # Copies of a row share its arrival_id, so the task that reads them is part of the salt.
+    fetches = of_videos(raw_comments, videos, "arrival_id, spark_partition_id()")
+    cleaned = scratch_table(cleaning.clean_comments_online(fetches))
+    answers = sentiment.one_per_comment(sentiment.margins(outputs, model=sentiment.CURRENT_MODEL))
+    # This rule keeps an edited comment once per text, so even an rpid can be a hot key.
+    answered = join_spread(cleaned, touched_by(answers, cleaned, "rpid"), ["rpid"], "inner", "arrival_id")
+    return sentiment.with_sentiment(answered).drop("margin")
 
 
 def score_new_videos(videos: DataFrame, comments: DataFrame, stored_ranges: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from undertone.functions.numbers import precise_mean, precise_sum
 from undertone.operators.selection import top_per_key
 from undertone.schemas import QUALITY
 
@@ -42,9 +43,9 @@ def moments(comments: DataFrame, by: Sequence[str] = ("bvid",)) -> DataFrame:
     return comments.groupBy(*by).agg(
         F.expr("count(*) AS comment_count_used"),
         F.expr(f"count_if(confidence > {CONFIDENT_ABOVE}) AS n_confident"),
-        F.expr(f"sum(log1p({_LIKES})) AS weight"),
-        F.expr(f"sum(log1p({_LIKES}) * sentiment_score) AS weighted_score"),
-        F.expr("avg(sentiment_score) AS mean"),
+        precise_sum(f"log1p({_LIKES})").alias("weight"),
+        precise_sum(f"log1p({_LIKES}) * sentiment_score").alias("weighted_score"),
+        precise_mean("sentiment_score").alias("mean"),
         F.expr("var_pop(sentiment_score) AS variance"),
     )
 

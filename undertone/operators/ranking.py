@@ -8,9 +8,9 @@ Ties can be huge, as with unwatched videos that all have the same counters. Tied
 therefore merged before the window, and they find their rank again by level and a salt.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.numbers import score_level
@@ -18,6 +18,16 @@ from undertone.operators.skew import max_salts
 from undertone.sources.scratch import materialize
 
 _BAND = "shiftright(_level, 20) AS _band"
+_NULL_LEVEL = -1
+
+
+def _level(score: str) -> Column:
+    return F.coalesce(score_level(score), F.lit(_NULL_LEVEL))
+
+
+def _levels(scores: Iterable[str]) -> Column:
+    """A row's level under each score, as one row per ``_ranking``."""
+    return F.posexplode(F.array(*map(_level, scores))).alias("_ranking", "_level")
 
 
 def _salted(videos: DataFrame) -> DataFrame:
@@ -25,44 +35,43 @@ def _salted(videos: DataFrame) -> DataFrame:
     return materialize(videos.selectExpr("*", f"pmod(xxhash64(bvid), {n_salts}) AS _salt"))
 
 
-def _add_higher_bands(levels: DataFrame, within: Sequence[str], band_size: str) -> DataFrame:
-    """Turn ``_rank_in_band`` into the overall ``_rank``. ``band_size`` is an aggregate."""
-    partition = f"PARTITION BY {', '.join(within)}" if within else ""
-    bands = levels.groupBy(*within, "_band").agg(F.expr(f"{band_size} AS _size"))
-    higher = bands.selectExpr(
-        *within, "_band", f"sum(_size) OVER ({partition} ORDER BY _band DESC) - _size AS _higher"
+def _rank_levels(levels: DataFrame, within: Sequence[str], rank_in_band: str, band_size: str) -> DataFrame:
+    """Give levels their ``_rank``, from a window over ``{band}`` and an aggregate per band."""
+    ranking = [*within, "_ranking"]
+    partition = f"PARTITION BY {', '.join(ranking)}"
+    in_band = rank_in_band.format(band=f"{partition}, _band ORDER BY _level DESC")
+    local = levels.selectExpr("*", _BAND).selectExpr("*", f"{in_band} AS _in_band")
+    higher = (
+        local.groupBy(*ranking, "_band")
+        .agg(F.expr(f"{band_size} AS _size"))
+        .selectExpr("*", f"sum(_size) OVER ({partition} ORDER BY _band DESC) - _size AS _higher")
     )
-    return levels.join(F.broadcast(higher), [*within, "_band"]).selectExpr(
-        *within, "_level", "_salt", "_higher + _rank_in_band AS _rank"
+    # Fewer than a thousand rows per ranking are broadcast.
+    return local.join(F.broadcast(higher), [*ranking, "_band"]).selectExpr(
+        *ranking, "_level", "_salt", "_higher + _in_band AS _rank"
     )
 
 
-def _attach(leveled: DataFrame, ranks: DataFrame, within: Sequence[str], name: str) -> DataFrame:
-    joined = leveled.join(ranks, [*within, "_level", "_salt"], "left")
-    return joined.withColumnRenamed("_rank", name)
+def _attach_ranks(
+    salted: DataFrame, ranked_levels: DataFrame, ranks: Mapping[str, str], within: Sequence[str]
+) -> DataFrame:
+    for nth, (name, score) in enumerate(ranks.items()):
+        key = [*within, "_level", "_salt"]
+        lookup = ranked_levels.where(f"_ranking = {nth}").selectExpr(*key, f"_rank AS {name}")
+        salted = salted.withColumn("_level", _level(score)).join(lookup, key, "left")
+    return salted
 
 
-def with_dense_ranks(
-    videos: DataFrame, ranks: Mapping[str, str], within: Sequence[str] = ()
-) -> DataFrame:
+def with_dense_ranks(videos: DataFrame, ranks: Mapping[str, str], within: Sequence[str] = ()) -> DataFrame:
     """Add a rank column for each ``{rank column: score column}``, highest score first, from 1.
 
     Equal scores share a rank, no rank is skipped, and null scores share the last. ``within``
     names columns that tell a handful of separate rankings apart, such as variants of the weights.
     """
-    ranked = salted = _salted(videos)
-    in_band = f"PARTITION BY {', '.join([*within, '_band'])} ORDER BY _level DESC"
-    for name, score in ranks.items():
-        level = F.coalesce(score_level(score), F.lit(-1))
-        levels = (
-            salted.select(*within, level.alias("_level"), "_salt")
-            .distinct()
-            .selectExpr("*", _BAND)
-            .selectExpr("*", f"dense_rank() OVER ({in_band}) AS _rank_in_band")
-        )
-        level_ranks = _add_higher_bands(levels, within, "max(_rank_in_band)")
-        ranked = _attach(ranked.withColumn("_level", level), level_ranks, within, name)
-    return ranked.selectExpr(*videos.columns, *ranks)
+    salted = _salted(videos)
+    levels = salted.select(*within, _levels(ranks.values()), "_salt").distinct()
+    ranked = _rank_levels(levels, within, "dense_rank() OVER ({band})", "max(_in_band)")
+    return _attach_ranks(salted, ranked, ranks, within).selectExpr(*videos.columns, *ranks)
 
 
 def with_places_among(videos: DataFrame, stored: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
@@ -70,19 +79,14 @@ def with_places_among(videos: DataFrame, stored: DataFrame, ranks: Mapping[str,
 
     The given videos don't count against each other. A null score has a null place.
     """
-    placed = salted = _salted(videos)
-    above = "PARTITION BY _band ORDER BY _level DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    for name, score in ranks.items():
-        level = score_level(score)
-        asked = salted.select(level.alias("_level"), "_salt", F.expr("0 AS _stored"))
-        levels = (
-            asked.union(stored.select(level, F.lit(0), F.lit(1)))
-            .where("_level IS NOT NULL")
-            .groupBy("_level", "_salt")
-            .agg(F.expr("sum(_stored) AS _stored"))
-            .selectExpr("*", _BAND)
-            .selectExpr("*", f"1 + coalesce(sum(_stored) OVER ({above}), 0) AS _rank_in_band")
-        )
-        level_ranks = _add_higher_bands(levels, (), "sum(_stored)")
-        placed = _attach(placed.withColumn("_level", level), level_ranks, (), name)
-    return placed.selectExpr(*videos.columns, *ranks)
+    salted = _salted(videos)
+    levels = (
+        salted.select(_levels(ranks.values()), "_salt", F.expr("0 AS _stored"))
+        .union(stored.select(_levels(ranks.values()), F.lit(0), F.lit(1)))
+        .groupBy("_ranking", "_level", "_salt")
+        .agg(F.expr("sum(_stored) AS _stored"))
+    )
+    stored_above = "sum(_stored) OVER ({band} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    placed = _rank_levels(levels, (), f"1 + coalesce({stored_above}, 0)", "sum(_stored)")
+    places = (f"if({score} IS NULL, NULL, {name}) AS {name}" for name, score in ranks.items())
+    return _attach_ranks(salted, placed, ranks, ()).selectExpr(*videos.columns, *places)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions import display
-from undertone.functions.numbers import score_level
+from undertone.functions.numbers import precise_mean, score_level
 from undertone.functions.times import age_text, wall_clock
 from undertone.operators.selection import top_rows
 from undertone.operators.sentiment import LABELS
@@ -19,7 +19,7 @@ DIRECTIONS = {"up": F.desc, "down": F.asc}
 def label_distribution(comments: DataFrame) -> DataFrame:
     """Each video's count, mean score and share of comments per sentiment label."""
     per_label = comments.groupBy("bvid", "sentiment_label").agg(
-        F.expr("count(*) AS n_comments"), F.expr("avg(sentiment_score) AS avg_score")
+        F.expr("count(*) AS n_comments"), precise_mean("sentiment_score").alias("avg_score")
     )
     share = "n_comments / sum(n_comments) OVER (PARTITION BY bvid) AS label_share"
     return per_label.selectExpr("*", share)
@@ -38,6 +38,7 @@ def category_stats(scored: DataFrame) -> DataFrame:
         F.expr("avg(quality_q) AS avg_q"),
         F.expr("avg(score_dynamic) AS avg_score"),
     )
+    # The windows see one row per category.
     return categories.withColumn("_q", score_level("avg_q")).selectExpr(
         *categories.columns,
         "bigint(row_number() OVER (ORDER BY n_videos DESC, category)) AS place_by_size",
@@ -95,7 +96,7 @@ def quality_vs_rank_change(ranked: DataFrame) -> DataFrame:
         F.expr("count(*) AS n_videos"),
         F.expr("avg(quality_q) AS avg_q"),
         F.expr("avg(rank_change) AS avg_rank_change"),
-        F.expr(f"if({both_vary}, {pearson}, NULL) AS correlation"),
+        F.expr(f"if({both_vary}, least(greatest({pearson}, -1), 1), NULL) AS correlation"),
         F.expr(f"count_if(rank_change > {display.NOTABLE_MOVE}) AS n_underrated"),
         F.expr(f"count_if(rank_change < -{display.NOTABLE_MOVE}) AS n_overrated"),
     )

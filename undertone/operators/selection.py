@@ -1,7 +1,8 @@
-"""Picking the first rows, overall or per key, without gathering a key's rows in one task."""
+"""Picking rows by order or by key, without gathering a key's rows in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ MAP_SIDE_LIMIT = 1000
 
 
 def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int, place: str = "place"
 ) -> DataFrame:
     """The first ``k`` rows of each key, with their ``place`` from 1.
 
@@ -21,17 +22,43 @@ def top_per_key(
     """
     if k > MAP_SIDE_LIMIT:
         numbered = number_rows(rows, key, order).where(f"row_index <= {k:d}")
-        return numbered.select(*rows.columns, F.expr("int(row_index) AS place"))
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {k:d}")
+        return numbered.selectExpr(*rows.columns, f"int(row_index) AS {place}")
+    row_number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn(place, row_number).where(f"{place} <= {k:d}")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the first in ``order``. Null keys equal each other."""
-    return top_per_key(rows, key, order, 1).drop("place")
+    return top_per_key(rows, key, order, 1, "_place").drop("_place")
+
+
+def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per key, where rows with equal keys are equal throughout. Works on streams too.
+
+    A stream keeps only the keys as state. Spark would shuffle all copies of a row to that state's
+    one partition, so each task first drops the copies within each of its Arrow batches.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema.toNullable()).dropDuplicates(list(key))
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows overall, with their ``place``. Only those ``k`` reach the window."""
     first = rows.orderBy(*order).limit(k)
     return first.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
+def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a table whose key occurs in a batch.
+
+    An outer or anti join of a batch with a table always shuffles the table. Narrowed like this
+    first, the table is only scanned whenever Spark finds the batch small enough to broadcast.
+    """
+    return table.join(batch.select(key).distinct(), key, "left_semi")

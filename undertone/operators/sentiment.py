@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.operators import cleaning
+from undertone.operators.selection import drop_copies
 from undertone.schemas import SENTIMENT
 
 RETIRED_MODEL = "v1"
@@ -48,37 +49,31 @@ def with_sentiment(
     )
 
 
-def _without_copies(rows: DataFrame, *key: str) -> DataFrame:
-    # Rows with equal keys are equal throughout. A batch hashes whole rows without sorting them;
-    # a stream keeps only the keys as state.
-    return rows.dropDuplicates(list(key)) if rows.isStreaming else rows.distinct()
-
-
 def sentiment_from_logits(outputs: DataFrame, *columns: str) -> DataFrame:
     """One row per comment and model with its sentiment and the given columns of ``outputs``.
 
     Replayed work repeats rows exactly, so only the requested columns go through the shuffle that
     removes the copies. Works on streams too.
     """
-    rows = _without_copies(margins(outputs, "model_name", *columns), "rpid", "model_name")
+    rows = drop_copies(margins(outputs, "model_name", *columns), "rpid", "model_name")
     threshold = f"if(model_name = '{RETIRED_MODEL}', {RETIRED_NEUTRAL_THRESHOLD}, {NEUTRAL_THRESHOLD})"
     return with_sentiment(rows, threshold=threshold)
 
 
 def comment_sentiment(outputs: DataFrame, model: str = CURRENT_MODEL) -> DataFrame:
     """One model's sentiment per comment, with the video and the likes that were sent along."""
-    rows = _without_copies(margins(outputs, "bvid", "like_count", model=model), "rpid")
+    rows = drop_copies(margins(outputs, "bvid", "like_count", model=model), "rpid")
     return with_sentiment(rows, threshold=neutral_threshold(model))
 
 
-def _one_per_comment(model_margins: DataFrame) -> DataFrame:
-    # Grouping by rpid alone leaves the rows partitioned for the join that follows.
+def one_per_comment(model_margins: DataFrame) -> DataFrame:
+    """One model's ``margins`` without copies, and partitioned for a join by ``rpid``."""
     return model_margins.groupBy("rpid").agg(F.expr("max(margin) AS margin"))
 
 
 def attach_sentiment(comments: DataFrame, model_margins: DataFrame, threshold: float) -> DataFrame:
     """The cleaned comments that have a row in one model's ``margins``, with their sentiment."""
-    answered = comments.join(_one_per_comment(model_margins), "rpid")
+    answered = comments.join(one_per_comment(model_margins), "rpid")
     return with_sentiment(answered, threshold=threshold).drop("margin")
 
 
@@ -90,7 +85,7 @@ def clean_and_analyze(
     The model's answers join while the comments are still partitioned by id. Unanswered comments
     go only after the spam rule, because they too displace their repeats.
     """
-    answers = _one_per_comment(margins(outputs, model=model))
+    answers = one_per_comment(margins(outputs, model=model))
     joined = cleaning.first_fetches(raw_comments).join(answers, "rpid", "left")
     answered = cleaning.drop_repeated_posts(joined).where("margin IS NOT NULL")
     analyzed = with_sentiment(answered, threshold=neutral_threshold(model))

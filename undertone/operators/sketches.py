@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from undertone.operators import cleaning, sentiment
 
 # Quantiles are off by at most one in this many rows.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 1000
 # HyperLogLog sketches have 2 ** 15 registers, for a standard error of 0.6%.
 HLL_PRECISION = 15
 SUMMARY_POINTS = 400
@@ -61,7 +61,7 @@ def score_summary(scores: DataFrame) -> DataFrame:
 
 
 def places_from_summary(videos: DataFrame, summary: DataFrame) -> DataFrame:
-    """Estimate each video's dynamic rank from a ``score_summary``, within 0.2% of the videos."""
+    """Estimate each video's dynamic rank from a ``score_summary``, within 0.25% of the videos."""
     n_above = "size(filter(summary.points, point -> point > score_dynamic))"
     place = f"1 + bigint(round(summary.n_stored * ({n_above} / {SUMMARY_POINTS})))"
     return videos.withColumn("summary", summary.selectExpr("struct(*)").scalar()).selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from undertone import tables
 from undertone.operators import cleaning, quality, sentiment
-from undertone.operators.selection import first_per_key
+from undertone.operators.selection import first_per_key, touched_by
 from undertone.schemas import VIDEO
 from undertone.sources.store import Store, count_written
 
@@ -14,7 +14,7 @@ def insert_ignore(store: Store, table: str, batch: DataFrame, key: str, first_by
     rows = first_per_key(batch.where(f"{key} IS NOT NULL"), [key], [first_by])
     with store.transaction():
         if table in store:
-            rows = rows.join(store.read(table).select(key), key, "left_anti")
+            rows = rows.join(touched_by(store.read(table).select(key), batch, key), key, "left_anti")
         return store.append(table, rows)
 
 
@@ -43,6 +43,6 @@ def refresh_quality(store: Store, outputs: DataFrame, batch_no: int) -> bool:
     table = tables.VIDEO_QUALITY
     added = quality.moments(sentiment.comment_sentiment(outputs))
     stored = store.read(table) if table in store else quality.with_quality(added).limit(0)
-    merged = quality.with_quality(quality.merge_moments(added, stored))
+    merged = quality.with_quality(quality.merge_moments(added, touched_by(stored, outputs, "bvid")))
     rows = merged.selectExpr("*", f"{batch_no:d} AS batch_no")
     return store.apply_once(table, batch_no, lambda: store.upsert(table, rows, ["bvid"], "batch_no"))

@@ -9,7 +9,7 @@ from undertone.operators import cleaning, ondemand, scoring, serving
 from undertone.operators.taxonomy import Taxonomy
 from undertone.plans.incremental import insert_ignore
 from undertone.schemas import RANKS, SCORES, SENTIMENT
-from undertone.sources.scratch import materialize
+from undertone.sources.scratch import scratch_table
 from undertone.sources.store import Store
 
 RESULT_COLUMNS = ("quality_q", "comment_count_used", *SCORES.names, *RANKS.names)
@@ -47,12 +47,12 @@ def add_requested_videos(
     """
     new = ondemand.new_videos(fetched.videos, store.read(tables.VIDEOS))
     wanted = new.join(ondemand.requested_videos(requests), "bvid")
-    videos = materialize(fetched.taxonomy.lookup(wanted).withColumnRenamed("main_name", "category"))
+    videos = scratch_table(fetched.taxonomy.lookup(wanted).withColumnRenamed("main_name", "category"))
     if videos.isEmpty():
         return
 
     analyzed = ondemand.analyzed_comments(videos, fetched.comments, fetched.model_outputs)
-    comments = materialize(cleaning.comment_columns(analyzed, *SENTIMENT.names, "arrival_id"))
+    comments = scratch_table(cleaning.comment_columns(analyzed, *SENTIMENT.names, "arrival_id"))
     counters = videos.select("bvid", *scoring.SCORED_COUNTERS)
     scored = ondemand.score_new_videos(counters, comments, baseline.ranges)
     placed = scoring.with_estimated_ranks(scored, baseline.scores)

@@ -81,6 +81,7 @@ def check_serving_tables(store: Store) -> dict[str, Row]:
         for table in SCHEMAS
     )
     totals, n_comment_ids = run_together(
+        store.spark,
         summary_rows(per_video, lines).fillna(0).collect,
         store.read(tables.COMMENTS).select("rpid").distinct().count,
     )

@@ -6,7 +6,7 @@ from undertone import tables
 from undertone.operators import cleaning
 from undertone.plans import cleaning as jobs
 from undertone.queries.layers import Layers
-from undertone.sources.scratch import materialize
+from undertone.sources.scratch import scratch_table
 from undertone.sources.store import Store
 
 
@@ -46,5 +46,5 @@ def rejected_videos(spark: SparkSession, data_dir: str, store_dir: str | None =
 def orphan_comments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Set apart the cleaned comments that a load would refuse because their video isn't stored."""
     layers, store = Layers(spark, data_dir), Store(spark, store_dir)
-    jobs.split_off_orphans(store, materialize(layers.comments()), layers.read("raw_videos"))
+    jobs.split_off_orphans(store, scratch_table(layers.comments()), layers.read("raw_videos"))
     return store.read(tables.REFUSED_COMMENTS).select("rpid", "bvid", "uid", "reason")

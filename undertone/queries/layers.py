@@ -8,7 +8,7 @@ from undertone.plans.ondemand import Fetched
 from undertone.plans.serving import load_serving_tables
 from undertone.session import run_together
 from undertone.sources.raw import RawTables
-from undertone.sources.scratch import materialize
+from undertone.sources.scratch import materialize, scratch_table
 from undertone.sources.store import Store
 from undertone.tables import SERVING_KEYS
 
@@ -59,8 +59,9 @@ class Layers(RawTables):
 
     def online_comments(self) -> DataFrame:
         """The analyzed comments of the videos that were fetched on demand."""
-        tables = map(self.read, ("ondemand_videos", "raw_comments", "model_outputs"))
-        return ondemand.analyzed_comments(*tables)
+        videos = self.read("ondemand_videos").select("bvid").distinct()
+        comments = self.read("raw_comments").select("arrival_id", "rpid", "bvid", "like_count", "message")
+        return ondemand.analyzed_comments(videos, comments, self.read("model_outputs"))
 
     def new_scores(self) -> DataFrame:
         """Quality and scores of the videos that were fetched on demand but never crawled."""
@@ -71,7 +72,7 @@ class Layers(RawTables):
     def load_into(self, store: Store) -> dict[str, dict[str, int]]:
         """Fill a store's serving tables. Returns the counts of the load."""
         scores, analyzed = run_together(
-            lambda: materialize(self.scored()), lambda: materialize(self.analyzed())
+            self.spark, lambda: materialize(self.scored()), lambda: scratch_table(self.analyzed())
         )
         return load_serving_tables(store, self.videos(), scores, analyzed)
 

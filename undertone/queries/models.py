@@ -13,7 +13,7 @@ from undertone.operators.evaluation import labelled_answers
 from undertone.plans import analysis
 from undertone.queries.layers import Layers
 from undertone.schemas import SENTIMENT
-from undertone.sources.scratch import materialize, scratch_folder
+from undertone.sources.scratch import scratch_folder, scratch_table
 from undertone.sources.store import Store
 
 
@@ -47,7 +47,7 @@ def adapt_model_to_comments(
 ) -> DataFrame:
     """Train and save a text model on the current model's confident answers; test it on humans'."""
     layers = Layers(spark, data_dir)
-    examples = materialize(ngram.confident_examples(layers.analyzed(), layers.read("comment_labels")))
+    examples = scratch_table(ngram.confident_examples(layers.analyzed(), layers.read("comment_labels")))
     model = ngram.train(examples)
     model.save(_model_path(spark, model_dir))
     return evaluate(model, _judged(spark, data_dir)).selectExpr(

@@ -38,6 +38,7 @@ def estimate_new_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each new video among the crawled ones, without ranking those."""
     layers = Layers(spark, data_dir)
     stored, new = run_together(
+        spark,
         lambda: materialize(layers.unranked().select(*SCORES.names)),
         lambda: materialize(layers.new_scores().select("bvid", *SCORES.names)),
     )
@@ -60,7 +61,7 @@ def rerank_all(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     layers, store = Layers(spark, data_dir), Store(spark, store_dir)
     if tables.VIDEO_SCORES not in store:
         scored, new = run_together(
-            lambda: materialize(layers.scored()), lambda: materialize(layers.new_scores())
+            spark, lambda: materialize(layers.scored()), lambda: materialize(layers.new_scores())
         )
         placed = scoring.with_estimated_ranks(new, scored)
         store.replace(tables.VIDEO_SCORES, serving_scores(scored).union(serving_scores(placed)))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from undertone.operators import pages, serving
 from undertone.queries.layers import Layers
 from undertone.schemas import QUALITY, RANKS, SCORES
-from undertone.sources.scratch import materialize
+from undertone.sources.scratch import scratch_table
 
 _CARD = ("title", "category", "owner_name")
 
@@ -49,7 +49,8 @@ def comment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     # Only stored videos have published comments; the requests are the smaller side to check.
     requests = serving.of_videos(layers.read("page_requests"), layers.videos(), "request_id")
-    return pages.answer_comment_requests(requests, materialize(serving.serving_comments(layers.analyzed())))
+    comments = scratch_table(serving.serving_comments(layers.analyzed()))
+    return pages.answer_comment_requests(requests, comments)
 
 
 def top_comments_per_video(spark: SparkSession, data_dir: str) -> DataFrame:

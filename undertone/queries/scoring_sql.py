@@ -32,7 +32,7 @@ def dense_rank(score: str, partition: str = "") -> str:
 
 def quality_of(comments: str, deviation: str = "stddev_samp") -> str:
     return f"""
-    SELECT bvid, coalesce(sum(w * sentiment_score) / nullif(sum(w), 0), 0) AS s_score,
+    SELECT bvid, coalesce(fsum(w * sentiment_score) / nullif(fsum(w), 0), 0) AS s_score,
            greatest(1 - coalesce({deviation}(sentiment_score), 0), 0) AS c_score,
            avg((confidence > 0.7)::INT) AS d_score,
            0.5 / (1 + exp(-2 * s_score)) + 0.25 * c_score + 0.25 * d_score AS quality_q,

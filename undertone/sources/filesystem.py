@@ -13,6 +13,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder with its scheme spelled out, for libraries that don't know Spark's default."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 

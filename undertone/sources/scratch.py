@@ -29,3 +29,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint, for plans that read them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but in Parquet, for wide rows of which some readers want few columns.
+
+    The planner also learns the rows' true size, and so whether it may broadcast them.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

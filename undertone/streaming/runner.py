@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from undertone.operators.selection import drop_copies
 from undertone.session import session_settings
 from undertone.sources.store import Store
 
@@ -16,6 +17,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One RocksDB instance per partition of a join, not four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -66,7 +69,7 @@ def append_first_arrivals(
 
     Keys that occur in the table ``unless_in`` are left out.
     """
-    marks = stream.select(key).dropDuplicates().selectExpr(key, "true AS is_mark")
+    marks = drop_copies(stream.select(key), key).selectExpr(key, "true AS is_mark")
     rows = stream.selectExpr(key, "struct(*) AS row", f"struct({', '.join(order)}) AS position")
 
     def append(batch: DataFrame) -> None:

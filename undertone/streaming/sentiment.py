@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from undertone import tables
+from undertone.functions.numbers import precise_mean
 from undertone.functions.times import DAY, local_day
 from undertone.operators import quality, sentiment
+from undertone.operators.selection import drop_copies
 from undertone.sources.store import Store
 from undertone.streaming.runner import start_stream
 
@@ -28,20 +30,12 @@ def pair_comments_with_answers(
     one comment spread over ``n_salts`` state partitions, at the price of that many copies of each
     answer; the number must stay the same for the life of the stream.
     """
-    fetches = (
-        raw_comments.where("rpid IS NOT NULL")
-        .selectExpr(
-            "arrival_id", "rpid", "bvid", "fetched_at", f"pmod(hash(arrival_id), {n_salts:d}) AS salt"
-        )
-        .dropDuplicates(["arrival_id"])
-    )
-    answers = (
-        sentiment.margins(outputs, "scored_at", model=sentiment.CURRENT_MODEL)
-        .dropDuplicates(["rpid"])
-        .selectExpr("*", f"explode(sequence(0, {n_salts:d} - 1)) AS salt")
-    )
+    fetches = raw_comments.where("rpid IS NOT NULL").select("arrival_id", "rpid", "bvid", "fetched_at")
+    answers = sentiment.margins(outputs, "scored_at", model=sentiment.CURRENT_MODEL)
+    salted = drop_copies(fetches, "arrival_id").selectExpr("*", f"pmod(hash(arrival_id), {n_salts}) AS salt")
+    copied = drop_copies(answers, "rpid").selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
     wait = "(unix_micros(scored_at) - unix_micros(fetched_at))"
-    in_time = fetches.join(answers, ["rpid", "salt"]).where(
+    in_time = salted.join(copied, ["rpid", "salt"]).where(
         f"{wait} >= 0 AND {wait} <= {MAX_WAIT_SECONDS * _MICROSECONDS}"
     )
     pairs = sentiment.with_sentiment(in_time).selectExpr(
@@ -86,8 +80,8 @@ def follow_daily_labels(
         .groupBy(*key)
         .agg(
             F.expr("count(*) AS n_comments"),
-            F.expr("avg(sentiment_score) AS avg_score"),
-            F.expr("avg(confidence) AS avg_confidence"),
+            precise_mean("sentiment_score").alias("avg_score"),
+            precise_mean("confidence").alias("avg_confidence"),
         )
     )
     return _keep_figures(store, tables.DAILY_LABELS, figures, key, "n_comments", interval)
