@@ -45,6 +45,7 @@ def test_overview_and_categories(spark, served):
     assert rows_of(dashboard.show_categories(spark, served), "category", "n_videos") == [("园艺", 2)]
     assert rows_of(dashboard.show_scatter(spark, served), "move_from", "n_videos") == [(0, 1)] * 2
     assert rows_of(dashboard.show_movers(spark, served, "down", 1), "bvid") == [(FIRST,)]
+    assert rows_of(dashboard.show_ranking(spark, served, "static", "园艺", 1), "bvid") == [(FIRST,)]
     assert dashboard.show_ranking(spark, served, category="x' OR '1' = '1").isEmpty()
 
 

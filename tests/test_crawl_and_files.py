@@ -104,7 +104,7 @@ def test_the_done_log_compares_exactly_and_may_be_missing(spark, store, tmp_path
     counts = jobs.write_pending_videos(store, responses, read_done_log(spark, str(path)))
     assert counts == {"listed": 3, "skipped": 0, "pending": 3}
 
-    path.write_text("BVa\nBVa\n\n BVb\nbvc\nBVbBVc\n")
+    path.write_text("BVa\nBVa\n\n BVb\nBVb\r\nbvc\nBVbBVc\n")
     counts = jobs.write_pending_videos(store, responses, read_done_log(spark, str(path)))
     assert counts == {"listed": 3, "skipped": 1, "pending": 2}
     assert rows_of(store.read(tables.PENDING_VIDEOS), "bvid") == [("BVb",), ("BVc",)]

@@ -26,7 +26,7 @@ from tests.faults import crash_after_writing, watching_writes
 from undertone import tables
 from undertone.commands import streams
 from undertone.functions.numbers import score_level
-from undertone.functions.times import local_day
+from undertone.functions.times import DAY, local_day
 from undertone.operators import cleaning, crawl, documents, scoring, sentiment
 from undertone.operators.selection import first_per_key
 from undertone.queries.layers import Layers
@@ -43,10 +43,10 @@ class Inbox:
         self.table, self.path = table, str(parent / f"{table}_inbox")
         os.mkdir(self.path)
 
-    def drop(self, rows):
+    def drop(self, rows, age=0):
         nth = len(os.listdir(self.path))
         pq.write_table(arrow_table(self.table, rows), f"{self.path}/{nth}.parquet")
-        os.utime(f"{self.path}/{nth}.parquet", (time.time() + nth,) * 2)
+        os.utime(f"{self.path}/{nth}.parquet", (time.time() + nth - age,) * 2)
 
 
 @pytest.fixture
@@ -134,6 +134,20 @@ def test_a_batch_that_spark_replays_is_not_stored_twice(spark, store_dir, tmp_pa
     assert rows_of(stored, "rpid", "message") == [(1, "first fetch"), (2, "another")]
 
 
+def test_a_file_that_arrives_a_year_old_still_counts(spark, store_dir, tmp_path):
+    inbox = Inbox(tmp_path, "raw_videos")
+    for nth, age in enumerate((0, 365 * DAY)):
+        inbox.drop([video(nth, f"BV{nth}")], age)
+        streams.stream_leaderboard(spark, inbox.path, store_dir).awaitTermination()
+    assert Store(spark, store_dir).read(tables.LEADERBOARD).count() == 2
+
+
+def test_a_stream_without_its_checkpoint_refuses_to_start(spark, store, store_dir, tmp_path):
+    store.set_note(f"streams/{tables.LEADERBOARD}", 7)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        streams.stream_leaderboard(spark, Inbox(tmp_path, "raw_videos").path, store_dir)
+
+
 def test_video_files_may_arrive_in_any_order(spark, store_dir, tmp_path, layers):
     folder = tmp_path / "videos"
     folder.mkdir()

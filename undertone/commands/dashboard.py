@@ -13,6 +13,11 @@ def _scored_videos(store: Store) -> DataFrame:
     return store.read(tables.VIDEOS).join(store.read(tables.VIDEO_SCORES), "bvid")
 
 
+def _with_records(store: Store, page: DataFrame) -> DataFrame:
+    """Add the videos' records to a page of scores, which has at most ``MAX_PAGE_SIZE`` rows."""
+    return F.broadcast(page).join(store.read(tables.VIDEOS), "bvid")
+
+
 def _comments_of(store: Store, bvid: str) -> DataFrame:
     return store.read(tables.COMMENTS).where(F.col("bvid") == bvid)
 
@@ -37,8 +42,12 @@ def show_ranking(
     offset: int = 0,
 ) -> DataFrame:
     """One page of the ranking by the static or the dynamic score."""
-    videos = _scored_videos(Store(spark, store_dir))
-    return pages.ranking_page(videos, mode, category, size, offset).orderBy("row_index")
+    store = Store(spark, store_dir)
+    scores = store.read(tables.VIDEO_SCORES)
+    if category:
+        scores = scores.join(store.read(tables.VIDEOS).select("bvid", "category"), "bvid")
+    page = pages.ranking_page(scores, mode, category, size, offset).drop("category")
+    return _with_records(store, page).orderBy("row_index")
 
 
 def show_video(spark: SparkSession, store_dir: str, bvid: str) -> DataFrame:
@@ -75,8 +84,9 @@ def show_movers(
     spark: SparkSession, store_dir: str, direction: str = "up", size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """The videos that comment quality moves furthest up or down."""
-    videos = _scored_videos(Store(spark, store_dir))
-    return reports.movers(videos, direction, min(size, MAX_PAGE_SIZE)).orderBy("place")
+    store = Store(spark, store_dir)
+    page = reports.movers(store.read(tables.VIDEO_SCORES), direction, min(size, MAX_PAGE_SIZE))
+    return _with_records(store, page).orderBy("place")
 
 
 def show_scatter(spark: SparkSession, store_dir: str) -> DataFrame:

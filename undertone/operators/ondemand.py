@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from undertone.functions.identifiers import video_id_in
 from undertone.operators import cleaning, quality, scoring, sentiment
-from undertone.operators.selection import first_per_key, touched_by
+from undertone.operators.selection import first_per_key, not_yet_in, touched_by
 from undertone.operators.serving import of_videos
 from undertone.operators.skew import join_spread
 from undertone.sources.scratch import scratch_table
@@ -41,7 +41,7 @@ def triage(requests: DataFrame, stored: DataFrame, fetched: DataFrame) -> DataFr
 def new_videos(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest fetch, flattened, of each video that isn't stored. No validity rule applies."""
     latest = first_per_key(cleaning.flatten_videos(fetched), ["bvid"], [F.desc("fetch_id")])
-    return latest.join(touched_by(stored.select("bvid"), fetched, "bvid"), "bvid", "left_anti")
+    return not_yet_in(stored, latest, "bvid")
 
 
 def analyzed_comments(videos: DataFrame, raw_comments: DataFrame, outputs: DataFrame) -> DataFrame:

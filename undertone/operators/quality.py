@@ -108,4 +108,6 @@ def quality_from_top_comments(comments: DataFrame, k: int = 300) -> DataFrame:
             "bvid", f"comment_count_used AS n_{suffix}", f"quality_q AS q_{suffix}"
         )
 
-    return figures(comments, "all").join(figures(most_liked, "top"), "bvid")
+    both = figures(comments, "all").join(figures(most_liked, "top"), "bvid")
+    # The same comments, summed in another order, could differ in the last bit.
+    return both.withColumn("q_top", F.expr("if(n_top = n_all, q_all, q_top)"))

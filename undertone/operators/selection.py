@@ -62,3 +62,8 @@ def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     first, the table is only scanned whenever Spark finds the batch small enough to broadcast.
     """
     return table.join(batch.select(key).distinct(), key, "left_semi")
+
+
+def not_yet_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch whose key a table lacks, without shuffling the table for a small batch."""
+    return batch.join(touched_by(table.select(key), batch, key), key, "left_anti")

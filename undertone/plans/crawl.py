@@ -51,7 +51,7 @@ def land_crawled_videos(store: Store, responses: DataFrame, done_log: DataFrame)
     with store.transaction():
         store.append(tables.VIDEO_DOCUMENTS, crawl.video_documents(landed), "json")
         store.append(tables.COMMENT_DOCUMENTS, landed.select("bvid", "aid", "comments"), "json")
-        logged = store.append(tables.LANDED_LOG, landed.select("bvid"), "text")
+        logged = store.append(tables.LANDED_LOG, landed.select("bvid"))
     log.info("landing: %s", {**counts, "landed": logged.count()})
     return crawl.landing_report(attempts)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from undertone import tables
 from undertone.operators import cleaning, quality, sentiment
-from undertone.operators.selection import first_per_key, touched_by
+from undertone.operators.selection import first_per_key, not_yet_in, touched_by
 from undertone.schemas import VIDEO
 from undertone.sources.store import Store, count_written
 
@@ -14,7 +14,7 @@ def insert_ignore(store: Store, table: str, batch: DataFrame, key: str, first_by
     rows = first_per_key(batch.where(f"{key} IS NOT NULL"), [key], [first_by])
     with store.transaction():
         if table in store:
-            rows = rows.join(touched_by(store.read(table).select(key), batch, key), key, "left_anti")
+            rows = not_yet_in(store.read(table), rows, key)
         return store.append(table, rows)
 
 

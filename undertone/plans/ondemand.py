@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from undertone import tables
 from undertone.operators import cleaning, ondemand, scoring, serving
+from undertone.operators.selection import touched_by
 from undertone.operators.taxonomy import Taxonomy
 from undertone.plans.incremental import insert_ignore
 from undertone.schemas import RANKS, SCORES, SENTIMENT
-from undertone.sources.scratch import scratch_table
+from undertone.sources.scratch import materialize, scratch_table
 from undertone.sources.store import Store
 
 RESULT_COLUMNS = ("quality_q", "comment_count_used", *SCORES.names, *RANKS.names)
@@ -38,38 +39,50 @@ class Baseline:
         return cls(scoring.counter_ranges(store.read(tables.VIDEOS)), scores)
 
 
-def add_requested_videos(
-    store: Store, requests: DataFrame, fetched: Fetched, baseline: Baseline
-) -> None:
-    """Clean, score, place and store the requested videos that are new.
+@dataclass(frozen=True)
+class Analysis:
+    """The rows that new videos bring to the three serving tables."""
 
-    Videos, scores and comments are one commit, and no stored row changes.
-    """
-    new = ondemand.new_videos(fetched.videos, store.read(tables.VIDEOS))
-    wanted = new.join(ondemand.requested_videos(requests), "bvid")
-    videos = scratch_table(fetched.taxonomy.lookup(wanted).withColumnRenamed("main_name", "category"))
-    if videos.isEmpty():
-        return
+    videos: DataFrame
+    scores: DataFrame
+    comments: DataFrame
 
+    def of_only(self, wanted: DataFrame) -> "Analysis":
+        return Analysis(
+            touched_by(self.videos, wanted, "bvid"),
+            touched_by(self.scores, wanted, "bvid"),
+            serving.of_videos(self.comments, wanted, "arrival_id"),
+        )
+
+
+def analyze(new_videos: DataFrame, fetched: Fetched, baseline: Baseline) -> Analysis:
+    """File new videos in the taxonomy, clean their comments, and score and place them."""
+    videos = scratch_table(fetched.taxonomy.lookup(new_videos).withColumnRenamed("main_name", "category"))
     analyzed = ondemand.analyzed_comments(videos, fetched.comments, fetched.model_outputs)
     comments = scratch_table(cleaning.comment_columns(analyzed, *SENTIMENT.names, "arrival_id"))
     counters = videos.select("bvid", *scoring.SCORED_COUNTERS)
     scored = ondemand.score_new_videos(counters, comments, baseline.ranges)
-    placed = scoring.with_estimated_ranks(scored, baseline.scores)
+    return Analysis(videos, scratch_table(scoring.with_estimated_ranks(scored, baseline.scores)), comments)
+
+
+def add_to_serving_tables(store: Store, analysis: Analysis, first_requests: DataFrame) -> None:
+    """Append new videos, their scores and their comments in one commit. No stored row changes."""
+    comments = serving.serving_comments(analysis.comments)
     with store.transaction():
-        store.append(tables.VIDEOS, serving.serving_videos(videos))
-        store.append(tables.VIDEO_SCORES, serving.serving_scores(placed))
-        insert_ignore(store, tables.COMMENTS, serving.serving_comments(comments), "rpid", "arrival_id")
-        store.append(tables.ADDED_ON_DEMAND, videos.select("bvid", "first_request_id"))
+        store.append(tables.VIDEOS, serving.serving_videos(analysis.videos))
+        store.append(tables.VIDEO_SCORES, serving.serving_scores(analysis.scores))
+        insert_ignore(store, tables.COMMENTS, comments, "rpid", "arrival_id")
+        store.append(tables.ADDED_ON_DEMAND, first_requests.select("bvid", "first_request_id"))
 
 
 def analyze_on_demand(store: Store, requests: DataFrame, fetched: Fetched) -> DataFrame:
     """Serve analysis requests. Returns each requested video with its status before the run."""
-    known = ondemand.known_videos(store.read(tables.VIDEOS), fetched.videos)
-    add_requested_videos(store, requests, fetched, Baseline.of(store))
+    stored, asked = store.read(tables.VIDEOS), ondemand.requested_videos(requests)
+    wanted = materialize(ondemand.new_videos(fetched.videos, stored).join(asked, "bvid"))
+    if not wanted.isEmpty():
+        add_to_serving_tables(store, analyze(wanted, fetched, Baseline.of(store)), wanted)
     return (
-        ondemand.requested_videos(requests)
-        .join(known, "bvid", "left")
+        asked.join(ondemand.known_videos(stored, fetched.videos), "bvid", "left")
         .join(store.read(tables.VIDEOS), "bvid", "left")
         .join(store.read(tables.VIDEO_SCORES), "bvid", "left")
         .selectExpr(

@@ -13,7 +13,7 @@ from undertone.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-_NEXT_STAGE = "rebuild.next_stage"
+_PROGRESS = "rebuild"
 
 
 def clean_video_layer(store: Store, raw: RawTables) -> None:
@@ -51,7 +51,7 @@ def serving_layer(store: Store, model_name: str = CURRENT_MODEL) -> None:
 
 
 def rebuild_all_layers(store: Store, raw: RawTables) -> None:
-    """Run the stages that the last rebuild left unfinished, or else all of them."""
+    """Run the stages that the last rebuild from these tables left unfinished, or else all of them."""
     stages = {
         "cleaned videos": lambda: clean_video_layer(store, raw),
         "cleaned comments": lambda: clean_comment_layer(store, raw),
@@ -59,8 +59,9 @@ def rebuild_all_layers(store: Store, raw: RawTables) -> None:
         "scored videos": lambda: scored_layer(store),
         "serving tables": lambda: serving_layer(store),
     }
-    first = store.note(_NEXT_STAGE, 0)
+    progress = store.note(_PROGRESS, {})
+    first = progress["next_stage"] if progress.get("data_dir") == raw.data_dir else 0
     for number, (name, run) in list(enumerate(stages.items()))[first:]:
         run()
-        store.set_note(_NEXT_STAGE, (number + 1) % len(stages))
+        store.set_note(_PROGRESS, {"data_dir": raw.data_dir, "next_stage": (number + 1) % len(stages)})
         log.info("rebuild: finished %s", name)

@@ -57,11 +57,8 @@ def publish_comments(store: Store, analyzed: DataFrame, videos: DataFrame) -> di
     return counts
 
 
-def check_serving_tables(store: Store) -> dict[str, Row]:
-    """Raise ``ConstraintViolation`` unless keys, required columns and references all hold.
-
-    Returns each table's ``n_rows`` and ``n_videos``, which the same pass finds.
-    """
+def _table_totals(store: Store) -> DataFrame:
+    """A row of counts per serving table. Counting per video first finds orphans without a join."""
     stacked = union_all(
         store.read(table).selectExpr(
             "bvid",
@@ -80,11 +77,16 @@ def check_serving_tables(store: Store) -> dict[str, Row]:
             sum({table}) FILTER (WHERE {tables.VIDEOS} = 0) AS n_without_video"""
         for table in SCHEMAS
     )
-    totals, n_comment_ids = run_together(
-        store.spark,
-        summary_rows(per_video, lines).fillna(0).collect,
-        store.read(tables.COMMENTS).select("rpid").distinct().count,
-    )
+    return summary_rows(per_video, lines).fillna(0)
+
+
+def check_serving_tables(store: Store) -> dict[str, Row]:
+    """Raise ``ConstraintViolation`` unless keys, required columns and references all hold.
+
+    Returns each table's ``n_rows`` and ``n_videos``, which the same pass finds.
+    """
+    comment_ids = store.read(tables.COMMENTS).select("rpid").distinct()
+    totals, n_comment_ids = run_together(store.spark, _table_totals(store).collect, comment_ids.count)
     problems = []
     for total in totals:
         n_keys = n_comment_ids if total.name == tables.COMMENTS else total.n_videos

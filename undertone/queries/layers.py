@@ -14,6 +14,8 @@ from undertone.tables import SERVING_KEYS
 
 
 class Layers(RawTables):
+    """A folder of raw tables, with a method for each layer that derives from them."""
+
     def taxonomy(self) -> Taxonomy:
         return Taxonomy(self.read("category_map"), self.read("category_ranges"))
 

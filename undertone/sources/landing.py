@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.schemas import RAW_TABLES
+from undertone.session import session_with
 from undertone.sources.filesystem import Folder
+from undertone.sources.raw import file_stream_reader
 
 # A file's place in the order of arrival: the number that starts its name, else its write time.
 _FILE_COLUMNS = (
@@ -14,13 +16,14 @@ _FILE_COLUMNS = (
 )
 
 
-def small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for reading files of a few kilobytes: hundreds per task, in listing and in scans."""
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """A session that gives a task hundreds of files of a few kilobytes, to list or to read."""
     listing_tasks = 2 * spark.sparkContext.defaultParallelism
-    return {
+    settings = {
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
     }
+    return session_with(spark, settings)
 
 
 def read_document_files(
@@ -31,12 +34,13 @@ def read_document_files(
     Bodies stay text here, so that unreadable ones can be set aside as they came;
     ``operators.documents`` parses them against the declared schemas.
     """
-    return spark.read.text(folders, wholetext=not one_per_line).selectExpr(*_FILE_COLUMNS)
+    reader = _for_small_files(spark).read
+    return reader.text(folders, wholetext=not one_per_line).selectExpr(*_FILE_COLUMNS)
 
 
 def stream_document_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Follow a growing folder of multi-line JSON files, as ``read_document_files`` reads it."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(_for_small_files(spark), files_per_batch)
     return reader.text(folder, wholetext=True).selectExpr(*_FILE_COLUMNS)
 
 
@@ -44,4 +48,4 @@ def read_done_log(spark: SparkSession, path: str) -> DataFrame:
     """The log's lines, untrimmed, as column ``bvid``. A log that doesn't exist is empty."""
     if not Folder(spark, path).exists():
         return spark.createDataFrame([], RAW_TABLES["done_log"])
-    return spark.read.text(path).toDF("bvid")
+    return spark.read.text(path, lineSep="\n").toDF("bvid")

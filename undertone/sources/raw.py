@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from undertone.schemas import RAW_TABLES
@@ -55,7 +56,11 @@ class RawTables:
         return f"{self.data_dir}/{name}.parquet"
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """Reads files from the oldest on. By default Spark would skip any that arrive a week old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_raw(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow a growing folder of Parquet files that hold rows of the raw table ``name``."""
-    reader = spark.readStream.schema(RAW_TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_stream_reader(spark, files_per_batch).schema(RAW_TABLES[name]).parquet(folder)

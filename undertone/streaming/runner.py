@@ -36,15 +36,19 @@ def start_stream(
     batch that Spark replays is not applied twice. With an ``interval`` like ``"1 minute"`` it runs
     until stopped; without, it works off what has arrived and ends.
     """
+    checkpoint = f"streams/{name}"
+    if store.note(checkpoint) is not None and not store.folder.exists(checkpoint):
+        # Batch numbers would start over, and new batches would pass for applied ones.
+        raise RuntimeError(f"the checkpoint of stream {name} is gone; start it in a new store")
 
     def commit(batch: DataFrame, batch_no: int) -> None:
-        if not store.apply_once(f"stream.{name}", batch_no, lambda: apply_batch(batch)):
+        if not store.apply_once(checkpoint, batch_no, lambda: apply_batch(batch)):
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", store.folder.path_of(f"streams/{name}"))
+        .option("checkpointLocation", store.folder.path_of(checkpoint))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(commit)
     )

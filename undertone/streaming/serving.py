@@ -5,35 +5,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from undertone import tables
 from undertone.functions.numbers import score_level
-from undertone.operators import cleaning, scoring
-from undertone.operators.selection import top_rows
-from undertone.plans.ondemand import Baseline, Fetched, add_requested_videos
+from undertone.operators import cleaning, ondemand, scoring
+from undertone.operators.selection import not_yet_in, top_rows
+from undertone.plans.ondemand import Baseline, Fetched, add_to_serving_tables, analyze
 from undertone.schemas import ADDED_VIDEO
+from undertone.sources.scratch import materialize
 from undertone.sources.store import Store
 from undertone.streaming.runner import start_stream
 
 LEADERBOARD_SIZE = 20
 
 
+def _frozen_baseline(store: Store) -> Baseline:
+    """The corpus as it was when the stream first started on the current load."""
+    if tables.BASELINE_SCORES not in store:
+        current = Baseline.of(store)
+        with store.transaction():
+            store.replace(tables.BASELINE_RANGES, current.ranges)
+            store.replace(tables.BASELINE_SCORES, current.scores)
+    return Baseline(store.read(tables.BASELINE_RANGES), store.read(tables.BASELINE_SCORES))
+
+
 def work_off_requests(
     store: Store, requests: DataFrame, fetched: Fetched, interval: str | None = None
 ) -> StreamingQuery:
     """Add each newly requested video to the store's serving tables exactly once.
 
-    The first start freezes the counter ranges and the scores that new videos are measured against,
-    so neither batch boundaries nor restarts change a result.
+    New videos are measured against a frozen corpus, so neither batch boundaries nor restarts change
+    a result. All fetched videos are therefore analysed once, at the start, and a batch only picks
+    from them: it never reads the raw comments or the model's outputs.
     """
-    if tables.BASELINE_SCORES not in store:
-        current = Baseline.of(store)
-        with store.transaction():
-            store.replace(tables.BASELINE_RANGES, current.ranges)
-            store.replace(tables.BASELINE_SCORES, current.scores)
-            store.ensure(tables.ADDED_ON_DEMAND, ADDED_VIDEO)
-    frozen = Baseline(store.read(tables.BASELINE_RANGES), store.read(tables.BASELINE_SCORES))
+    unstored = ondemand.new_videos(fetched.videos, store.read(tables.VIDEOS))
+    analysis = analyze(unstored, fetched, _frozen_baseline(store))
 
     def add(batch: DataFrame) -> None:
-        add_requested_videos(store, batch, fetched, frozen)
+        asked = ondemand.requested_videos(batch).join(analysis.videos, "bvid", "left_semi")
+        wanted = materialize(not_yet_in(store.read(tables.VIDEOS), asked, "bvid"))
+        if not wanted.isEmpty():
+            add_to_serving_tables(store, analysis.of_only(wanted), wanted)
 
+    store.ensure(tables.ADDED_ON_DEMAND, ADDED_VIDEO)
     return start_stream(store, tables.ADDED_ON_DEMAND, requests, add, interval)
 
 
