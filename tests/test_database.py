@@ -56,5 +56,5 @@ def test_a_write_that_fails_halfway_is_completed(spark, database, monkeypatch):
         raise PySparkException("failure made by the test")
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_one_row_and_fail)
-    assert database.insert_ignore("things", rows, "bvid") == 3
+    assert database.insert_ignore("things", rows, "bvid", split_by="n") == 3
     assert rows_of(database.read("things")) == [("BVA", 2), ("BVa", 1), ("BVb", 3)]

@@ -5,6 +5,7 @@ two-class sequence classifier leaves it. Its first output holds the negative and
 logit. ``onnxruntime`` and ``tokenizers`` are needed on the executors only.
 """
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,11 +29,16 @@ HEAD_INPUTS = ("base_margin",)
 WINDOW_TOKENS = 128
 BATCH_SIZE = 64
 
+# Spark already runs a task per core, and executors should neither keep nor send usage reports.
+_TASK_ENVIRONMENT = {"TOKENIZERS_PARALLELISM": "false", "ORT_DISABLE_TELEMETRY": "1"}
+
 
 class _Classifier:
     """The network and its tokenizer within one task."""
 
     def __init__(self, network: bytes, tokenizer: bytes, window_tokens: int, batch_size: int):
+        for name, value in _TASK_ENVIRONMENT.items():
+            os.environ.setdefault(name, value)
         import onnxruntime
         from tokenizers import Tokenizer
 

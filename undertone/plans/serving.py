@@ -23,6 +23,7 @@ REQUIRED_COLUMNS = {
     tables.VIDEO_SCORES: ("bvid", "updated_at"),
     tables.COMMENTS: ("rpid", "bvid", "message"),
 }
+_SPLIT_BY = {tables.VIDEOS: "aid", tables.VIDEO_SCORES: "rank_dynamic", tables.COMMENTS: "rpid"}
 
 
 class ConstraintViolation(ValueError):
@@ -145,7 +146,7 @@ def copy_to_database(
     counts = {}
     for table, key in tables.SERVING_KEYS.items():
         rows = store.read(table)
-        offered, written = rows.count(), database.insert_ignore(table, rows, key)
+        offered, written = rows.count(), database.insert_ignore(table, rows, key, _SPLIT_BY[table])
         counts[table] = {
             "rows_offered": offered,
             "rows_skipped": offered - written,

@@ -78,17 +78,19 @@ class Database:
     def count(self, table: str) -> int:
         return self.read(f"(SELECT COUNT(*) AS n_rows FROM {table}) counted").first().n_rows
 
-    def insert_ignore(self, table: str, rows: DataFrame, key: str) -> int:
+    def insert_ignore(self, table: str, rows: DataFrame, key: str, split_by: str) -> int:
         """Insert the rows whose key the table lacks, each key once. Returns their number.
 
-        A task that is lost after its commit collides with its own rows when Spark retries it. The
-        write then starts over, without the keys that have arrived by then.
+        The stored keys are read in ranges of the integer column ``split_by``. A task that is lost
+        after its commit collides with its own rows when Spark retries it; the write then starts
+        over, without the keys that have arrived by then.
         """
         before = self.count(table)
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             missing = rows.dropDuplicates([key])
             if before or attempt > 1:
-                missing = missing.join(self._stored_keys(table, key), key, "left_anti")
+                stored_keys = self._read_in_parallel(table, split_by).select(key)
+                missing = missing.join(stored_keys, key, "left_anti")
             spread = missing.repartition(self.connections, key).sortWithinPartitions(key)
             try:
                 writer = spread.write.option("batchsize", self.batch_size)
@@ -104,14 +106,12 @@ class Database:
         login = (self.credentials.get("user"), self.credentials.get("password"))
         return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, *login))
 
-    def _stored_keys(self, table: str, key: str) -> DataFrame:
-        """A table's keys; numeric ones, as comments have, are read in ranges by all connections."""
-        bounds = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}) bounds"
-        lowest, highest = self.read(bounds).first()
-        if not isinstance(lowest, int):
-            return self.read(table).select(key)
+    def _read_in_parallel(self, table: str, split_by: str) -> DataFrame:
+        """A table through all connections, each reading a range of the integer ``split_by``."""
+        bounds = f"(SELECT MIN({split_by}) AS lowest, MAX({split_by}) AS highest FROM {table}) bounds"
+        lowest, highest = (bound or 0 for bound in self.read(bounds).first())
         ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
-        return self.read(table, partitionColumn=key, **ranges).select(key)
+        return self.read(table, partitionColumn=split_by, **ranges)
 
     def _column_definition(self, column: StructField, key: str) -> str:
         is_mysql = self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
