@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from undertone.sources.scratch import materialize
+from undertone.sources.scratch import materialize_measured
 
 
 def number_rows(
@@ -18,21 +18,21 @@ def number_rows(
     several slices add the rows of their earlier slices.
 
     With a ``weight`` column a row stands for that many rows, and ``row_index`` is the position of
-    the last of them. Group columns must not be null.
+    the last of them. Nulls in group columns equal each other; without any, all rows are one group.
     """
-    ranged = rows.repartitionByRange(*group, *order)
+    ranged = rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS _slice")
     # The bounds of the slices are sampled; the checkpoint pins them for both readers below.
-    sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
-    piece, total_weight = [*group, "_slice"], F.expr(f"sum({weight})")
+    pinned, n_slices = materialize_measured(ranged, F.expr("coalesce(max(_slice), 0) + 1"))
+    sliced = pinned.withColumn("_group", F.struct(*group) if group else F.lit(0))
+    piece, total_weight = ["_group", "_slice"], F.expr(f"sum({weight})")
 
-    in_group = f"PARTITION BY {', '.join(group)}"
     elsewhere = (
         sliced.groupBy(*piece)
         .agg(total_weight.alias("_here"))
         .selectExpr(
             *piece,
-            f"sum(_here) OVER ({in_group} ORDER BY _slice) - _here AS _earlier",
-            f"sum(_here) OVER ({in_group}) - _here AS _elsewhere",
+            "sum(_here) OVER (PARTITION BY _group ORDER BY _slice) - _here AS _earlier",
+            "sum(_here) OVER (PARTITION BY _group) - _here AS _elsewhere",
         )
         .where("_elsewhere > 0")
     )
@@ -40,7 +40,7 @@ def number_rows(
     in_piece = Window.partitionBy(*piece).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").withColumns(
+    local = sliced.repartitionById(n_slices, "_slice").withColumns(
         {"_so_far": total_weight.over(so_far), "_here": total_weight.over(whole)}
     )
     # Only the first and the last group of a slice can span slices: two rows per slice at most.

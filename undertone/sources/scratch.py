@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from undertone.sources.filesystem import Folder
 
@@ -31,6 +32,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """As ``materialize``, and the value of a minimum or maximum over the rows from the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("value")))
+    return stored, observation.get["value"]
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """As ``materialize``, but in Parquet, for wide rows of which some readers want few columns.
 
