@@ -1,6 +1,8 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
+import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,9 +17,8 @@ from tokenizers import Tokenizer
 from undertone.llm.frames import readable_text
 from undertone.llm.texts import byte_slices
 
-# The ASCII characters before which a word has surely ended, and a word of Latin letters.
-_WORD_ENDS = b" \n.,;:!?"
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_UNCUT_TOKEN = re.compile(r"<[A-Za-z_|]+>")
 _TEXTS_AT_ONCE = 256
 
 
@@ -26,10 +27,14 @@ class TokenEncoder:
 
     A byte-level BPE never joins a word with what follows it. For those, texts are cut after their
     words, each distinct chunk is encoded once, and plain words are merged by ``tiktoken`` from the
-    same vocabulary. The ids are the same, at a tenth of the cost. Build one encoder per task.
+    same vocabulary. The ids are the same, at a tenth of the cost.
+
+    Build one encoder per process: ``tokenizers`` doesn't free the cache of a discarded one.
     """
 
     def __init__(self, definition: str, word_ranks: dict[bytes, int] | None):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -72,7 +77,7 @@ def word_ranks(definition: str) -> dict[bytes, int] | None:
         or not splitter.get("use_regex", True)
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added.values())
-        or any(content.isalpha() or set(content.encode()) & set(_WORD_ENDS) for content in added)
+        or not all(_UNCUT_TOKEN.fullmatch(content) for content in added)
     )
     if altered or splitter.get("type") != "ByteLevel" or "merges" not in model:
         return None
@@ -87,16 +92,22 @@ def word_ranks(definition: str) -> dict[bytes, int] | None:
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Chunks of the texts, without copying them, and the number of chunks through each text."""
+    """Chunks of the texts, and the number of chunks through each text.
+
+    Every cut is one that the pre-tokenizer makes too, whatever comes before and after: behind a
+    letter that punctuation follows, before the space behind anything visible, and behind a single
+    line feed between something visible and a word.
+    """
     _, offsets, data = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
     octets = np.frombuffer(data, np.uint8, bounds[-1])
-    ends_letter = ((octets | 0x20) - ord("a")) < 26
-    # 0xC3 starts the letters from À to ÿ, and also × and ÷.
-    ends_letter[1:] |= (octets[:-1] == 0xC3) & (octets[1:] & 0xDF != 0x97)
+    letter = ((octets | 0x20) - ord("a")) < 26
+    # 0xC3 starts the letters from À to ÿ, and also × and ÷. Their last byte stands for them.
+    letter[1:] |= (octets[:-1] == 0xC3) & (octets[1:] & 0xDF != 0x97)
+    visible = letter | ((octets > ord(" ")) & (octets <= ord("~")))
     cuts = np.zeros(len(octets) + 1, bool)
-    for end in _WORD_ENDS:
-        cuts[1:-1] |= ends_letter[:-1] & (octets[1:] == end)
+    cuts[1:-1] = letter[:-1] & (octets[1:] <= ord(";")) | visible[:-1] & (octets[1:] == ord(" "))
+    cuts[2:-1] |= visible[:-2] & (octets[1:-1] == ord("\n")) & letter[2:]
     cuts[bounds] = True
     starts = np.flatnonzero(cuts)
     chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
@@ -115,7 +126,7 @@ def cut_into_pieces(
 
     All of a document's pieces but the first are full. Returns the id as ``doc_id``, ``piece`` from
     0, ``start`` (the document's ids before it), ``length``, and ``ids`` as little-endian unsigned
-    32-bit numbers. The tokenizer's file is read here and sent along with the tasks.
+    32-bit numbers. The tokenizer's file is read here and broadcast.
 
     A null text is empty, and so gives ``end_id`` alone. Every row is a document, even if its id is
     null or repeated. Other columns are ignored.
@@ -123,13 +134,14 @@ def cut_into_pieces(
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    ranks = word_ranks(definition)
+    shared = documents.sparkSession.sparkContext.broadcast({"arguments": (definition, word_ranks(definition))})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps a broadcast's value between tasks, and with it the encoder.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TokenEncoder(*shared.value["arguments"])
         for part in (batch[rows] for batch in batches for rows in byte_slices(batch["text"])):
-            encoder = encoder or TokenEncoder(definition, ranks)
-            ids, ends = encoder.encode(part["text"])
+            ids, ends = shared.value["encoder"].encode(part["text"])
             yield _pieces(part["doc_id"], np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1, max_tokens)
 
     texts = documents.select(F.col(id_column).cast("long"), readable_text(text_column)).toDF("doc_id", "text")
