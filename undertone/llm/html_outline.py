@@ -79,6 +79,11 @@ class Block:
     element: Element
 
 
+def _closes_itself(markup: str) -> bool:
+    """Whether a tag ends with a slash that isn't part of an unquoted value."""
+    return markup == "/" or markup.endswith((" /", '"/', "'/"))
+
+
 def _element(tag: str, markup: str) -> Element:
     by_tag = Element(tag, tag, None, tag in _FURNITURE_BLOCKS or tag in _WIDGETS, tag == "header")
     by_tag.article = tag in ("article", "main")
@@ -117,7 +122,7 @@ class Outline:
             tag = tag.lower()
             if closing:
                 self._end_tag(tag)
-            elif tag in _NOT_TEXT and not attributes.endswith("/"):
+            elif tag in _NOT_TEXT and not _closes_itself(attributes):
                 at = _END_TAGS[tag].search(page, at).end()
             elif tag:
                 self._start_tag(tag, attributes)
@@ -147,7 +152,7 @@ class Outline:
                 self._close_top()
             self._end_block()
             self._open(_element(tag, attributes))
-        elif tag not in _EMPTY and tag not in ("html", "head", "body") and not attributes.endswith("/"):
+        elif tag not in _EMPTY and tag not in ("html", "head", "body") and not _closes_itself(attributes):
             self._in_link |= tag == "a" and "href" in attributes.lower()
             if self._top.tag not in _BLOCKS:
                 self._top.n_nested += self._top.tag == tag

@@ -21,7 +21,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
 
     Returns ``sequence``, ``position``, the suffix's ``index`` from 1 in lexicographic order, and
     ``lcp``, the length of its longest common prefix with the suffix before it. Equal suffixes are
-    ordered by sequence. The number of steps is the logarithm of the longest repeat.
+    adjacent, in any order. The number of steps is the logarithm of the longest repeat.
     """
     levels = _rank_by_doubling(symbols)
     suffixes = materialize(_rank_histories(levels))

@@ -76,13 +76,18 @@ def _ngram_buckets(field: Column) -> Column:
 
 def _weigh(field: Column, weights: Sequence[float]) -> Column:
     """The dot product of the weights with a field's bucket vector, scaled to length 1."""
-    table = F.from_json(F.lit(json.dumps(weights, separators=",:")), "array<double>")
-    return F.aggregate(
-        _ngram_buckets(field),
-        F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n")),
-        lambda seen, bucket: F.struct((seen["sum"] + table[bucket]).alias("sum"), (seen["n"] + 1).alias("n")),
-        lambda seen: seen["sum"] / F.sqrt(seen["n"]),
-    )
+    nothing = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n"))
+
+    def under(table: Column) -> Column:
+        def add(seen: Column, bucket: Column) -> Column:
+            return F.struct((seen["sum"] + table[bucket]).alias("sum"), (seen["n"] + 1).alias("n"))
+
+        return F.aggregate(_ngram_buckets(field), nothing, add, lambda seen: seen["sum"] / F.sqrt(seen["n"]))
+
+    # Spark parses this while planning, except over rows that it holds locally. Bound to a variable,
+    # it is then at least not parsed for every n-gram.
+    parsed = F.from_json(F.lit(json.dumps([weights], separators=",:")), "array<array<double>>")
+    return F.transform(parsed, under)[0]
 
 
 def train_url_model(
