@@ -17,7 +17,7 @@ from undertone.operators.taxonomy import Taxonomy
 from undertone.plans import cleaning
 from undertone.plans import crawl as jobs
 from undertone.queries.layers import Layers
-from undertone.schemas import VIDEO_DOCUMENT
+from undertone.schemas import COMMENT_DOCUMENT, VIDEO_DOCUMENT
 from undertone.sources.landing import read_document_files, read_done_log
 
 
@@ -55,16 +55,39 @@ def test_a_document_is_readable_as_a_whole_and_typed_field_by_field(spark):
         '{"title": "a"} and more': (False, None, None, None),
         '{"title": "a"}, {"title": "b"}': (False, None, None, None),
         '{"title": "a", "tid": 1': (False, None, None, None),
+        '{"title": "a"},"hash":1} junk': (False, None, None, None),
+        '{"title": "a"},"more":1': (False, None, None, None),
+        '{"owner": [{"mid": 1}], "stat": {"view": 1, "view": 2}, "title": "a"}': (True, "a", None, None),
         '[{"title": "a"}]': (False, None, None, None),
         "{'title': 'a'}": (False, None, None, None),
     }
     bodies = frame(spark, "body string", [(body,) for body in expected])
     parsed = documents.parse_bodies(bodies, VIDEO_DOCUMENT).selectExpr(
-        "body", "struct(json IS NOT NULL, doc.title, doc.tid, doc.duration)"
+        "body", "struct(is_readable, doc.title, doc.tid, doc.duration)"
     )
     assert dict(parsed.collect()) == expected
 
 
+def test_a_document_beyond_128_mib_gives_its_comments(spark):
+    element = """concat('{"rpid": 1, "message": "kept", "unused": "', repeat('x', 1 << 20), '"},')"""
+    misfits = """'5, ["x"], "{\\\\"rpid\\\\": 1}"'"""
+    body = spark.range(1).selectExpr(f"""'{{"comments": [' || repeat({element}, int(id) + 130) || {misfits} || ']}}' AS body""")
+    parsed = documents.parse_bodies(body, COMMENT_DOCUMENT)
+    assert rows_of(parsed, "doc.comments.rpid") == [([1] * 130 + [None] * 3,)]
+
+
+def test_repaired_files_are_json_that_the_cleaner_reads(spark, store, tmp_path):
+    document = {"bvid": "BVa", "title": "t", "tid": 5, "category": "", "stat": {"view": 1}, "extra": [None]}
+    folder = write_files(tmp_path / "videos", {"a.json": document, "empty.json": "", "broken.json": "{"})
+    entries = raw_frame(spark, "category_map", [{"tid": 5, "sub_name": "sub", "main_name": "main"}])
+    taxonomy = Taxonomy(entries, raw_frame(spark, "category_ranges", []))
+    cleaning.repair_and_clean_videos(store, folder, str(tmp_path / "repaired"), taxonomy)
+    (written,) = (tmp_path / "repaired").glob("*.json")
+    assert json.loads(written.read_text()) == document | {"category": "main", "tname": "sub"}
+    assert rows_of(store.read(tables.CLEANED_VIDEOS), "bvid", "category") == [("BVa", "main")]
+    assert rows_of(store.read(tables.UNREADABLE_VIDEO_FILES), "file_name") == [("broken.json",), ("empty.json",)]
+
+
 def test_reply_pages_end_at_a_gap_and_at_the_limit(spark):
     pages = [reply_page(n, "long", n, n) for n in range(1, 53)]
     pages += [reply_page(100 + n, "gap", n, n) for n in (1, 2, 4)]
@@ -128,11 +151,12 @@ def test_the_latest_valid_video_file_counts_and_unreadable_ones_are_kept(spark,
         "y.json": {"bvid": "BVa", "title": "new", "stat": {"view": 2}, "owner": {"mid": "U_1"}},
         "x.json": {"bvid": "BVa", "title": "no views", "stat": {"view": 0}},
         "cut off.json": '{"bvid": "BVb", "tit',
+        "no bytes.json": "",
     }
     files = read_document_files(spark, write_files(tmp_path / "videos", bodies))
     assert cleaning.clean_video_files(store, files) == 1
     assert rows_of(store.read(tables.CLEANED_VIDEOS), "title", "owner_uid") == [("new", None)]
-    assert rows_of(store.read(tables.UNREADABLE_VIDEO_FILES), "body") == [(bodies["cut off.json"],)]
+    assert rows_of(store.read(tables.UNREADABLE_VIDEO_FILES), "body") == [("",), (bodies["cut off.json"],)]
 
 
 def test_comment_files_count_in_the_order_of_their_numbers(spark, store_dir, tmp_path):

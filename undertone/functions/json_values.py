@@ -1,55 +1,78 @@
-"""Strict reading of JSON through Spark's VARIANT type.
+"""Strict reading of JSON documents of any size.
 
 ``from_json`` turns a number into text where text is declared, and reports a mistyped field in the
 same way as a cut-off document. Crawled data needs both told apart: a document is readable or not
-as a whole, and within a readable one each field of the wrong type is null on its own.
+as a whole, and within a readable one each field of the wrong type is null on its own. So the syntax
+is checked first, and then single values are read as VARIANTs, which know their type. A whole
+document never is one, since a VARIANT ends at 128 MiB.
 """
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_END_MARK = "end of the document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_OPTIONS = f"map({', '.join(f'{name!r}, {value!r}' for name, value in _STRICT.items())})"
 _VARIANT_TYPE = {T.StringType(): "STRING", T.IntegerType(): "BIGINT", T.LongType(): "BIGINT"}
 
 
-def parse_framed(body: str) -> Column:
-    """The VARIANT ``[<body>, <end mark>]``, or null if that isn't JSON.
+def is_json_object(body: str) -> Column:
+    """Whether a text is exactly one valid JSON object.
 
-    Spark's parser stops after the first value; the frame makes it trip over trailing junk.
+    Spark's parser stops after the first value, so a frame makes it trip over trailing junk. The
+    frame ends with the body's own hash, which no body can forge.
     """
-    return F.expr(f"""try_parse_json(concat('[', {body}, ',"{_END_MARK}"]'))""")
-
-
-def framed_object(body: str, framed: str) -> Column:
-    """The body as a VARIANT if it is exactly one JSON object, else null."""
+    framed = f"""concat('{{"body":', {body}, ',"hash":', xxhash64({body}), '}}')"""
     return F.expr(
-        rf"""if({body} RLIKE r'\A\s*\{{'
-                AND try_variant_get({framed}, '$[1]', 'string') = '{_END_MARK}',
-                try_variant_get({framed}, '$[0]'), NULL)"""
+        rf"""nvl({body} RLIKE r'\A\s*\{{'
+                 AND from_json({framed}, 'hash bigint', {_OPTIONS}).hash = xxhash64({body})
+                 AND json_array_length(concat('[', {body}, ']')) = 1, false)"""
     )
 
 
-def conform(variant: str, schema: T.StructType) -> Column:
-    """A struct of the declared schema. Absent, mistyped and oversized fields are null."""
-    return F.expr(_typed(variant, "$", schema))
+def parse_outline(body: str, schema: T.StructType) -> Column:
+    """A valid object with the declared fields as VARIANTs, and its arrays' elements still as text."""
+    # A space keeps a string that spells an object from passing for one among such elements.
+    spaced = rf"""regexp_replace({body}, r'([\[,]\s*")(\{{|\\u007[bB])', '$1 $2')"""
+    guarded = rf"""if(contains({body}, '"{{') OR contains({body}, '"\\' || 'u007'), {spaced}, {body})"""
+    return F.expr(_parsed(guarded, schema))
+
+
+def conform(outline: str, schema: T.StructType) -> Column:
+    """An outline as a struct of the declared schema. Absent, mistyped and oversized fields are null."""
+    return F.expr(_typed(outline, schema))
+
+
+def _parsed(text: str, schema: T.StructType) -> str:
+    return f"from_json({text}, '{_outline_type(schema)}', {_OPTIONS})"
 
 
-def _typed(variant: str, path: str, kind: T.DataType) -> str:
+def _outline_type(kind: T.DataType) -> str:
     if isinstance(kind, T.StructType):
-        fields = (f"'{f.name}', {_typed(variant, f'{path}.{f.name}', f.dataType)}" for f in kind)
+        return f"struct<{', '.join(f'`{field.name}`: {_outline_type(field.dataType)}' for field in kind)}>"
+    return "array<string>" if isinstance(kind, T.ArrayType) else "variant"
+
+
+def _typed(value: str, kind: T.DataType) -> str:
+    if isinstance(kind, T.StructType):
+        fields = (f"'{f.name}', {_typed(f'{value}.`{f.name}`', f.dataType)}" for f in kind)
         return f"named_struct({', '.join(fields)})"
     if isinstance(kind, T.ArrayType):
-        elements = f"try_variant_get({variant}, '{path}', 'array<variant>')"
-        return f"transform({elements}, _element -> {_typed('_element', '$', kind.elementType)})"
-    found_type = f"schema_of_variant(try_variant_get({variant}, '{path}'))"
-    value = f"try_variant_get({variant}, '{path}', '{kind.simpleString()}')"
-    return f"if({found_type} = '{_VARIANT_TYPE[kind]}', {value}, NULL)"
-
-
-def json_with_fields(variant: str, *columns: str) -> Column:
-    """The JSON text of an object with the named columns as fields; its other fields are kept."""
-    names = ", ".join(f"'{name}'" for name in columns)
-    kept = f"map_filter({variant}::MAP<STRING, VARIANT>, (name, _) -> name NOT IN ({names}))"
-    given = ", ".join(f"'{name}', {name}::VARIANT" for name in columns)
-    return F.expr(f"to_json(map_concat({kept}, map({given})))")
+        outlines = f"transform({value}, _text -> if(_text LIKE '{{%', {_parsed('_text', kind.elementType)}, NULL))"
+        return f"transform({outlines}, _element -> {_typed('_element', kind.elementType)})"
+    typed = f"try_variant_get({value}, '$', '{kind.simpleString()}')"
+    return f"if(schema_of_variant({value}) = '{_VARIANT_TYPE[kind]}', {typed}, NULL)"
+
+
+def json_with_fields(body: Column, *columns: str) -> Column:
+    """A valid object with the named columns as fields, or null for null. Other fields keep their order."""
+
+    @F.arrow_udf("string")
+    def updated(bodies: pa.Array, fields: pa.Array) -> pa.Array:
+        pairs = zip(bodies.to_pylist(), fields.to_pylist())
+        return pa.array([text and json.dumps(json.loads(text) | given) for text, given in pairs], pa.string())
+
+    return updated(body, F.struct(*columns))

@@ -123,7 +123,7 @@ def video_details(responses: DataFrame) -> DataFrame:
         "bvid",
         "call_id",
         "doc.data AS detail",
-        "size(try_variant_get(json, '$.data', 'map<string, variant>')) AS n_fields",
+        "size(from_json(body, 'data map<string, string>').data) AS n_fields",
     )
     first = first_per_key(answered, ["bvid"], ["call_id"])
     return first.where("n_fields > 0").select("bvid", "detail")

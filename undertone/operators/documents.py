@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from undertone.functions.json_values import conform, framed_object, json_with_fields, parse_framed
+from undertone.functions.json_values import conform, is_json_object, json_with_fields, parse_outline
 from undertone.functions.text import evaluated_once
 from undertone.functions.times import instant
 from undertone.operators import cleaning
@@ -22,16 +22,14 @@ COMMENT_ELEMENT = """struct(rpid, uid, uname, user_level AS level, ctime, like_c
 
 
 def parse_bodies(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``json``, the ``body`` as a VARIANT, and ``doc``, its fields under the declared schema.
+    """Add ``is_readable``, whether ``body`` is one valid JSON object, and ``doc``, its declared fields.
 
-    ``json`` is null unless the body is one valid JSON object; every field of ``doc`` is then null.
+    Every field of an unreadable body is null. Of a key that comes twice, the last counts.
     """
-    # JSON allows a key twice, and the last one counts. Spark has only a session setting for that.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (
-        rows.withColumn("json", evaluated_once(parse_framed("body")))
-        .withColumn("json", evaluated_once(framed_object("body", "json")))
-        .withColumn("doc", conform("json", schema))
+        rows.withColumn("is_readable", evaluated_once(is_json_object("body")))
+        .withColumn("doc", evaluated_once(F.when(F.col("is_readable"), parse_outline("body", schema))))
+        .withColumn("doc", conform("doc", schema))
     )
 
 
@@ -70,14 +68,14 @@ def repair_video_files(files: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     repair. Bodies that aren't fixed stay as they are, byte for byte.
     """
     fields = parse_bodies(files, VIDEO_DOCUMENT).selectExpr(
-        *files.columns, "json", "doc.bvid", "doc.tid", "doc.category", "doc.tname"
+        *files.columns, "is_readable", "doc.bvid", "doc.tid", "doc.category", "doc.tname"
     )
-    fixed_body = F.when(F.expr("status = 'fixed'"), json_with_fields("json", "category", "tname"))
+    fixed_body = json_with_fields(F.expr("if(status = 'fixed', body, NULL)"), "category", "tname")
     outcome = {
-        "status": F.expr("if(json IS NULL, 'error', status)"),
+        "status": F.expr("if(is_readable, status, 'error')"),
         "body": F.coalesce(fixed_body, "body"),
     }
-    return taxonomy.repair(fields).withColumns(outcome).drop("json")
+    return taxonomy.repair(fields).withColumns(outcome).drop("is_readable")
 
 
 def repair_report(repaired: DataFrame) -> DataFrame:
@@ -91,13 +89,9 @@ def repair_report(repaired: DataFrame) -> DataFrame:
     every_status = repaired.sparkSession.sql(
         "SELECT 'status', explode(:statuses), 0", args={"statuses": list(REPAIR_STATUSES)}
     )
-    place = "bigint(row_number() OVER (PARTITION BY section ORDER BY n_files DESC, item))"
-    return (
-        tallies.union(every_status)
-        .groupBy("section", "item")
-        .agg(F.expr("sum(n_files) AS n_files"))
-        .selectExpr("*", f"{place} AS place")
-    )
+    counts = tallies.union(every_status).groupBy("section", "item").agg(F.expr("sum(n_files) AS n_files"))
+    numbered = number_rows(counts, ["section"], [F.desc("n_files"), "item"])
+    return numbered.selectExpr(*counts.columns, "row_index AS place")
 
 
 def nest_comments(comments: DataFrame, per_document: int = COMMENTS_PER_DOCUMENT) -> DataFrame:

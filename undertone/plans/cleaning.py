@@ -10,6 +10,7 @@ from undertone.operators import cleaning, documents
 from undertone.operators.serving import laid_out_by_video, with_refusal_reason
 from undertone.operators.taxonomy import Taxonomy
 from undertone.schemas import COMMENT_DOCUMENT, VIDEO_DOCUMENT
+from undertone.sources.landing import read_document_files, write_document_files
 from undertone.sources.scratch import materialize
 from undertone.sources.store import Store, count_written
 
@@ -41,8 +42,8 @@ def parse_files(files: DataFrame, schema: StructType) -> tuple[DataFrame, DataFr
         "file_id",
         "file_name",
         "doc",
-        "json IS NOT NULL AS is_readable",
-        "if(json IS NULL, body, NULL) AS body",
+        "is_readable",
+        "if(is_readable, NULL, body) AS body",
     )
     parsed = materialize(typed)
     unreadable = parsed.where("NOT is_readable").select("file_id", "file_name", "body")
@@ -65,21 +66,39 @@ def clean_comment_files(store: Store, files: DataFrame) -> int:
         return _replace_comments(store, documents.clean_comment_documents(parsed))
 
 
-def repair_category_files(store: Store, files: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Write the readable video files anew, with empty categories filled. The input stays as it is.
-
-    The new version has the columns of ``files``. Returns what became of each file.
-    """
+def _repair(files: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     repaired = materialize(documents.repair_video_files(files, taxonomy))
-    readable = repaired.where("status != 'error'").select(*files.columns)
-    store.replace(tables.REPAIRED_VIDEO_FILES, readable)
     counts = repaired.selectExpr(
         *(f"count_if(status = '{status}') AS {status}" for status in documents.REPAIR_STATUSES)
     )
     log.info("category repair: %s", counts.first().asDict())
+    return repaired
+
+
+def repair_category_files(store: Store, files: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Write the readable video files anew, with empty categories filled. The input stays as it is.
+
+    The new version has the columns of ``files``. Returns what became of each file.
+    """
+    repaired = _repair(files, taxonomy)
+    store.replace(tables.REPAIRED_VIDEO_FILES, repaired.where("status != 'error'").select(*files.columns))
     return repaired.select("file_id", "status", "bvid", "tid", "category", "tname")
 
 
+def repair_and_clean_videos(store: Store, folder: str, repaired_folder: str, taxonomy: Taxonomy) -> DataFrame:
+    """Repair a folder of JSON files into a new one, and replace the cleaned videos by what that holds.
+
+    A repaired file's name starts with its ``file_id``, so the order of arrival survives. Unreadable
+    files are set aside. Returns each file's ``file_id``, ``bvid`` and ``repair_status``.
+    """
+    repaired = _repair(read_document_files(store.spark, folder), taxonomy)
+    write_document_files(repaired.where("status != 'error'"), repaired_folder, "file_id || '-' || file_name")
+    with store.transaction():
+        clean_video_files(store, read_document_files(store.spark, repaired_folder))
+        store.append(tables.UNREADABLE_VIDEO_FILES, repaired.where("status = 'error'"))
+    return repaired.selectExpr("file_id", "bvid", "status AS repair_status")
+
+
 def quarantine_rejected_videos(store: Store, raw_videos: DataFrame) -> DataFrame:
     """Keep the whole records that cleaning drops, each with its reason."""
     return store.replace(tables.REJECTED_VIDEOS, cleaning.rejected_videos(raw_videos))

@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self.own_names: set[str] = set()
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,6 +30,25 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(name)))
 
+    def empty_files(self) -> list[tuple[str, int]]:
+        """The name and the modification time, in microseconds, of each visible file without bytes."""
+        empty = (entry for entry in self._fs.listStatus(self._child("")) if not entry.getLen() and entry.isFile())
+        found = ((entry.getPath().getName(), 1000 * entry.getModificationTime()) for entry in empty)
+        return [(name, modified) for name, modified in found if not name.startswith(("_", "."))]
+
+    def size_of(self, name: str) -> int:
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
+    def new_name(self, parent: str) -> str:
+        """A unique name for a sub-folder that the caller is about to write."""
+        self.own_names.add(name := f"{parent}/{uuid.uuid4().hex}")
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove a sub-folder that this very object has named. Any other raises ``KeyError``."""
+        self.own_names.remove(name)
+        self._fs.delete(self._child(name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

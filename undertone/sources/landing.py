@@ -1,5 +1,9 @@
-"""Readers for what the crawler leaves on disk: JSON files and its log of finished videos."""
+"""What the crawler leaves on disk: JSON files and its log of finished videos."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.schemas import RAW_TABLES
@@ -9,11 +13,11 @@ from undertone.sources.raw import file_stream_reader
 
 # A file's place in the order of arrival: the number that starts its name, else its write time.
 _FILE_COLUMNS = (
-    """coalesce(try_cast(regexp_extract(_metadata.file_name, '^([0-9]+)[._-]') AS BIGINT),
-                unix_micros(_metadata.file_modification_time)) AS file_id""",
-    "_metadata.file_name AS file_name",
-    "value AS body",
+    """coalesce(try_cast(regexp_extract(file_name, '^(-?[0-9]+)[._-]') AS BIGINT), modified) AS file_id""",
+    "file_name",
+    "body",
 )
+_AS_READ = ("_metadata.file_name", "unix_micros(_metadata.file_modification_time) AS modified", "value AS body")
 
 
 def _for_small_files(spark: SparkSession) -> SparkSession:
@@ -29,19 +33,48 @@ def _for_small_files(spark: SparkSession) -> SparkSession:
 def read_document_files(
     spark: SparkSession, folders: str | list[str], one_per_line: bool = False
 ) -> DataFrame:
-    """One row ``(file_id, file_name, body)`` per JSON document; files of no bytes give none.
+    """One row ``(file_id, file_name, body)`` per JSON document. An empty file is one, but has no lines.
 
     Bodies stay text here, so that unreadable ones can be set aside as they came;
     ``operators.documents`` parses them against the declared schemas.
     """
     reader = _for_small_files(spark).read
-    return reader.text(folders, wholetext=not one_per_line).selectExpr(*_FILE_COLUMNS)
+    files = reader.text(folders, wholetext=not one_per_line).selectExpr(*_AS_READ).selectExpr(*_FILE_COLUMNS)
+    return files if one_per_line else files.union(empty_document_files(spark, folders))
+
+
+def empty_document_files(spark: SparkSession, folders: str | list[str]) -> DataFrame:
+    """The rows of the files without bytes, which Spark's readers pass over."""
+    paths = [folders] if isinstance(folders, str) else folders
+    found = [{"file_name": name, "modified": at} for path in paths for name, at in Folder(spark, path).empty_files()]
+    listing = pa.Table.from_pylist(found, pa.schema({"file_name": pa.string(), "modified": pa.int64()}))
+    return spark.createDataFrame(listing).selectExpr("*", "'' AS body").selectExpr(*_FILE_COLUMNS)
+
+
+def write_document_files(files: DataFrame, folder: str, name: str = "file_name") -> None:
+    """Write each ``body`` as a file of a new folder, from the executors. ``name`` is an SQL expression."""
+    target = Folder(files.sparkSession, folder)
+    if target.names_in():
+        raise FileExistsError(folder)
+    uri = target.uri()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(uri)
+        filesystem.create_dir(root)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with filesystem.open_output_stream(f"{root}/{row['name']}", compression=None) as file:
+                file.write(row["body"])
+        yield from ()
+
+    named = files.selectExpr(f"replace({name}, '/', '_') AS name", "binary(nvl(body, '')) AS body")
+    named.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
+    target.create_text("_SUCCESS", "")
 
 
 def stream_document_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Follow a growing folder of multi-line JSON files, as ``read_document_files`` reads it."""
+    """Follow a growing folder of multi-line JSON files, apart from its ``empty_document_files``."""
     reader = file_stream_reader(_for_small_files(spark), files_per_batch)
-    return reader.text(folder, wholetext=True).selectExpr(*_FILE_COLUMNS)
+    return reader.text(folder, wholetext=True).selectExpr(*_AS_READ).selectExpr(*_FILE_COLUMNS)
 
 
 def read_done_log(spark: SparkSession, path: str) -> DataFrame:
