@@ -64,9 +64,26 @@ def test_the_newest_upserted_row_counts_across_compactions(store, pairs, monkeyp
 
 
 def test_a_numbered_batch_is_applied_once(store, pairs):
-    applied = [store.apply_once("s", n, lambda: store.append("t", pairs(("a", 1)))) for n in (0, 0, 1)]
-    assert applied == [True, False, True]
-    assert store.read("t").count() == 2
+    applied = [store.apply_once("s", n, lambda: store.append("t", pairs(("a", 1)))) for n in (1, 3, 1, 2, 2)]
+    assert applied == [True, True, False, True, False]
+    assert store.read("t").count() == 3 and store.note("s") == [[1, 3]]
+
+
+def test_a_run_frees_the_replaced_folders_that_it_wrote_and_no_others(spark, store, store_dir, pairs):
+    store.replace("t", pairs(("earlier run", 1)))
+    later = Store(spark, store_dir)
+    later.replace("t", pairs(("replaced", 2)))
+    later.replace("t", pairs(("current", 3)))
+    later.release("t")
+    assert rows_of(spark.read.parquet(f"{store_dir}/tables/t/*"), "key") == [("current",), ("earlier run",)]
+
+
+def test_small_folders_are_merged_so_that_the_commit_stays_bounded(store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    for version in range(4):
+        store.append("t", pairs(("a", version)))
+        store.merge_small_folders()
+    assert len(store.paths("t")) == 2 and rows_of(store.read("t"), "version") == [(0,), (1,), (2,), (3,)]
 
 
 def test_rows_must_fit_the_table(spark, store, pairs):

@@ -4,6 +4,7 @@ Most comments have no spaces between words. Runs of one to three characters need
 segmenter, and are long enough to see a negation together with what it negates.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,10 @@ from undertone.models.features import with_features
 from undertone.operators.cleaning import with_clean_message
 from undertone.operators.quality import CONFIDENT_ABOVE
 
-MAX_ITERATIONS = 15
+log = logging.getLogger(__name__)
+
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 500
 # Weight of the ridge penalty against the summed loss; it fades as examples grow in number.
 RIDGE = 3.0
 
@@ -42,12 +46,19 @@ class PipelineTextModel:
         self.pipeline.save(path)
 
 
-def train(examples: DataFrame, numbers: Sequence[str] = ()) -> PipelineTextModel:
-    """Learn ``is_positive`` from the cleaned ``message``, and from the columns ``numbers``."""
+def train(
+    examples: DataFrame, numbers: Sequence[str] = (), tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
+) -> PipelineTextModel:
+    """Learn ``is_positive`` from the cleaned ``message``, and from the columns ``numbers``.
+
+    Training stops when it has converged to the relative ``tolerance``. A fit that ``max_iterations``
+    end before that is reported with a warning.
+    """
     regression = LogisticRegression(
         featuresCol="text_features",
         family="binomial",
-        maxIter=MAX_ITERATIONS,
+        maxIter=max_iterations,
+        tol=tolerance,
         regParam=RIDGE / max(examples.count(), 1),
         standardization=False,
     )
@@ -55,6 +66,8 @@ def train(examples: DataFrame, numbers: Sequence[str] = ()) -> PipelineTextModel
     blanks = examples.sparkSession.sql("SELECT explode(array(false, true)) AS is_positive")
     vectors = with_features(examples.unionByName(blanks, allowMissingColumns=True), numbers)
     fitted = regression.fit(vectors.selectExpr("text_features", "double(is_positive) AS label"))
+    if fitted.summary.totalIterations >= max_iterations:
+        log.warning("training hasn't converged after %d iterations", max_iterations)
     return PipelineTextModel(PipelineModel([fitted]), numbers)
 
 

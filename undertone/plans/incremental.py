@@ -26,7 +26,10 @@ def add_fetched_comments(store: Store, raw_comments: DataFrame, batch_no: int) -
 
 
 def merge_recrawl(store: Store, raw_videos: DataFrame, batch_no: int) -> bool:
-    """Let a crawl's valid videos replace the stored ones entirely. False if it is merged already."""
+    """Let a crawl's valid videos replace the stored ones entirely. False if it is merged already.
+
+    A crawl that comes late replaces only what crawls with smaller numbers brought.
+    """
     crawl = cleaning.current_videos(cleaning.flatten_videos(raw_videos))
     rows = crawl.selectExpr(*VIDEO.names, "fetch_id", f"{batch_no:d} AS batch_no")
     table = tables.CRAWLED_VIDEOS
@@ -36,13 +39,13 @@ def merge_recrawl(store: Store, raw_videos: DataFrame, batch_no: int) -> bool:
 def refresh_quality(store: Store, outputs: DataFrame, batch_no: int) -> bool:
     """Fold newly scored comments into the quality table. False if the batch is applied already.
 
-    The table keeps each video's moments, so earlier comments are never read again. Batches must
-    not overlap: cutting them by ``scored_at`` keeps the copies of a row together. A row's
-    ``batch_no``, ``n_added`` and ``previous_q`` describe its last change.
+    The table keeps each video's moments, so earlier comments are never read again. Batches may
+    come in any order but must not overlap: cutting them by ``scored_at`` keeps the copies of a row together.
+    A row's ``batch_no``, ``n_added`` and ``previous_q`` describe its last change.
     """
     table = tables.VIDEO_QUALITY
     added = quality.moments(sentiment.comment_sentiment(outputs))
     stored = store.read(table) if table in store else quality.with_quality(added).limit(0)
     merged = quality.with_quality(quality.merge_moments(added, touched_by(stored, outputs, "bvid")))
-    rows = merged.selectExpr("*", f"{batch_no:d} AS batch_no")
-    return store.apply_once(table, batch_no, lambda: store.upsert(table, rows, ["bvid"], "batch_no"))
+    rows = merged.selectExpr("*", f"{batch_no:d} AS batch_no", f"{store.n_applied(table):d} AS revision")
+    return store.apply_once(table, batch_no, lambda: store.upsert(table, rows, ["bvid"], "revision"))

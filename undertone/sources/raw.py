@@ -1,7 +1,7 @@
 """Readers for the raw Parquet tables, always with their declared schemas."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -36,21 +36,31 @@ def require_schema(name: str, actual: StructType, declared: StructType) -> None:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The raw tables in a folder. Each is ``<name>.parquet``, a file or a folder of files."""
+    """The raw tables in a folder. Each is ``<name>.parquet``, a file or a folder of files.
+
+    Jobs that write set ``checked``, which makes every ``read`` a ``read_checked``.
+    """
 
     spark: SparkSession
     data_dir: str
+    checked: bool = False
+    _sound: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(RAW_TABLES[name]).parquet(self._path(name))
+        return self.read_checked(name) if self.checked else self._read(name)
 
     def read_checked(self, name: str) -> DataFrame:
-        """As ``read``, after comparing a file's footer with the declared schema.
+        """A table, after comparing a file's footer with the declared schema.
 
         Spark reads an absent column as nulls, which could replace a good table by an empty one.
         """
-        require_schema(name, self.spark.read.parquet(self._path(name)).schema, RAW_TABLES[name])
-        return self.read(name)
+        if name not in self._sound:
+            require_schema(name, self.spark.read.parquet(self._path(name)).schema, RAW_TABLES[name])
+            self._sound.add(name)
+        return self._read(name)
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(RAW_TABLES[name]).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

@@ -3,7 +3,8 @@
 Spark writes every change to a new sub-folder. A small JSON file under ``_commits`` then lists the
 sub-folders that make up each table, together with the jobs' progress notes. So a job that dies
 leaves the earlier tables intact, a table can be rewritten from itself, and rows become visible in
-the same instant as the note that says they were written. Nothing is ever deleted.
+the same instant as the note that says they were written. Only the run that wrote a folder
+ever removes it.
 """
 
 import copy
@@ -11,7 +12,6 @@ import json
 import logging
 import re
 import threading
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 _COMMITS = "_commits"
 _TABLES = "tables"
 UPSERTS_BETWEEN_COMPACTIONS = 32
+MAX_FOLDERS = 64
 
 
 def count_written(table: str, written: DataFrame) -> int:
@@ -76,6 +77,22 @@ class Store:
         )
         return [self.folder.path_of(name) for name in present if name not in in_use]
 
+    def release(self, *tables: str) -> None:
+        """Remove the folders that this object wrote for the tables and that they no longer use.
+
+        DataFrames over their earlier versions end with that. Call it before or after a change of these
+        tables, never between the change and its commit.
+        """
+        for table in tables:
+            in_use = self._entry(table)["folders"] if table in self else ()
+            for name in sorted(self.folder.own_names.difference(in_use)):
+                if name.startswith(f"{_TABLES}/{table}/"):
+                    self.folder.remove_own(name)
+
+    def read_all_files(self, table: str) -> DataFrame:
+        """Every row that is on disk under the table's location, current or not."""
+        return self._load(self._entry(table), [self.folder.path_of(f"{_TABLES}/{table}/*")])
+
     def read(self, table: str) -> DataFrame:
         entry = self._entry(table)
         rows = self._load(entry, self.paths(table))
@@ -110,15 +127,22 @@ class Store:
             self._state["notes"][name] = value
 
     def apply_once(self, series: str, batch_no: int, change: Callable[[], object]) -> bool:
-        """Commit ``change`` as a numbered batch, unless the series has already come that far."""
+        """Commit ``change`` as a numbered batch, unless that very batch is applied. Any order will do."""
         with self.transaction():
-            if batch_no <= self.note(series, -1):
+            applied = self.note(series, [])
+            if any(first <= batch_no <= last for first, last in applied):
                 log.info("%s: batch %d is already applied", series, batch_no)
                 return False
             change()
-            self.set_note(series, batch_no)
+            ranges: list[list[int]] = []
+            for first, last in sorted([*applied, [batch_no, batch_no]]):
+                ranges.append([ranges.pop()[0] if ranges and ranges[-1][1] == first - 1 else first, last])
+            self.set_note(series, ranges)
             return True
 
+    def n_applied(self, series: str) -> int:
+        return sum(last - first + 1 for first, last in self.note(series, []))
+
     def create(self, table: str, schema: StructType, file_format: str = "parquet") -> None:
         """Declare an empty table, in place of any earlier one of that name."""
         if not re.fullmatch(r"[A-Za-z][\w.-]*", table):
@@ -156,7 +180,7 @@ class Store:
             require_schema(table, rows.schema, schema)
             if rows.columns != schema.names:
                 rows = rows.select(*schema.names)
-            name = f"{_TABLES}/{table}/{uuid.uuid4().hex}"
+            name = self.folder.new_name(f"{_TABLES}/{table}")
             rows.write.save(self.folder.path_of(name), entry["format"], partitionBy=partition_by)
             entry["folders"].append(name)
             return self._load(entry, [self.folder.path_of(name)])
@@ -192,6 +216,15 @@ class Store:
             self._entry(table)["folders"] = []
             self.append(table, rows)
 
+    def merge_small_folders(self) -> None:
+        """Keep each table's list of folders bounded, by rewriting the smaller half as one."""
+        with self.transaction():
+            for table, entry in self._state["tables"].items():
+                if len(entry["folders"]) > MAX_FOLDERS:
+                    small = sorted(entry["folders"], key=self.folder.size_of)[: MAX_FOLDERS // 2 + 1]
+                    entry["folders"] = [name for name in entry["folders"] if name not in small]
+                    self.append(table, self._load(entry, list(map(self.folder.path_of, small))))
+
     def _load(self, entry: dict[str, Any], paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         return reader.format(entry["format"]).load(paths)
