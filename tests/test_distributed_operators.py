@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tests.builders import frame, rows_of
 from tests.compare import assert_same_rows
 from tests.faults import as_if_large
+from undertone.operators import ranking
 from undertone.operators.numbering import exact_quantiles, number_rows
 from undertone.operators.pages import page_of
-from undertone.operators.ranking import with_dense_ranks, with_places_among
+from undertone.operators.ranking import rank_levels, with_dense_ranks, with_places_among
 from undertone.operators.selection import top_per_key
 from undertone.operators.skew import join_spread
 
@@ -57,8 +58,9 @@ def test_quantiles_equal_sparks_percentile(rows):
     assert_same_rows(exact_quantiles(rows, ["key"], "score", quantiles), expected)
 
 
-@pytest.mark.parametrize("k", [3, 1500])
-def test_top_per_key_equals_a_window(rows, k):
+@pytest.mark.parametrize("k", [1000, 1001])
+def test_top_per_key_equals_a_window_even_for_a_null_key(rows, k):
+    rows = rows.withColumn("key", F.expr("nullif(key, 'hot')"))
     expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id DESC) AS place")
     assert_same_rows(top_per_key(rows, ["key"], [F.desc("id")], k), expected.where(f"place <= {k}"))
 
@@ -70,6 +72,13 @@ def test_dense_ranks_equal_a_window_but_split_the_big_tie(rows):
     assert largest_share(ranked.where("rank > 0")) < 0.15
 
 
+def test_clustered_scores_are_ranked_by_many_tasks(rows, monkeypatch):
+    clustered, level_tables = rows.selectExpr("id", "bvid", "0.5 + id * 5e-8 AS score"), []
+    monkeypatch.setattr(ranking, "rank_levels", lambda *given: level_tables.append(rank_levels(*given)) or level_tables[-1])
+    assert with_dense_ranks(clustered, {"rank": "score"}).where(f"rank IS DISTINCT FROM {N_ROWS} - id").isEmpty()
+    assert largest_share(level_tables[0].where("_rank > 0")) < 0.15
+
+
 def test_scores_tie_at_nine_decimals(spark):
     scores = [("a", 1.0), ("b", 0.3 + 4e-10), ("c", 0.3 - 4e-10), ("d", 0.3 - 6e-10), ("e", 0.0)]
     videos = frame(spark, "bvid string, score double", [*scores, ("f", None), ("g", None)])

@@ -35,7 +35,7 @@ def test_texts_are_cleaned_once_and_inside_the_jvm(layers, plan_of):
 
 def test_bodies_are_parsed_once_and_only_for_the_endpoints_asked(layers, plan_of):
     listings = crawl.listings(layers.read("api_responses"))
-    assert plan_of(listings).count("parseJson") == 1
+    assert plan_of(listings).count("from_json(StructField(code") == 1
     assert re.search(r"PushedFilters: .*In\(endpoint", plan_of(listings, "formatted"))
 
 
@@ -69,3 +69,9 @@ def test_one_videos_comments_are_filtered_in_the_scan(spark, small_site_dir, sto
     Layers(spark, small_site_dir).serving_store(store_dir)
     plan = plan_of(dashboard.show_comments(spark, store_dir, FIRST), "formatted")
     assert f"EqualTo(bvid,{FIRST})" in plan and "TakeOrderedAndProject" in plan
+
+
+def test_texts_pass_through_no_shuffle_of_the_ranking(layers, plan_of):
+    nodes = plan_of(layers.scored_in_full(), "formatted").split("\n\n")
+    by_rank = [node for node in nodes if re.search(r"hashpartitioning\((_level|_band)", node)]
+    assert by_rank and not any(re.search("title|description", node) for node in by_rank)

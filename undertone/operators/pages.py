@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from undertone.functions.numbers import score_level
 from undertone.operators.numbering import number_rows
 from undertone.operators.scoring import MODES
-from undertone.operators.selection import top_per_key, top_rows
+from undertone.operators.selection import MAP_SIDE_LIMIT, top_per_key, top_rows
 from undertone.operators.sentiment import LABELS
 from undertone.operators.skew import join_spread
+from undertone.sources.scratch import scratch_table
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 1000
@@ -43,12 +44,12 @@ def ranking_page(
     size: int = DEFAULT_PAGE_SIZE,
     offset: int = 0,
 ) -> DataFrame:
-    """One page of ranked videos, optionally of one category, within which ranks stay global."""
+    """One page of scored videos, optionally of one category, within which any ranks stay global."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     if category:
         videos = videos.where(F.col("category") == category)
-    return page_of(videos, [f"rank_{mode}", "bvid"], size, offset)
+    return page_of(videos, [score_level(f"score_{mode}").desc(), "bvid"], size, offset)
 
 
 def _comment_sort_key() -> Column:
@@ -151,7 +152,8 @@ def answer_rank_requests(requests: DataFrame, videos: DataFrame) -> DataFrame:
 def answer_comment_requests(requests: DataFrame, comments: DataFrame) -> DataFrame:
     """The rows of every requested comment page.
 
-    Only lists that someone asks for are numbered, and without their texts. ``comments`` is read
+    Lists are ordered without their texts. Only those with a request for a deep page are numbered
+    whole; of the others, each task passes on just the first rows. ``comments`` is read
     more than once, so it should be a table or a checkpoint.
     """
     list_key = ["bvid", "label", "sort_by"]
@@ -162,12 +164,19 @@ def answer_comment_requests(requests: DataFrame, comments: DataFrame) -> DataFra
         f"if(label_filter IN {LABELS}, label_filter, '') AS label",
         f"if(sort_by IN {COMMENT_ORDERS}, sort_by, 'hot') AS sort_by",
     )
-    entries = (
-        join_spread(comments, asked.select(*list_key).distinct(), ["bvid"], "inner", "rpid")
-        .where("label IN ('', sentiment_label)")
-        .select(*list_key, "rpid", _comment_sort_key().alias("_sort_key"))
-    )
-    numbered = number_rows(entries, list_key, _comment_order())
+
+    def entries(lists: DataFrame) -> DataFrame:
+        listed = join_spread(comments, lists, ["bvid"], "inner", "rpid").where("label IN ('', sentiment_label)")
+        return listed.select(*list_key, "rpid", _comment_sort_key().alias("_sort_key"), "n_total")
+
+    labelled = comments.selectExpr("bvid", "explode(array('', sentiment_label)) AS label")
+    totals = labelled.groupBy("bvid", "label").agg(F.expr("count(*) AS n_total"))
+    reaching = asked.drop("request_id").distinct().join(totals, ["bvid", "label"]).where("_first <= n_total")
+    is_deep = F.expr(f"max(least(_last, n_total)) > {MAP_SIDE_LIMIT} AS is_deep")
+    lists = scratch_table(reaching.groupBy(*list_key, "n_total").agg(is_deep))
+    heads = top_per_key(entries(lists.where("NOT is_deep")), list_key, _comment_order(), MAP_SIDE_LIMIT, "row_index")
+    whole = number_rows(entries(lists.where("is_deep")).drop("n_total"), list_key, _comment_order())
+    numbered = whole.unionByName(heads)
     shown = ["rpid", "uname", "ctime", "like_count", "message", "sentiment_label", "sentiment_score"]
     contents = _page_contents(asked, numbered, list_key).join(comments.select(*shown), "rpid")
     return _hand_out(asked, contents, list_key).select("request_id", "row_index", *shown, "n_total")

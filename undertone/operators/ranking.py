@@ -1,23 +1,25 @@
 """Exact global ranks by score, with no task that sees all rows.
 
-Scores lie between 0 and 1 and compare after rounding to nine decimals, so each is one of a
-billion *levels*. Levels fall into fewer than a thousand *bands* of fixed width. A rank is the
-position within the band, which a window per band finds, plus the size of all higher bands.
+Scores compare after rounding to nine decimals, as whole *levels*. Estimated quantiles cut the levels
+into *bands* with about equally many rows, however the scores cluster. A rank is the position within
+the band, which a window per band finds, plus the size of all higher bands. Any cuts give the same
+ranks.
 
-Ties can be huge, as with unwatched videos that all have the same counters. Tied rows are
-therefore merged before the window, and they find their rank again by level and a salt.
+Tied rows are merged before the window. A tie that fills a band, as that of unwatched videos may,
+shows as a repeated quantile; only the rows of such ties are salted when they fetch their rank.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.numbers import score_level
 from undertone.operators.skew import max_salts
-from undertone.sources.scratch import materialize
+from undertone.sources.scratch import materialize, materialize_measured
 
-_BAND = "shiftright(_level, 20) AS _band"
+MAX_BANDS = 1000
 _NULL_LEVEL = -1
 
 
@@ -25,41 +27,48 @@ def _level(score: str) -> Column:
     return F.coalesce(score_level(score), F.lit(_NULL_LEVEL))
 
 
-def _levels(scores: Iterable[str]) -> Column:
-    """A row's level under each score, as one row per ``_ranking``."""
-    return F.posexplode(F.array(*map(_level, scores))).alias("_ranking", "_level")
+def _longs(values: Sequence[int]) -> str:
+    return f"cast(array({', '.join(f'{value}L' for value in values)}) AS array<bigint>)"
 
 
-def _salted(videos: DataFrame) -> DataFrame:
-    n_salts = max_salts(videos.sparkSession)
-    return materialize(videos.selectExpr("*", f"pmod(xxhash64(bvid), {n_salts}) AS _salt"))
+def _quantiles(videos: DataFrame, ranks: Mapping[str, str]) -> Column:
+    """For each rank column, the ascending levels at which its bands are cut."""
+    n_bands = min(max_salts(videos.sparkSession), MAX_BANDS)
+    shares = F.expr(f"array({', '.join(f'{cut / n_bands}D' for cut in range(1, n_bands))})")
+    cuts = {name: F.percentile_approx(_level(score), shares, 4 * n_bands) for name, score in ranks.items()}
+    return F.struct(*(F.coalesce(levels, F.array()).alias(name) for name, levels in cuts.items()))
 
 
-def _rank_levels(levels: DataFrame, within: Sequence[str], rank_in_band: str, band_size: str) -> DataFrame:
-    """Give levels their ``_rank``, from a window over ``{band}`` and an aggregate per band."""
-    ranking = [*within, "_ranking"]
-    partition = f"PARTITION BY {', '.join(ranking)}"
-    in_band = rank_in_band.format(band=f"{partition}, _band ORDER BY _level DESC")
-    local = levels.selectExpr("*", _BAND).selectExpr("*", f"{in_band} AS _in_band")
+def _band(cuts: Sequence[int]) -> Column:
+    """The number of cuts up to ``_level``, by binary search."""
+    steps = _longs([2**power for power in reversed(range(len(cuts).bit_length()))])
+    reached = f"get({_longs(cuts)}, int(n + step - 1)) <= _level"
+    return F.expr(f"aggregate({steps}, 0L, (n, step) -> if({reached}, n + step, n))")
+
+
+def rank_levels(levels: DataFrame, cuts: Sequence[int], within: Sequence[str] = ()) -> DataFrame:
+    """Give each distinct ``_level`` its ``_rank``: 1 + the ``_weight`` of all greater levels."""
+    banded, band = levels.withColumn("_band", _band(sorted(set(cuts)))), [*within, "_band"]
+    ranking = f"PARTITION BY {', '.join(within)}" if within else ""
     higher = (
-        local.groupBy(*ranking, "_band")
-        .agg(F.expr(f"{band_size} AS _size"))
-        .selectExpr("*", f"sum(_size) OVER ({partition} ORDER BY _band DESC) - _size AS _higher")
-    )
-    # Fewer than a thousand rows per ranking are broadcast.
-    return local.join(F.broadcast(higher), [*ranking, "_band"]).selectExpr(
-        *ranking, "_level", "_salt", "_higher + _in_band AS _rank"
+        banded.groupBy(*band)
+        .agg(F.expr("sum(_weight) AS _size"))
+        .selectExpr(*band, f"sum(_size) OVER ({ranking} ORDER BY _band DESC) - _size AS _higher")
     )
+    above = f"sum(_weight) OVER (PARTITION BY {', '.join(band)} ORDER BY _level DESC) - _weight AS _above"
+    # At most MAX_BANDS rows per ranking are broadcast.
+    placed = banded.selectExpr("*", above).join(F.broadcast(higher), band)
+    return placed.selectExpr(*within, "_level", "1 + _higher + _above AS _rank")
 
 
-def _attach_ranks(
-    salted: DataFrame, ranked_levels: DataFrame, ranks: Mapping[str, str], within: Sequence[str]
-) -> DataFrame:
-    for nth, (name, score) in enumerate(ranks.items()):
-        key = [*within, "_level", "_salt"]
-        lookup = ranked_levels.where(f"_ranking = {nth}").selectExpr(*key, f"_rank AS {name}")
-        salted = salted.withColumn("_level", _level(score)).join(lookup, key, "left")
-    return salted
+def _with_rank(videos: DataFrame, name: str, score: str, ranked: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    levelled = videos.withColumn("_level", _level(score))
+    if heavy := [level for level, repeats in Counter(cuts).items() if repeats > 1]:
+        n_salts = f"if(array_contains({_longs(heavy)}, _level), {max_salts(videos.sparkSession)}L, 1L)"
+        levelled = levelled.selectExpr("*", f"pmod(xxhash64(bvid), {n_salts}) AS _salt")
+        ranked = ranked.selectExpr("*", f"explode(sequence(0L, {n_salts} - 1)) AS _salt")
+    key = [column for column in ranked.columns if column != "_rank"]
+    return levelled.join(ranked, key, "left").selectExpr(*videos.columns, f"_rank AS {name}")
 
 
 def with_dense_ranks(videos: DataFrame, ranks: Mapping[str, str], within: Sequence[str] = ()) -> DataFrame:
@@ -67,26 +76,31 @@ def with_dense_ranks(videos: DataFrame, ranks: Mapping[str, str], within: Sequen
 
     Equal scores share a rank, no rank is skipped, and null scores share the last. ``within``
     names columns that tell a handful of separate rankings apart, such as variants of the weights.
+    The rows are checkpointed and shuffled, so they should be narrow.
     """
-    salted = _salted(videos)
-    levels = salted.select(*within, _levels(ranks.values()), "_salt").distinct()
-    ranked = _rank_levels(levels, within, "dense_rank() OVER ({band})", "max(_in_band)")
-    return _attach_ranks(salted, ranked, ranks, within).selectExpr(*videos.columns, *ranks)
+    stored, cuts = materialize_measured(videos, _quantiles(videos, ranks))
+    ranked = stored
+    for name, score in ranks.items():
+        levels = stored.select(*within, _level(score).alias("_level"), F.expr("1 AS _weight")).distinct()
+        ranked = _with_rank(ranked, name, score, rank_levels(levels, cuts[name], within), cuts[name])
+    return ranked
 
 
-def with_places_among(videos: DataFrame, stored: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
+def with_places_among(
+    videos: DataFrame, stored: DataFrame, ranks: Mapping[str, str], dense: bool = False
+) -> DataFrame:
     """Add, for each ``{rank column: score column}``, 1 + the stored rows with a greater score.
 
-    The given videos don't count against each other. A null score has a null place.
+    With ``dense``, equal stored scores count once, so a few stored videos get their dense ranks without
+    a join of all. The given videos don't count against each other. A null score has a null place.
     """
-    salted = _salted(videos)
-    levels = (
-        salted.select(_levels(ranks.values()), "_salt", F.expr("0 AS _stored"))
-        .union(stored.select(_levels(ranks.values()), F.lit(0), F.lit(1)))
-        .groupBy("_ranking", "_level", "_salt")
-        .agg(F.expr("sum(_stored) AS _stored"))
-    )
-    stored_above = "sum(_stored) OVER ({band} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    placed = _rank_levels(levels, (), f"1 + coalesce({stored_above}, 0)", "sum(_stored)")
+    placed = materialize(videos)
+    scores = ranks.values()
+    both = placed.selectExpr(*scores, "0 AS _weight").union(stored.selectExpr(*scores, "1"))
+    cuts = both.agg(_quantiles(videos, ranks)).first()[0]
+    weight = (F.max if dense else F.sum)("_weight").alias("_weight")
+    for name, score in ranks.items():
+        levels = both.groupBy(_level(score).alias("_level")).agg(weight)
+        placed = _with_rank(placed, name, score, rank_levels(levels, cuts[name]), cuts[name])
     places = (f"if({score} IS NULL, NULL, {name}) AS {name}" for name, score in ranks.items())
-    return _attach_ranks(salted, placed, ranks, ()).selectExpr(*videos.columns, *places)
+    return placed.selectExpr(*videos.columns, *places)

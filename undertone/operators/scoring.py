@@ -117,6 +117,11 @@ def with_estimated_ranks(videos: DataFrame, stored_scores: DataFrame) -> DataFra
     return with_places_among(videos, stored_scores, _SCORE_OF_RANK).selectExpr("*", _RANK_CHANGE)
 
 
+def with_ranks_among(videos: DataFrame, all_scores: DataFrame) -> DataFrame:
+    """Add to a few of all videos the ranks that ``with_ranks`` over all would give them."""
+    return with_places_among(videos, all_scores, _SCORE_OF_RANK, dense=True).selectExpr("*", _RANK_CHANGE)
+
+
 def static_scores(videos: DataFrame) -> DataFrame:
     """Cleaned videos with their norms and their static score."""
     return with_norms(videos).withColumn("score_static", static_score())
@@ -128,8 +133,10 @@ def unranked_scores(videos: DataFrame, quality: DataFrame) -> DataFrame:
 
 
 def score_videos(videos: DataFrame, quality: DataFrame) -> DataFrame:
-    """Score and rank cleaned videos. Ranking checkpoints them, so pass only the columns needed."""
-    return with_ranks(unranked_scores(videos, quality))
+    """Score and rank cleaned videos. Only ids and numbers are ranked; other columns join once, by id."""
+    ranked = with_ranks(unranked_scores(videos.select("bvid", *SCORED_COUNTERS), quality))
+    described = videos.drop(*SCORED_COUNTERS)
+    return ranked if described.columns == ["bvid"] else described.join(ranked, "bvid")
 
 
 def rerank(scores: DataFrame) -> DataFrame:

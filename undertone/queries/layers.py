@@ -46,7 +46,7 @@ class Layers(RawTables):
 
     def scored(self, *columns: str) -> DataFrame:
         """As ``unranked``, with ranks."""
-        return scoring.with_ranks(self.unranked(*columns))
+        return scoring.score_videos(self.counters(*columns), self.quality())
 
     def scored_in_full(self) -> DataFrame:
         return scoring.score_videos(self.videos(), self.quality())

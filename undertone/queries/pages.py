@@ -1,8 +1,9 @@
 """Queries that answer or precompute the web service's pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from undertone.operators import pages, serving
+from undertone.operators import pages, scoring, serving
 from undertone.queries.layers import Layers
 from undertone.schemas import QUALITY, RANKS, SCORES
 from undertone.sources.scratch import scratch_table
@@ -19,9 +20,15 @@ def top_videos(
     offset: int = 0,
 ) -> DataFrame:
     """One page of the ranking; by default the 1000 best videos by dynamic score."""
-    served = Layers(spark, data_dir).served(*_CARD)
-    shown = served.selectExpr("bvid", *_CARD, "view_count", "quality_q", *SCORES.names, *RANKS.names)
-    return pages.ranking_page(shown, mode, category, size, offset)
+    layers = Layers(spark, data_dir)
+    scores = scratch_table(layers.unranked().select("bvid", "view_count", "quality_q", *SCORES.names))
+    cards = serving.with_serving_shape(layers.videos().select("bvid", *_CARD))
+    listed = scores.join(cards.select("bvid", "category"), "bvid") if category else scores
+    page = pages.ranking_page(listed, mode, category, size, offset).drop("category")
+    # A page has at most MAX_PAGE_SIZE rows. Only they get ranks and texts.
+    return cards.join(F.broadcast(scoring.with_ranks_among(page, scores)), "bvid").select(
+        "row_index", "bvid", *_CARD, "view_count", "quality_q", *SCORES.names, *RANKS.names, "n_total"
+    )
 
 
 def rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:

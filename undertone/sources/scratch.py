@@ -33,7 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """As ``materialize``, and the value of a minimum or maximum over the rows from the same pass."""
+    """As ``materialize``, and the value of an aggregate over the rows from the same pass.
+
+    A retried task may count twice, so this suits extremes and estimates, not sums.
+    """
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")))
     return stored, observation.get["value"]
