@@ -32,6 +32,7 @@ from undertone.operators.selection import first_per_key
 from undertone.queries.layers import Layers
 from undertone.schemas import VIDEO_DOCUMENT
 from undertone.sources.store import Store
+from undertone.streaming.serving import request_outcomes
 
 ROWS = awkward_tables()
 
@@ -129,7 +130,9 @@ def test_a_batch_that_spark_replays_is_not_stored_twice(spark, store_dir, tmp_pa
         patch.setattr(Store, "apply_once", commit_then_crash)
         streams.stream_clean_comments(spark, inbox.path, store_dir).awaitTermination()
     inbox.drop([comment(2, "v", 1, "second fetch"), comment(3, "v", 2, "another")])
-    streams.stream_clean_comments(spark, inbox.path, store_dir).awaitTermination()
+    query = streams.stream_clean_comments(spark, inbox.path, store_dir)
+    query.awaitTermination()
+    assert (query.lastProgress.numInputRows, len(query.lastProgress.stateOperators)) == (2, 1)
     stored = Store(spark, store_dir).read(tables.CLEANED_COMMENTS)
     assert rows_of(stored, "rpid", "message") == [(1, "first fetch"), (2, "another")]
 
@@ -143,7 +146,7 @@ def test_a_file_that_arrives_a_year_old_still_counts(spark, store_dir, tmp_path)
 
 
 def test_a_stream_without_its_checkpoint_refuses_to_start(spark, store, store_dir, tmp_path):
-    store.set_note(f"streams/{tables.LEADERBOARD}", 7)
+    store.set_note(f"streams/{tables.LEADERBOARD}", [[0, 7]])
     with pytest.raises(RuntimeError, match="checkpoint"):
         streams.stream_leaderboard(spark, Inbox(tmp_path, "raw_videos").path, store_dir)
 
@@ -161,7 +164,7 @@ def test_video_files_may_arrive_in_any_order(spark, store_dir, tmp_path, layers)
     at_rest = layers.read("landing_files").where("folder = 'videos'")
     parsed = documents.parse_bodies(at_rest, VIDEO_DOCUMENT)
     assert_same_rows(store.read(tables.CLEANED_VIDEOS), documents.clean_video_documents(parsed))
-    unreadable = parsed.where("json IS NULL AND body != ''").select("file_id", "body")
+    unreadable = parsed.where("NOT is_readable").selectExpr("file_id", "nvl(body, '') AS body")
     assert_same_rows(store.read(tables.UNREADABLE_VIDEO_FILES), unreadable)
 
 
@@ -202,3 +205,29 @@ def test_added_videos_do_not_affect_each_other_across_restarts(spark, store_dir,
         (2, NEW, pytest.approx(0.3 * 0.49153, abs=1e-5), 2),
     ]
     assert [store.read(table).count() for table in tables.SERVING_KEYS] == [4, 4, 4]
+
+
+def test_the_fetches_of_a_hot_comment_wait_only_until_it_is_answered(spark, store_dir, tmp_path):
+    comments, answers = Inbox(tmp_path, "raw_comments"), Inbox(tmp_path, "model_outputs")
+    comments.drop([comment(nth, "v", 1 if nth else 2, "made-up text") for nth in range(30_001)])
+    answers.drop([])
+    answers.drop([answer(1, "v", 2.0)])
+    query = streams.stream_comment_sentiment(spark, comments.path, answers.path, store_dir, files_per_batch=1)
+    query.awaitTermination()
+    store, kept = Store(spark, store_dir), (tables.ANSWERED_COMMENTS, tables.WAITING_COMMENTS, tables.MODEL_ANSWERS)
+    assert [store.read(table).count() for table in kept] == [30_000, 1, 1]
+    assert len(query.lastProgress.stateOperators) == 1
+
+
+def test_a_video_that_is_fetched_after_its_request_is_served(spark, small_site_dir, store_dir, tmp_path):
+    requests, fetches = Inbox(tmp_path, "analyze_requests"), Inbox(tmp_path, "ondemand_videos")
+
+    def outcomes():
+        streams.stream_waiting_requests(spark, requests.path, fetches.path, small_site_dir, store_dir).awaitTermination()
+        return rows_of(request_outcomes(Store(spark, store_dir)), "bvid", "status", "n_requests", "fetch_id")
+
+    requests.drop([request(1, user_input=NEW), request(2, user_input=NEW)])
+    assert outcomes() == [(NEW, "waiting", 2, None)]
+    fetches.drop([video(5, NEW), video(6, NEW), video(7, video_id("unasked"))])
+    assert outcomes() == [(NEW, "served", 2, 5)]
+    assert Store(spark, store_dir).read(tables.VIDEOS).count() == 3

@@ -4,11 +4,13 @@ Each resumes where it last stopped. With an ``interval`` like ``"1 minute"`` it
 without, it works off what has arrived and ends.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from undertone.queries.layers import Layers
-from undertone.sources.landing import read_done_log, stream_document_files
+from undertone.sources.landing import read_done_log
 from undertone.sources.raw import stream_raw
 from undertone.sources.store import Store
 from undertone.streaming import ingest, sentiment, serving
@@ -24,8 +26,7 @@ def stream_video_files(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep the cleaned videos current as JSON files arrive."""
-    files = stream_document_files(spark, folder, files_per_batch)
-    return ingest.follow_video_files(Store(spark, store_dir), files, interval)
+    return ingest.follow_video_files(Store(spark, store_dir), folder, files_per_batch, interval)
 
 
 def stream_clean_comments(
@@ -61,13 +62,12 @@ def stream_comment_sentiment(
     store_dir: str,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    n_salts: int = sentiment.DEFAULT_SALTS,
 ) -> StreamingQuery:
     """Pair arriving comments with the model's answers, which arrive on their own."""
     comments = stream_raw(spark, comments_folder, "raw_comments", files_per_batch)
     outputs = stream_raw(spark, outputs_folder, "model_outputs", files_per_batch)
     store = Store(spark, store_dir)
-    return sentiment.pair_comments_with_answers(store, comments, outputs, interval, n_salts)
+    return sentiment.pair_comments_with_answers(store, comments, outputs, interval)
 
 
 def stream_video_quality(
@@ -116,6 +116,22 @@ def stream_analyze_requests(
 ) -> StreamingQuery:
     """Work off arriving analysis requests with the fetched videos and comments in ``data_dir``."""
     requests = stream_raw(spark, folder, "analyze_requests", files_per_batch)
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, checked=True)
     store = layers.serving_store(store_dir)
     return serving.work_off_requests(store, requests, layers.fetched(), interval)
+
+
+def stream_waiting_requests(
+    spark: SparkSession,
+    requests_folder: str,
+    fetches_folder: str,
+    data_dir: str,
+    store_dir: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Serve each analysis request once its video has been fetched, whichever arrives first."""
+    requests = stream_raw(spark, requests_folder, "analyze_requests", files_per_batch)
+    layers = Layers(spark, data_dir, checked=True)
+    fetched = replace(layers.fetched(), videos=stream_raw(spark, fetches_folder, "ondemand_videos", files_per_batch))
+    return serving.serve_when_fetched(layers.serving_store(store_dir), requests, fetched, interval)

@@ -3,10 +3,9 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from undertone.operators.selection import drop_copies
+from undertone.operators.selection import drop_copies, first_per_key, not_yet_in
 from undertone.session import session_settings
 from undertone.sources.store import Store
 
@@ -45,6 +44,7 @@ def start_stream(
         if not store.apply_once(checkpoint, batch_no, lambda: apply_batch(batch)):
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
+        store.merge_small_folders()
 
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -56,6 +56,13 @@ def start_stream(
         return writer.start()
 
 
+def hold_batch(store: Store, name: str, batch: DataFrame) -> DataFrame:
+    """Compute a batch once, for several readers who then know its size. Earlier ones are freed."""
+    table = f"{name}.batch"
+    store.release(table)
+    return store.replace(table, batch)
+
+
 def append_first_arrivals(
     store: Store,
     table: str,
@@ -68,23 +75,21 @@ def append_first_arrivals(
     """Append one row per key: the first in ``order`` within the batch that brings the key.
 
     ``dropDuplicates`` alone would keep any row of that batch, and a join with the table would read
-    all stored keys per batch. So only keys pass through ``dropDuplicates``, and come out as marks
-    that tell the batch's new keys. A batch's cost and the state per key both stay small.
+    all stored keys per batch. So each row is accompanied by a mark that holds its key alone, and the
+    marks that survive ``dropDuplicates`` tell the batch's new keys. The input is read once, and the one
+    state holds ids only. Rows that are equal in ``key`` and ``order``, which isn't null, must be copies.
 
     Keys that occur in the table ``unless_in`` are left out.
     """
-    marks = drop_copies(stream.select(key), key).selectExpr(key, "true AS is_mark")
-    rows = stream.selectExpr(key, "struct(*) AS row", f"struct({', '.join(order)}) AS position")
+    blanked = (name if name == key else f"if(is_mark, NULL, {name}) AS {name}" for name in stream.columns)
+    doubled = stream.selectExpr("*", "explode(array(true, false)) AS is_mark").selectExpr(*blanked, "is_mark")
 
     def append(batch: DataFrame) -> None:
-        per_key = batch.groupBy(key).agg(
-            F.expr("bool_or(is_mark) AS is_new"), F.expr("min_by(row, position) AS row")
-        )
-        new = per_key.where("is_new")
+        arrived = hold_batch(store, table, batch)
+        new_keys = arrived.where("is_mark").select(key)
         if unless_in is not None:
-            new = new.join(unless_in.select(key).distinct(), key, "left_anti")
-        store.append(table, new.select("row.*"))
+            new_keys = not_yet_in(unless_in, new_keys, key)
+        store.append(table, first_per_key(arrived.where("NOT is_mark"), [key], order).join(new_keys, key, "left_semi"))
 
     store.ensure(table, stream.schema)
-    marked = rows.unionByName(marks, allowMissingColumns=True)
-    return start_stream(store, table, marked, append, interval)
+    return start_stream(store, table, drop_copies(doubled, key, *order), append, interval)

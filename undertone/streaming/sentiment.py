@@ -8,47 +8,53 @@ from undertone import tables
 from undertone.functions.numbers import precise_mean
 from undertone.functions.times import DAY, local_day
 from undertone.operators import quality, sentiment
-from undertone.operators.selection import drop_copies
+from undertone.operators.selection import drop_copies, touched_by
+from undertone.operators.skew import join_spread
 from undertone.sources.store import Store
-from undertone.streaming.runner import start_stream
+from undertone.streaming.runner import hold_batch, start_stream
 
 MAX_WAIT_SECONDS = DAY
-DEFAULT_SALTS = 2
 _MICROSECONDS = 1_000_000
 
 
+def _pairs(fetches: DataFrame) -> DataFrame:
+    """Of fetches with their answers, those that were answered in time."""
+    wait = "(unix_micros(scored_at) - unix_micros(fetched_at))"
+    in_time = fetches.where(f"{wait} >= 0 AND {wait} <= {MAX_WAIT_SECONDS * _MICROSECONDS}")
+    return sentiment.with_sentiment(in_time).selectExpr(
+        "arrival_id", "rpid", "bvid", "sentiment_label", "sentiment_score", f"{wait} DIV {_MICROSECONDS} AS wait_seconds"
+    )
+
+
 def pair_comments_with_answers(
-    store: Store,
-    raw_comments: DataFrame,
-    outputs: DataFrame,
-    interval: str | None = None,
-    n_salts: int = DEFAULT_SALTS,
+    store: Store, raw_comments: DataFrame, outputs: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append each fetch of a comment that the current model answers within a day, with the wait.
 
-    Either side may come first and any time late, so both stay in the join's state. The fetches of
-    one comment spread over ``n_salts`` state partitions, at the price of that many copies of each
-    answer; the number must stay the same for the life of the stream.
+    Either side may come first and any time late. The one state holds ids, to drop copies. Each answer
+    is stored once, and a fetch only until its answer has come; they meet in a batch join, which
+    spreads a hot comment over all partitions.
     """
     fetches = raw_comments.where("rpid IS NOT NULL").select("arrival_id", "rpid", "bvid", "fetched_at")
     answers = sentiment.margins(outputs, "scored_at", model=sentiment.CURRENT_MODEL)
-    salted = drop_copies(fetches, "arrival_id").selectExpr("*", f"pmod(hash(arrival_id), {n_salts}) AS salt")
-    copied = drop_copies(answers, "rpid").selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
-    wait = "(unix_micros(scored_at) - unix_micros(fetched_at))"
-    in_time = salted.join(copied, ["rpid", "salt"]).where(
-        f"{wait} >= 0 AND {wait} <= {MAX_WAIT_SECONDS * _MICROSECONDS}"
-    )
-    pairs = sentiment.with_sentiment(in_time).selectExpr(
-        "arrival_id",
-        "rpid",
-        "bvid",
-        "sentiment_label",
-        "sentiment_score",
-        f"{wait} DIV {_MICROSECONDS} AS wait_seconds",
-    )
-    table = tables.ANSWERED_COMMENTS
-    store.ensure(table, pairs.schema)
-    return start_stream(store, table, pairs, lambda batch: store.append(table, batch), interval)
+    both, table = fetches.unionByName(answers, allowMissingColumns=True), tables.ANSWERED_COMMENTS
+
+    def pair(batch: DataFrame) -> None:
+        store.release(tables.WAITING_COMMENTS)
+        arrived = hold_batch(store, table, batch)
+        store.append(tables.MODEL_ANSWERS, arrived.where("arrival_id IS NULL"))
+        new = arrived.where("arrival_id IS NOT NULL").select(*fetches.columns)
+        waiting = store.read(tables.WAITING_COMMENTS).union(new)
+        known = touched_by(store.read(tables.MODEL_ANSWERS), waiting, "rpid")
+        met = join_spread(waiting, known, ["rpid"], "left", "arrival_id")
+        store.append(table, _pairs(met))
+        store.replace(tables.WAITING_COMMENTS, met.where("margin IS NULL").select(*fetches.columns))
+
+    with store.transaction():
+        store.ensure(table, _pairs(both).schema)
+        store.ensure(tables.MODEL_ANSWERS, answers.schema)
+        store.ensure(tables.WAITING_COMMENTS, fetches.schema)
+    return start_stream(store, table, drop_copies(both, "arrival_id", "rpid"), pair, interval)
 
 
 def _keep_figures(

@@ -1,17 +1,19 @@
 """Streams that change what is served. ``interval`` is as in ``start_stream``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from undertone import tables
 from undertone.functions.numbers import score_level
 from undertone.operators import cleaning, ondemand, scoring
-from undertone.operators.selection import not_yet_in, top_rows
-from undertone.plans.ondemand import Baseline, Fetched, add_to_serving_tables, analyze
+from undertone.operators.selection import first_per_key, not_yet_in, top_rows, touched_by
+from undertone.plans.incremental import insert_ignore
+from undertone.plans.ondemand import RESULT_COLUMNS, Baseline, Fetched, add_to_serving_tables, analyze
 from undertone.schemas import ADDED_VIDEO
 from undertone.sources.scratch import materialize
 from undertone.sources.store import Store
-from undertone.streaming.runner import start_stream
+from undertone.streaming.runner import hold_batch, start_stream
 
 LEADERBOARD_SIZE = 20
 
@@ -48,20 +50,73 @@ def work_off_requests(
     return start_stream(store, tables.ADDED_ON_DEMAND, requests, add, interval)
 
 
+def serve_when_fetched(
+    store: Store, requests: DataFrame, fetched: Fetched, interval: str | None = None
+) -> StreamingQuery:
+    """Hold each request until its video has been fetched, and add the video to the serving tables then.
+
+    Here ``fetched.videos`` is a stream too. Either side may come first and nothing expires. A video's
+    first fetch counts, and it is measured against the same frozen corpus as in ``work_off_requests``.
+    """
+    baseline, asked = _frozen_baseline(store), ondemand.with_video_id(requests).where("bvid IS NOT NULL")
+
+    def count_requests(arrived: DataFrame) -> None:
+        counts = arrived.selectExpr("bvid", "request_id AS first_request_id", "1L AS n_requests")
+        counts = counts.unionByName(touched_by(store.read(tables.REQUESTED_VIDEOS), arrived, "bvid"))
+        totals = F.expr("min(first_request_id) AS first_request_id"), F.expr("sum(n_requests) AS n_requests")
+        store.upsert(tables.REQUESTED_VIDEOS, counts.groupBy("bvid").agg(*totals), ["bvid"], "n_requests")
+
+    def serve(batch: DataFrame) -> None:
+        arrived = hold_batch(store, tables.REQUESTED_VIDEOS, batch)
+        count_requests(arrived.where("request_id IS NOT NULL"))
+        fetches = arrived.where("request_id IS NULL").drop("request_id")
+        insert_ignore(store, tables.FIRST_FETCHES, fetches, "bvid", "fetch_id")
+        concerned = touched_by(store.read(tables.FIRST_FETCHES), arrived, "bvid")
+        requested = touched_by(store.read(tables.REQUESTED_VIDEOS), arrived, "bvid")
+        ready = materialize(ondemand.new_videos(concerned, store.read(tables.VIDEOS)).join(requested, "bvid"))
+        if not ready.isEmpty():
+            add_to_serving_tables(store, analyze(ready, fetched, baseline), ready)
+
+    store.ensure(tables.ADDED_ON_DEMAND, ADDED_VIDEO)
+    store.ensure(tables.REQUESTED_VIDEOS, ondemand.requested_videos(requests).schema)
+    store.ensure(tables.FIRST_FETCHES, fetched.videos.schema)
+    both = asked.unionByName(fetched.videos, allowMissingColumns=True)
+    return start_stream(store, tables.REQUESTED_VIDEOS, both, serve, interval)
+
+
+def request_outcomes(store: Store) -> DataFrame:
+    """Each requested video that wasn't stored before ``serve_when_fetched``: served or still waiting."""
+    added = store.read(tables.ADDED_ON_DEMAND).select("bvid")
+    served = added.join(store.read(tables.FIRST_FETCHES).select("bvid", "fetch_id"), "bvid")
+    stored = store.read(tables.VIDEOS).join(store.read(tables.VIDEO_SCORES), "bvid").join(served, "bvid", "left")
+    return (
+        store.read(tables.REQUESTED_VIDEOS)
+        .join(stored.withColumn("status", F.lit("served")), "bvid", "left")
+        .where("status IS NULL OR fetch_id IS NOT NULL")
+        .fillna({"status": "waiting"})
+        .select("bvid", "status", "n_requests", "first_request_id", "fetch_id", "category", "title", *RESULT_COLUMNS)
+    )
+
+
 def follow_leaderboard(
     store: Store, raw_videos: DataFrame, interval: str | None = None, size: int = LEADERBOARD_SIZE
 ) -> StreamingQuery:
     """Publish the best videos by static score after each batch of crawls.
 
     A single crawl can move a counter's range and with it every score, so the board is drawn from
-    all videos seen so far. Only their ids and five counters are kept for that.
+    all videos seen so far. Only their ids and five counters are kept for that. They are kept current, so a
+    small batch scans them but doesn't shuffle them.
     """
 
     def publish(batch: DataFrame) -> None:
         crawled = cleaning.current_videos(cleaning.flatten_videos(batch))
-        counters = crawled.select("bvid", "fetch_id", *scoring.SCORED_COUNTERS)
-        store.upsert(tables.LEADERBOARD_VIDEOS, counters, ["bvid"], newest_by="fetch_id")
-        scored = scoring.static_scores(store.read(tables.LEADERBOARD_VIDEOS))
+        store.release(tables.LEADERBOARD_VIDEOS)
+        current = hold_batch(store, tables.LEADERBOARD, crawled.select("bvid", "fetch_id", *scoring.SCORED_COUNTERS))
+        if tables.LEADERBOARD_VIDEOS in store:
+            seen = store.read(tables.LEADERBOARD_VIDEOS)
+            contested = first_per_key(touched_by(seen, current, "bvid").union(current), ["bvid"], [F.desc("fetch_id")])
+            current = seen.join(current, "bvid", "left_anti").union(contested)
+        scored = scoring.static_scores(store.replace(tables.LEADERBOARD_VIDEOS, current))
         best = top_rows(scored, [score_level("score_static").desc(), "bvid"], size)
         store.replace(tables.LEADERBOARD, best.select("place", "bvid", "view_count", "score_static"))
 

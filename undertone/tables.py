@@ -40,6 +40,10 @@ CRAWLED_VIDEOS = "crawled_videos"
 VIDEO_QUALITY = "video_quality"
 LIVE_QUALITY = "live_quality"
 ANSWERED_COMMENTS = "answered_comments"
+MODEL_ANSWERS = "model_answers"
+WAITING_COMMENTS = "waiting_comments"
+REQUESTED_VIDEOS = "requested_videos"
+FIRST_FETCHES = "first_fetches"
 DAILY_LABELS = "daily_labels"
 LEADERBOARD = "leaderboard"
 LEADERBOARD_VIDEOS = "leaderboard_videos"
