@@ -1,13 +1,20 @@
 """Jobs that write: what a crash leaves behind, and what a second run changes."""
 
+import inspect
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.builders import FIRST, NEW, SECOND, comment, frame, raw_frame, rows_of, video
+from tests.builders import FIRST, NEW, SECOND, comment, frame, raw_frame, rows_of, video, write_raw_tables
 from tests.compare import assert_same_rows
 from tests.faults import crash_after_writing, watching_writes
 from undertone import tables
+from undertone.cli import commands
 from undertone.plans import analysis, incremental, ondemand, rebuild, serving
+from undertone.queries import serving as serving_queries
 from undertone.queries.layers import Layers
+from undertone.sources.raw import SchemaMismatch
 from undertone.sources.store import Store
 
 ANALYZED = tables.analyzed_comments("v2")
@@ -24,10 +31,11 @@ def serving_rows(store):
 
 def test_analysis_resumes_after_the_last_recorded_chunk(spark, store_dir, awkward_dir):
     layers = Layers(spark, awkward_dir)
+    chunk_size = layers.comments().count() // 4 + 1
 
     def analyze():
         inputs = layers.comments(), layers.read("model_outputs")
-        return analysis.analyze_from_outputs(Store(spark, store_dir), *inputs, n_chunks=4)
+        return analysis.analyze_from_outputs(Store(spark, store_dir), *inputs, chunk_size=chunk_size)
 
     with crash_after_writing(ANALYZED, nth=3):
         analyze()
@@ -37,16 +45,16 @@ def test_analysis_resumes_after_the_last_recorded_chunk(spark, store_dir, awkwar
     assert_same_rows(analyze(), layers.analyzed())
 
 
-def test_analysis_adds_new_comments_and_starts_over_for_a_new_threshold(store, layers):
+def test_analysis_adds_new_comments_and_relabels_for_a_new_threshold(store, layers):
     def labels(comments, threshold):
         outputs = layers.read("model_outputs")
-        analyzed = analysis.analyze_from_outputs(store, comments, outputs, "v2", threshold, 1)
+        analyzed = analysis.analyze_from_outputs(store, comments, outputs, "v2", threshold)
         return dict(rows_of(analyzed, "rpid", "sentiment_label"))
 
     two = layers.comments().where("rpid <= 2")
     assert labels(two.where("rpid = 1"), 0.65) == {1: "positive"}
     assert labels(two, 0.65) == {1: "positive", 2: "negative"}
-    assert labels(two, 0.999) == {1: "neutral", 2: "neutral"}
+    assert labels(two.limit(0), 0.999) == {1: "neutral", 2: "neutral"}
 
 
 def test_a_stopped_rebuild_skips_its_finished_stages(spark, store_dir, layers):
@@ -144,7 +152,27 @@ def test_a_recrawl_replaces_videos_even_with_a_smaller_fetch_id(spark, store):
 
 def test_quality_refreshed_in_batches_equals_quality_from_scratch(spark, store, data_dir):
     layers = Layers(spark, data_dir)
-    for batch_no in (0, 1, 1, 2):
+    for batch_no in (0, 2, 2, 1):
         batch = layers.read("model_outputs").where(f"pmod(rpid, 3) = {batch_no}")
         incremental.refresh_quality(store, batch, batch_no)
     assert_same_rows(store.read(tables.VIDEO_QUALITY), layers.quality())
+
+
+def test_every_job_that_writes_refuses_tables_that_lack_a_column(spark, tmp_path):
+    data_dir = write_raw_tables(tmp_path / "raw")
+    for path in (tmp_path / "raw").iterdir():
+        pq.write_table(pq.read_table(path).rename_columns({pq.read_schema(path).names[0]: "renamed"}), path)
+    for job in commands().values():
+        parameters = inspect.signature(job).parameters
+        if job.__module__.startswith("undertone.queries") and parameters.keys() & {"store_dir", "export_dir"}:
+            if job is not serving_queries.load_external_database:
+                with pytest.raises(SchemaMismatch):
+                    job(spark, data_dir)
+
+
+def test_an_export_folder_holds_one_export(spark, small_site_dir, tmp_path):
+    folder = str(tmp_path / "export")
+    serving_queries.export_anonymous_comments(spark, small_site_dir, folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        serving_queries.export_anonymous_comments(spark, small_site_dir, folder, salt="made up")
+    assert spark.read.parquet(folder).count() == 4

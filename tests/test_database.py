@@ -12,7 +12,7 @@ from undertone import tables
 from undertone.plans import serving
 from undertone.queries.layers import Layers
 from undertone.session import session_settings
-from undertone.sources.database import SETTINGS_PREFIX, Database
+from undertone.sources.database import SETTINGS_PREFIX, Database, TableDefinition
 
 # Made up for the test.
 LOGIN = {"user": "tester", "password": "made-up-password"}
@@ -48,7 +48,7 @@ def test_the_serving_tables_arrive_unchanged_and_once(spark, sample_dir, databas
 
 def test_a_write_that_fails_halfway_is_completed(spark, database, monkeypatch):
     rows = frame(spark, "bvid string, n int", [("BVa", 1), ("BVa", 1), ("BVA", 2), ("BVb", 3)])
-    database.ensure_table("things", rows.schema, "bvid", parent=None)
+    database.ensure_table(TableDefinition("things", rows.schema, "bvid"))
 
     def write_one_row_and_fail(_, *arguments):
         monkeypatch.undo()
@@ -58,3 +58,11 @@ def test_a_write_that_fails_halfway_is_completed(spark, database, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_one_row_and_fail)
     assert database.insert_ignore("things", rows, "bvid", split_by="n") == 3
     assert rows_of(database.read("things")) == [("BVA", 2), ("BVa", 1), ("BVb", 3)]
+
+
+def test_mysql_gets_indexes_required_columns_and_batched_statements():
+    script = serving.schema_script(is_mysql=True)
+    assert (script.count("CREATE INDEX"), script.count("NOT NULL"), script.count("ON DELETE CASCADE")) == (9, 8, 2)
+    assert script.count("bvid VARCHAR(100) COLLATE utf8mb4_bin NOT NULL") == 3
+    assert "CREATE INDEX comments_by_like_count ON comments (like_count);" in script
+    assert Database(None, "jdbc:mysql://made.up/db", LOGIN).write_properties() == LOGIN | {"rewriteBatchedStatements": "true"}

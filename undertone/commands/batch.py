@@ -6,6 +6,7 @@ from undertone import tables
 from undertone.operators import cleaning as rules
 from undertone.operators.sentiment import CURRENT_MODEL, NEUTRAL_THRESHOLD
 from undertone.plans import analysis, cleaning, crawl, incremental, rebuild
+from undertone.queries.layers import Layers
 from undertone.sources.landing import read_document_files, read_done_log
 from undertone.sources.raw import RawTables
 from undertone.sources.store import Store
@@ -27,6 +28,12 @@ def clean_comment_files(
     return cleaning.clean_comment_files(Store(spark, store_dir), files)
 
 
+def repair_and_clean_videos(spark: SparkSession, folder: str, data_dir: str, repaired_folder: str, store_dir: str) -> None:
+    """Repair the categories of JSON files into a new folder, by the taxonomy in ``data_dir``, and clean that."""
+    taxonomy = Layers(spark, data_dir, checked=True).taxonomy()
+    cleaning.repair_and_clean_videos(Store(spark, store_dir), folder, repaired_folder, taxonomy)
+
+
 def pending_videos(
     spark: SparkSession, data_dir: str, done_log: str, store_dir: str
 ) -> dict[str, int]:
@@ -65,12 +72,12 @@ def analyze_stored_comments(
     saved_model: str,
     model_name: str,
     threshold: float = NEUTRAL_THRESHOLD,
-    n_chunks: int = analysis.DEFAULT_CHUNKS,
+    chunk_size: int = analysis.COMMENTS_PER_CHUNK,
 ) -> None:
     """Run a saved text model over a store's cleaned comments, in a run that can stop and resume."""
     store = Store(spark, store_dir)
     comments = store.read(tables.CLEANED_COMMENTS)
-    analysis.analyze_with_model(store, comments, saved_model, model_name, threshold, n_chunks)
+    analysis.analyze_with_model(store, comments, saved_model, model_name, threshold, chunk_size)
 
 
 def score_stored_layers(

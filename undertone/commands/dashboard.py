@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from undertone import tables
 from undertone.operators import pages, reports
 from undertone.operators.pages import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
+from undertone.plans.statements import run_statement
 from undertone.sources.store import Store
 
 
@@ -96,8 +97,4 @@ def show_scatter(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def show_sql(spark: SparkSession, store_dir: str, statement: str, *values: str) -> DataFrame:
     """Spark SQL over the store's tables by name. Each ``?`` takes the next value as a parameter."""
-    store = Store(spark, store_dir)
-    for table in store.tables():
-        if table.lower() in statement.lower():
-            store.read(table).createOrReplaceTempView(f"`{table}`")
-    return spark.sql(statement, args=list(values))
+    return run_statement(Store(spark, store_dir), statement, list(values))

@@ -42,13 +42,21 @@ def with_sentiment(
     confidence = f"greatest({p}, 1 - {p})"
     return rows.selectExpr(
         "*",
-        f"""CASE WHEN {confidence} < {threshold} THEN 'neutral'
-                 WHEN {p} > 0.5 THEN 'positive' ELSE 'negative' END AS sentiment_label""",
+        f"{_label(confidence, f'{p} > 0.5', threshold)} AS sentiment_label",
         f"2 * {p} - 1 AS sentiment_score",
         f"{confidence} AS confidence",
     )
 
 
+def _label(confidence: str, is_positive: str, threshold: float | str) -> str:
+    return f"CASE WHEN {confidence} < {threshold} THEN 'neutral' WHEN {is_positive} THEN 'positive' ELSE 'negative' END"
+
+
+def relabelled(analyzed: DataFrame, threshold: float) -> DataFrame:
+    """The labels under another threshold, from the stored score and confidence."""
+    return analyzed.withColumn("sentiment_label", F.expr(_label("confidence", "sentiment_score > 0", threshold)))
+
+
 def sentiment_from_logits(outputs: DataFrame, *columns: str) -> DataFrame:
     """One row per comment and model with its sentiment and the given columns of ``outputs``.
 

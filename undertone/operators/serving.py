@@ -73,6 +73,11 @@ def laid_out_by_video(comments: DataFrame) -> DataFrame:
     return sorted_by_video(comments.repartitionByRange("bvid", "rpid"))
 
 
+def laid_out_by_rank(scores: DataFrame) -> DataFrame:
+    """Sort scores across files, so that Parquet's statistics lead a reader to a range of ranks."""
+    return scores.orderBy("rank_dynamic", "bvid")
+
+
 def anonymous_comments(analyzed: DataFrame, salt: str = "") -> DataFrame:
     """Analyzed comments with pseudonyms in place of their ids, and without the user's name."""
     return analyzed.select(

@@ -16,6 +16,7 @@ def join_spread(
     how: str,
     spread_by: str,
     rows_per_salt: int = ROWS_PER_SALT,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` with the hot keys of ``rows`` salted over the partitions.
 
@@ -23,12 +24,15 @@ def join_spread(
     checkpoint. Each gets salts in proportion to its rows, and only its ``lookup`` rows are copied
     to them. A row's salt is the hash of its id ``spread_by``, which a retried task repeats exactly.
     Any other key has few rows, or less than ``1 / MAX_HOT_KEYS`` of all, and joins as usual.
+
+    For rows that are costly to compute, the keys can be ``counted_in`` the table that they derive from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
     key_hash = f"xxhash64({', '.join(key)})"
     heaviest = (
-        rows.groupBy(F.expr(key_hash))
+        (rows if counted_in is None else counted_in)
+        .groupBy(F.expr(key_hash))
         .count()
         .where(f"count >= {2 * rows_per_salt:d}")
         .orderBy(F.desc("count"))

@@ -1,6 +1,7 @@
 """Jobs that give cleaned comments their sentiment, in runs that can stop and resume."""
 
 import logging
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from undertone.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-DEFAULT_CHUNKS = 3
+COMMENTS_PER_CHUNK = 100_000_000
 
 
 def analyze_from_outputs(
@@ -22,18 +23,18 @@ def analyze_from_outputs(
     outputs: DataFrame,
     model_name: str = sentiment.CURRENT_MODEL,
     threshold: float | None = None,
-    n_chunks: int = DEFAULT_CHUNKS,
+    chunk_size: int = COMMENTS_PER_CHUNK,
 ) -> DataFrame:
     """Add to a model's analyzed layer the comments that its stored ``outputs`` answer."""
     if threshold is None:
         threshold = sentiment.neutral_threshold(model_name)
-    _adopt_settings(store, model_name, {"threshold": threshold})
+    _adopt_settings(store, model_name, threshold)
 
     def analyze(comments: DataFrame, margins: DataFrame) -> DataFrame:
         return sentiment.attach_sentiment(comments, margins, threshold)
 
     margins = sentiment.margins(outputs, model=model_name)
-    return analyze_in_chunks(store, model_name, analyze, n_chunks, comments, margins=margins)
+    return analyze_in_chunks(store, model_name, analyze, chunk_size, comments, margins=margins)
 
 
 def analyze_with_model(
@@ -42,34 +43,35 @@ def analyze_with_model(
     model_path: str,
     model_name: str,
     threshold: float = sentiment.NEUTRAL_THRESHOLD,
-    n_chunks: int = DEFAULT_CHUNKS,
+    chunk_size: int = COMMENTS_PER_CHUNK,
 ) -> DataFrame:
     """Run the text model saved at ``model_path`` over comments, into its analyzed layer."""
     model = load_model(store.spark, model_path)
-    _adopt_settings(store, model_name, {"threshold": threshold, "model_path": model_path})
+    _adopt_settings(store, model_name, threshold, model_path)
 
     def analyze(comments: DataFrame) -> DataFrame:
         return sentiment.with_sentiment(model.predict(comments), "p_positive", threshold)
 
-    return analyze_in_chunks(store, model_name, analyze, n_chunks, comments)
+    return analyze_in_chunks(store, model_name, analyze, chunk_size, comments)
 
 
 def analyze_in_chunks(
     store: Store,
     model_name: str,
     analyze: Callable[..., DataFrame],
-    n_chunks: int,
+    chunk_size: int,
     comments: DataFrame,
     **side_inputs: DataFrame,
 ) -> DataFrame:
     """Append ``analyze(comments, **side_inputs)`` chunk by chunk. Returns the model's layer.
 
     A run first files the comments that aren't analyzed yet, and the side inputs, under a hash of
-    ``rpid``; so each chunk reads only its own share, and more chunks cost no more scans. A chunk's
-    rows and its record are one commit. If the last run stopped early, this call finishes it.
+    ``rpid``; so each chunk reads only its own share, and more chunks cost no more scans. A chunk has
+    about ``chunk_size`` comments, and its rows and its record are one commit. If the last run stopped
+    early, this call finishes it and redoes one chunk at most.
     """
-    if n_chunks < 1:
-        raise ValueError("a run needs at least one chunk")
+    if chunk_size < 1:
+        raise ValueError("a chunk needs at least one comment")
     table = tables.analyzed_comments(model_name)
     work = {name: f"{table}.work.{name}" for name in ("comments", *side_inputs)}
 
@@ -79,6 +81,7 @@ def analyze_in_chunks(
                 comments = comments.join(store.read(table).select("rpid"), "rpid", "left_anti")
             else:
                 store.create(table, ANALYZED_COMMENT)
+            n_chunks = max(math.ceil(comments.count() / chunk_size), 1)
             for name, rows in {"comments": comments, **side_inputs}.items():
                 chunked = rows.selectExpr("*", f"pmod(xxhash64(rpid), {n_chunks:d}) AS chunk")
                 store.replace(work[name], chunked, partition_by="chunk")
@@ -96,6 +99,7 @@ def analyze_in_chunks(
         for name in work.values():
             store.drop(name)
         store.set_note(table, None)
+    store.release(*work.values())
     return store.read(table)
 
 
@@ -106,10 +110,14 @@ def forget_analysis(store: Store, model_name: str) -> None:
         store.set_note(tables.analyzed_comments(model_name), None)
 
 
-def _adopt_settings(store: Store, model_name: str, settings: dict) -> None:
-    """Start a layer afresh if it was made with other settings, so that it never mixes two."""
-    note = f"{tables.analyzed_comments(model_name)}.settings"
-    if store.note(note) != settings:
+def _adopt_settings(store: Store, model_name: str, threshold: float, model_path: str | None = None) -> None:
+    """Keep a layer from mixing two settings. Another model starts afresh; another threshold only relabels."""
+    table, settings = tables.analyzed_comments(model_name), {"threshold": threshold, "model_path": model_path}
+    earlier = store.note(f"{table}.settings")
+    if earlier != settings:
         with store.transaction():
-            forget_analysis(store, model_name)
-            store.set_note(note, settings)
+            if table in store and earlier and earlier.get("model_path") == model_path:
+                store.replace(table, sentiment.relabelled(store.read(table), threshold))
+            else:
+                forget_analysis(store, model_name)
+            store.set_note(f"{table}.settings", settings)

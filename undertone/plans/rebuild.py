@@ -30,10 +30,10 @@ def clean_comment_layer(store: Store, raw: RawTables) -> None:
         analysis.forget_analysis(store, CURRENT_MODEL)
 
 
-def analyzed_layer(store: Store, raw: RawTables) -> None:
+def analyzed_layer(store: Store, raw: RawTables, chunk_size: int) -> None:
     """Give the cleaned comments the current model's sentiment."""
     comments = store.read(tables.CLEANED_COMMENTS)
-    analysis.analyze_from_outputs(store, comments, raw.read_checked("model_outputs"))
+    analysis.analyze_from_outputs(store, comments, raw.read_checked("model_outputs"), chunk_size=chunk_size)
 
 
 def scored_layer(store: Store, model_name: str = CURRENT_MODEL) -> None:
@@ -50,12 +50,12 @@ def serving_layer(store: Store, model_name: str = CURRENT_MODEL) -> None:
     serving.load_serving_tables(store, scored, scored, analyzed)
 
 
-def rebuild_all_layers(store: Store, raw: RawTables) -> None:
+def rebuild_all_layers(store: Store, raw: RawTables, chunk_size: int = analysis.COMMENTS_PER_CHUNK) -> None:
     """Run the stages that the last rebuild from these tables left unfinished, or else all of them."""
     stages = {
         "cleaned videos": lambda: clean_video_layer(store, raw),
         "cleaned comments": lambda: clean_comment_layer(store, raw),
-        "analyzed comments": lambda: analyzed_layer(store, raw),
+        "analyzed comments": lambda: analyzed_layer(store, raw, chunk_size),
         "scored videos": lambda: scored_layer(store),
         "serving tables": lambda: serving_layer(store),
     }

@@ -2,27 +2,44 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from undertone import tables
+from undertone.functions.numbers import score_level
 from undertone.operators import scoring, serving
 from undertone.operators.skew import join_spread
 from undertone.operators.summaries import summary_rows, union_all
-from undertone.schemas import ANALYZED_COMMENT, STORED_SCORE, VIDEO
+from undertone.schemas import ANALYZED_COMMENT, DOUBLE, STORED_SCORE, VIDEO
 from undertone.session import run_together
-from undertone.sources.database import Database
+from undertone.sources.database import Database, TableDefinition
 from undertone.sources.scratch import materialize
 from undertone.sources.store import Store, count_written
 
 log = logging.getLogger(__name__)
 
-SCHEMAS = {tables.VIDEOS: VIDEO, tables.VIDEO_SCORES: STORED_SCORE, tables.COMMENTS: ANALYZED_COMMENT}
-REQUIRED_COLUMNS = {
-    tables.VIDEOS: ("bvid", "aid", "category", "title"),
-    tables.VIDEO_SCORES: ("bvid", "updated_at"),
-    tables.COMMENTS: ("rpid", "bvid", "message"),
-}
+DEFINITIONS = (
+    TableDefinition(
+        tables.VIDEOS, VIDEO, "bvid", required=("aid", "category", "title"), indexed=("category", "pubdate", "view_count")
+    ),
+    TableDefinition(
+        tables.VIDEO_SCORES,
+        STORED_SCORE,
+        "bvid",
+        indexed=("quality_q", "score_dynamic", "rank_change"),
+        parent=tables.VIDEOS,
+    ),
+    TableDefinition(
+        tables.COMMENTS,
+        ANALYZED_COMMENT,
+        "rpid",
+        required=("bvid", "message"),
+        indexed=("bvid", "sentiment_label", "like_count"),
+        parent=tables.VIDEOS,
+    ),
+)
+SCHEMAS = {table.name: table.schema for table in DEFINITIONS}
+REQUIRED_COLUMNS = {table.name: (table.key, *table.required) for table in DEFINITIONS}
 _SPLIT_BY = {tables.VIDEOS: "aid", tables.VIDEO_SCORES: "rank_dynamic", tables.COMMENTS: "rpid"}
 
 
@@ -47,17 +64,48 @@ def publish_videos(store: Store, videos: DataFrame) -> int:
     return count_written(tables.VIDEOS, written)
 
 
-def publish_comments(store: Store, analyzed: DataFrame, videos: DataFrame) -> dict[str, int]:
-    """Replace the serving comments by those of ``videos``. ``analyzed`` is a table or checkpoint.
+def publish_comments(store: Store, analyzed: DataFrame, videos: DataFrame, fetched: DataFrame) -> dict[str, int]:
+    """Replace the serving comments by those of ``videos``, computing and writing the texts once.
 
+    ``fetched`` is the table that ``analyzed`` derives from; its ``bvid`` column tells the hot videos.
     Returns the rows joined with a sentiment, rejected for lack of a video, and written.
     """
-    joined, written = analyzed.count(), _refill_comments(store, analyzed, videos).count()
-    counts = {"joined": joined, "rejected": joined - written, "written": written}
+    known, tally = videos.selectExpr("bvid", "true AS has_video"), Observation()
+    judged = join_spread(analyzed, known, ["bvid"], "left", "rpid", counted_in=fetched)
+    accepted = judged.observe(tally, F.expr("count_if(has_video IS NULL) AS rejected")).where("has_video")
+    written = _refill(store, tables.COMMENTS, serving.sorted_by_video(serving.serving_comments(accepted))).count()
+    counts = {"joined": written + tally.get["rejected"], "rejected": tally.get["rejected"], "written": written}
     log.info("serving comments: %s", counts)
     return counts
 
 
+def schema_script(is_mysql: bool = True) -> str:
+    """The SQL that creates the serving tables with their keys, required columns and indexes."""
+    return "".join(f"{statement};\n" for table in DEFINITIONS for statement in table.statements(is_mysql))
+
+
+def describe_constrained_columns(store: Store) -> DataFrame:
+    """The role of each key, required or indexed column, and its exact counts in the stored table."""
+
+    def describe(table: TableDefinition, column: str) -> DataFrame:
+        value = score_level(column) if table.schema[column].dataType == DOUBLE else F.col(column)
+        frequencies = store.read(table.name).groupBy(value.alias("value")).count()
+        return frequencies.selectExpr(
+            f"'{table.name}' AS table_name",
+            f"'{column}' AS column_name",
+            f"{column == table.key} AS is_key",
+            f"{column in REQUIRED_COLUMNS[table.name]} AS is_required",
+            f"{column in table.indexed} AS is_indexed",
+            "nvl(sum(count), 0) AS n_rows",
+            "nvl(sum(count) FILTER (WHERE value IS NULL), 0) AS n_nulls",
+            "count(value) AS n_distinct",
+        )
+
+    return union_all(
+        describe(table, column) for table in DEFINITIONS for column in sorted({table.key, *table.required, *table.indexed})
+    )
+
+
 def _table_totals(store: Store) -> DataFrame:
     """A row of counts per serving table. Counting per video first finds orphans without a join."""
     stacked = union_all(
@@ -112,7 +160,7 @@ def load_serving_tables(
     """
     with store.transaction():
         stored_videos = _refill(store, tables.VIDEOS, serving.serving_videos(videos))
-        _refill(store, tables.VIDEO_SCORES, serving.serving_scores(scores))
+        _refill(store, tables.VIDEO_SCORES, serving.laid_out_by_rank(serving.serving_scores(scores)))
         _refill_comments(store, analyzed, stored_videos)
         totals = check_serving_tables(store)
         for outdated in (tables.ADDED_ON_DEMAND, tables.BASELINE_RANGES, tables.BASELINE_SCORES):
@@ -138,9 +186,8 @@ def copy_to_database(
     ``replace`` first empties the database's tables, children first. Returns each table's rows
     offered, skipped and written. A second run completes a failed one.
     """
-    for table, key in tables.SERVING_KEYS.items():
-        parent = None if table == tables.VIDEOS else tables.VIDEOS
-        database.ensure_table(table, SCHEMAS[table], key, parent)
+    for definition in DEFINITIONS:
+        database.ensure_table(definition)
     if replace:
         database.empty(list(reversed(tables.SERVING_KEYS)))
     counts = {}
@@ -160,7 +207,7 @@ def rerank_all(store: Store) -> DataFrame:
     """Replace estimated and outdated ranks by exact ones. Returns the rows with ``changed``."""
     reranked = materialize(scoring.rerank(store.read(tables.VIDEO_SCORES)))
     updated_at = F.expr("if(changed, current_timestamp(), updated_at)")
-    _refill(store, tables.VIDEO_SCORES, reranked.withColumn("updated_at", updated_at))
+    _refill(store, tables.VIDEO_SCORES, serving.laid_out_by_rank(reranked.withColumn("updated_at", updated_at)))
     log.info("reranking changed %d rows", reranked.where("changed").count())
     return reranked
 

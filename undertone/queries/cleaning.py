@@ -39,12 +39,12 @@ def clean_comments_online(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_videos(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine the crawled video records that cleaning drops, each with its reason."""
     store = Store(spark, store_dir)
-    jobs.quarantine_rejected_videos(store, Layers(spark, data_dir).read("raw_videos"))
+    jobs.quarantine_rejected_videos(store, Layers(spark, data_dir, checked=True).read("raw_videos"))
     return store.read(tables.REJECTED_VIDEOS).select("fetch_id", "bvid", "reason", "kept_fetch_id")
 
 
 def orphan_comments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Set apart the cleaned comments that a load would refuse because their video isn't stored."""
-    layers, store = Layers(spark, data_dir), Store(spark, store_dir)
+    layers, store = Layers(spark, data_dir, checked=True), Store(spark, store_dir)
     jobs.split_off_orphans(store, scratch_table(layers.comments()), layers.read("raw_videos"))
     return store.read(tables.REFUSED_COMMENTS).select("rpid", "bvid", "uid", "reason")

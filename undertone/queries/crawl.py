@@ -10,7 +10,7 @@ from undertone.sources.store import Store
 
 def merge_source_lists(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the four kinds of video lists, tagging each video with the first that names it."""
-    responses = RawTables(spark, data_dir).read("api_responses")
+    responses = RawTables(spark, data_dir, checked=True).read("api_responses")
     return jobs.record_video_sources(Store(spark, store_dir), responses)
 
 
@@ -26,7 +26,7 @@ def flatten_reply_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_crawled_videos(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write raw documents for the listed videos that aren't finished, and tell which failed."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, checked=True)
     store = Store(spark, store_dir)
     return jobs.land_crawled_videos(store, raw.read("api_responses"), raw.read("done_log"))
 
@@ -35,7 +35,7 @@ def nest_comments_by_video(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Write comments as nested JSON documents of at most 1000, and describe them as read back."""
-    comments = RawTables(spark, data_dir).read("raw_comments")
+    comments = RawTables(spark, data_dir, checked=True).read("raw_comments")
     written = jobs.write_nested_comments(Store(spark, store_dir), comments)
     return documents.describe_comment_documents(written)
 

@@ -21,7 +21,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_new_ranks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write a fixed-size summary of the crawled videos' scores, and place new videos by it."""
-    layers, store = Layers(spark, data_dir), Store(spark, store_dir)
+    layers, store = Layers(spark, data_dir, checked=True), Store(spark, store_dir)
     store.replace(tables.SCORE_SUMMARY, sketches.score_summary(layers.unranked()))
     return sketches.places_from_summary(layers.new_scores(), store.read(tables.SCORE_SUMMARY))
 

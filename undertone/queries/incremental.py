@@ -23,7 +23,7 @@ def insert_ignore_comments(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Load two batches of comments, skipping stored ids; each row tells how often it was skipped."""
-    comments, store = RawTables(spark, data_dir).read("raw_comments"), Store(spark, store_dir)
+    comments, store = RawTables(spark, data_dir, checked=True).read("raw_comments"), Store(spark, store_dir)
     for batch_no, batch in enumerate(_split(comments, "fetched_at", cutoff), start=1):
         jobs.add_fetched_comments(store, batch, batch_no)
     skipped = comments.groupBy("rpid").agg(F.expr("count(DISTINCT arrival_id) - 1 AS n_skipped"))
@@ -35,7 +35,7 @@ def upsert_recrawled_videos(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Merge a later crawl into the stored videos, and tell which it kept, inserted or updated."""
-    videos, store = RawTables(spark, data_dir).read("raw_videos"), Store(spark, store_dir)
+    videos, store = RawTables(spark, data_dir, checked=True).read("raw_videos"), Store(spark, store_dir)
     earlier, later = _split(videos, "fetched_at", cutoff)
     jobs.merge_recrawl(store, earlier, batch_no=1)
     before = store.read(tables.CRAWLED_VIDEOS)
@@ -47,7 +47,7 @@ def refresh_changed_quality(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Bring the stored quality up to date with later comments, and show the videos concerned."""
-    outputs, store = RawTables(spark, data_dir).read("model_outputs"), Store(spark, store_dir)
+    outputs, store = RawTables(spark, data_dir, checked=True).read("model_outputs"), Store(spark, store_dir)
     for batch_no, batch in enumerate(_split(outputs, "scored_at", cutoff), start=1):
         jobs.refresh_quality(store, batch, batch_no)
     changed = store.read(tables.VIDEO_QUALITY).where("batch_no = 2")

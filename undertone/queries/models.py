@@ -22,7 +22,7 @@ def _model_path(spark: SparkSession, model_dir: str | None) -> str:
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ngram.judged_examples(Layers(spark, data_dir).read("comment_labels"))
+    return ngram.judged_examples(Layers(spark, data_dir, checked=True).read("comment_labels"))
 
 
 def calibrate_model_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def adapt_model_to_comments(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Train and save a text model on the current model's confident answers; test it on humans'."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, checked=True)
     examples = scratch_table(ngram.confident_examples(layers.analyzed(), layers.read("comment_labels")))
     model = ngram.train(examples)
     model.save(_model_path(spark, model_dir))
@@ -61,7 +61,7 @@ def predict_comment_sentiment(
     saved_model: str | None = None,
     model_name: str = "ngram",
     store_dir: str | None = None,
-    n_chunks: int = analysis.DEFAULT_CHUNKS,
+    chunk_size: int = analysis.COMMENTS_PER_CHUNK,
 ) -> DataFrame:
     """Run a saved text model of any kind over all cleaned comments, resumably.
 
@@ -75,8 +75,8 @@ def predict_comment_sentiment(
         saved_model = store.folder.path_of(f"models/{uuid.uuid4().hex}")
         ngram.train(_judged(spark, data_dir).where("NOT holdout")).save(saved_model)
         store.set_note(f"model.{model_name}", saved_model)
-    comments = Layers(spark, data_dir).comments()
-    analyzed = analysis.analyze_with_model(store, comments, saved_model, model_name, n_chunks=n_chunks)
+    comments = Layers(spark, data_dir, checked=True).comments()
+    analyzed = analysis.analyze_with_model(store, comments, saved_model, model_name, chunk_size=chunk_size)
     return analyzed.select("rpid", "bvid", *SENTIMENT.names)
 
 

@@ -47,7 +47,7 @@ def estimate_new_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_on_demand(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Serve analysis requests: stored videos as they are; new ones scored, placed and stored."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, checked=True)
     store = layers.serving_store(store_dir)
     return jobs.analyze_on_demand(store, layers.read("analyze_requests"), layers.fetched())
 
@@ -58,7 +58,7 @@ def rerank_all(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     A store without scores first gets those of the crawled videos and, with estimated ranks, those
     of the videos fetched on demand.
     """
-    layers, store = Layers(spark, data_dir), Store(spark, store_dir)
+    layers, store = Layers(spark, data_dir, checked=True), Store(spark, store_dir)
     if tables.VIDEO_SCORES not in store:
         scored, new = run_together(
             spark, lambda: materialize(layers.scored()), lambda: materialize(layers.new_scores())

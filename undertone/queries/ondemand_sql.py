@@ -29,7 +29,7 @@ FROM (SELECT DISTINCT bvid FROM ondemand_videos)
 LEFT JOIN ({scoring_sql.quality_of(_ONLINE_COMMENTS, "stddev_pop")}) USING (bvid)
 """
 
-_NEW_VIDEOS = f"""
+NEW_VIDEOS = f"""
 SELECT * FROM ondemand_videos ANTI JOIN ({CLEAN_VIDEOS}) USING (bvid)
 QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY bvid)
 """
@@ -50,7 +50,7 @@ WITH crawled AS ({CLEAN_VIDEOS})
 SELECT bvid, quality_q, comment_count_used, {scoring_sql.STATIC_SCORE} AS score_static,
        {scoring_sql.dynamic_score("quality_q")} AS score_dynamic
 FROM (SELECT bvid, {", ".join(f"{_norm(c)} AS {name}" for name, c in COUNTER_OF_NORM.items())}
-      FROM ({_NEW_VIDEOS}))
+      FROM ({NEW_VIDEOS}))
 JOIN ({COMMENT_QUALITY_ONLINE}) USING (bvid)
 """
 
@@ -78,7 +78,7 @@ LEFT JOIN (
     {SERVED_VIDEOS}
     UNION ALL BY NAME
     SELECT p.*, main_name AS category, coalesce(left(title, 250), '') AS title
-    FROM ({_PLACED}) p JOIN ({with_category_names(_NEW_VIDEOS)}) USING (bvid)
+    FROM ({_PLACED}) p JOIN ({with_category_names(NEW_VIDEOS)}) USING (bvid)
 ) USING (bvid)
 """
 

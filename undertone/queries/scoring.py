@@ -28,7 +28,7 @@ def dynamic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_videos(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the scored table: each video by engagement alone and reweighted, ranked both ways."""
     store = Store(spark, store_dir)
-    store.replace(tables.SCORED_VIDEOS, Layers(spark, data_dir).scored_in_full())
+    store.replace(tables.SCORED_VIDEOS, Layers(spark, data_dir, checked=True).scored_in_full())
     scored = store.read(tables.SCORED_VIDEOS)
     return scored.selectExpr("bvid", "category", *QUALITY.names, *SCORES.names, *RANKS.names)
 

@@ -26,13 +26,13 @@ def analyze_comments(
     store_dir: str | None = None,
     model_name: str = sentiment.CURRENT_MODEL,
     threshold: float | None = None,
-    n_chunks: int = analysis.DEFAULT_CHUNKS,
+    chunk_size: int = analysis.COMMENTS_PER_CHUNK,
 ) -> DataFrame:
     """Give every cleaned comment a model's sentiment, in a run that can stop and resume."""
-    layers, store = Layers(spark, data_dir), Store(spark, store_dir)
+    layers, store = Layers(spark, data_dir, checked=True), Store(spark, store_dir)
     outputs = layers.read("model_outputs")
     analyzed = analysis.analyze_from_outputs(
-        store, layers.comments(), outputs, model_name, threshold, n_chunks
+        store, layers.comments(), outputs, model_name, threshold, chunk_size
     )
     return analyzed.select("rpid", "bvid", "uid", "like_count", "message", *SENTIMENT.names)
 

@@ -69,3 +69,38 @@ SELECT bvid, aid, title, view_count, 'UP_' || sha256(owner_uid::VARCHAR)[:8] AS
        quality_q, score_static, score_dynamic, rank_static, rank_dynamic, rank_change
 FROM ({CLEAN_VIDEOS}) JOIN ({SCORES}) USING (bvid)
 """
+
+PURGE_REPLACED_DATA = f"""
+SELECT bvid, 1::BIGINT AS video_rows, 1::BIGINT AS score_rows, count(rpid) AS comment_rows
+FROM ({PUBLISH_VIDEOS}) ANTI JOIN ({GONE_VIDEOS}) USING (bvid) LEFT JOIN ({PUBLISH_COMMENTS}) USING (bvid)
+GROUP BY bvid
+"""
+
+SQL_PARAM_QUERY = f"""
+SELECT bvid, title, category, quality_q, rank_change, count(*) AS n_comments, max(c.like_count) AS max_likes
+FROM ({SERVED_VIDEOS}) JOIN ({PUBLISH_COMMENTS}) c USING (bvid)
+WHERE sentiment_label = 'negative' AND c.like_count > 100 AND epoch(pubdate) >= epoch(DATE '2025-01-01')
+  AND category <> 'x'' OR ''1''=''1'
+GROUP BY ALL
+"""
+
+# Each serving table's key, further required columns and indexed columns.
+_ROLES = {
+    "videos": ("bvid", "aid category title", "category pubdate view_count"),
+    "video_scores": ("bvid", "", "quality_q score_dynamic rank_change"),
+    "comments": ("rpid", "bvid message", "bvid sentiment_label like_count"),
+}
+
+_SERVING_TABLES = ", ".join(f"held_{table} AS MATERIALIZED ({held})" for table, _, held in _LOADS)
+
+DEFINE_SERVING_SCHEMA = f"WITH {_SERVING_TABLES}" + " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, {column == key} AS is_key,
+           {column in (key, *required.split())} AS is_required, {column in indexed.split()} AS is_indexed,
+           count(*) AS n_rows, count(*) - count({column}) AS n_nulls,
+           count(DISTINCT {f"round({column}, 9)" if column in ("quality_q", "score_dynamic") else column}) AS n_distinct
+    FROM held_{table}
+    """
+    for table, (key, required, indexed) in _ROLES.items()
+    for column in sorted({key, *required.split(), *indexed.split()})
+)

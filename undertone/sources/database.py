@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,37 @@ _MYSQL_COLUMN_TYPES = {
     "bvid": "VARCHAR(100) COLLATE utf8mb4_bin",
     "description": "TEXT",
 }
+# Without these connection properties, a product's JDBC connector sends a batch row by row.
+_BATCH_REWRITES = {
+    "mysql": {"rewriteBatchedStatements": "true"},
+    "mariadb": {"useBulkStmts": "true"},
+    "postgresql": {"reWriteBatchedInserts": "true"},
+}
+
+
+@dataclass(frozen=True)
+class TableDefinition:
+    """A table's columns and their roles. Its rows refer to a ``parent`` by bvid, and go with it."""
+
+    name: str
+    schema: StructType
+    key: str
+    required: Sequence[str] = ()
+    indexed: Sequence[str] = ()
+    parent: str | None = None
+
+    def statements(self, is_mysql: bool) -> list[str]:
+        """The SQL that creates the table and its indexes. Ids that differ only in case stay apart."""
+        types, parts = _COLUMN_TYPES | (_MYSQL_COLUMN_TYPES if is_mysql else {}), []
+        for column in self.schema:
+            kind = types.get(column.name) or types[column.dataType.simpleString()]
+            parts.append(f"{column.name} {kind}{' NOT NULL' if column.name in (self.key, *self.required) else ''}")
+        parts.append(f"PRIMARY KEY ({self.key})")
+        if self.parent:
+            parts.append(f"FOREIGN KEY (bvid) REFERENCES {self.parent} (bvid) ON DELETE CASCADE")
+        body = ",\n  ".join(parts)
+        indexes = (f"CREATE INDEX {self.name}_by_{column} ON {self.name} ({column})" for column in self.indexed)
+        return [f"CREATE TABLE {self.name} (\n  {body}\n)", *indexes]
 
 
 @dataclass(frozen=True)
@@ -51,18 +82,22 @@ class Database:
         credentials = {name: value for name, value in given.items() if value is not None}
         return cls(spark, spark.conf.get(SETTINGS_PREFIX + "url"), credentials)
 
-    def ensure_table(self, table: str, schema: StructType, key: str, parent: str | None) -> None:
-        """Create a missing table with its primary key and a reference to its ``parent`` by bvid."""
-        parts = [self._column_definition(column, key) for column in schema]
-        parts.append(f"PRIMARY KEY ({key})")
-        if parent:
-            parts.append(f"FOREIGN KEY (bvid) REFERENCES {parent} (bvid) ON DELETE CASCADE")
+    @property
+    def product(self) -> str:
+        return self.url.split(":")[1]
+
+    def write_properties(self) -> dict[str, str]:
+        return self.credentials | _BATCH_REWRITES.get(self.product, {})
+
+    def ensure_table(self, table: TableDefinition) -> None:
+        """Create a missing table with its constraints and indexes."""
         with self._connection() as connection:
             catalog = connection.getMetaData()
-            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
             place = (connection.getCatalog(), connection.getSchema())
             if not catalog.getTables(*place, name, None).next():
-                connection.createStatement().execute(f"CREATE TABLE {table} ({', '.join(parts)})")
+                for statement in table.statements(is_mysql=self.product in ("mysql", "mariadb")):
+                    connection.createStatement().execute(statement)
 
     def empty(self, tables: Sequence[str]) -> None:
         """Delete all rows of the tables, in the given order."""
@@ -94,7 +129,7 @@ class Database:
             spread = missing.repartition(self.connections, key).sortWithinPartitions(key)
             try:
                 writer = spread.write.option("batchsize", self.batch_size)
-                writer.jdbc(self.url, table, "append", self.credentials)
+                writer.jdbc(self.url, table, "append", self.write_properties())
                 break
             except (Py4JJavaError, PySparkException):
                 if attempt == _WRITE_ATTEMPTS:
@@ -112,9 +147,3 @@ class Database:
         lowest, highest = (bound or 0 for bound in self.read(bounds).first())
         ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
         return self.read(table, partitionColumn=split_by, **ranges)
-
-    def _column_definition(self, column: StructField, key: str) -> str:
-        is_mysql = self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
-        types = _COLUMN_TYPES | (_MYSQL_COLUMN_TYPES if is_mysql else {})
-        kind = types.get(column.name) or types[column.dataType.simpleString()]
-        return f"{column.name} {kind}{' NOT NULL' if column.name in (key, 'bvid') else ''}"
