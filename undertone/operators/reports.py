@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from undertone.functions import display
 from undertone.functions.numbers import precise_mean, score_level
 from undertone.functions.times import age_text, wall_clock
+from undertone.operators.numbering import number_rows
 from undertone.operators.selection import top_rows
 from undertone.operators.sentiment import LABELS
 from undertone.operators.summaries import summary_rows
@@ -38,11 +39,16 @@ def category_stats(scored: DataFrame) -> DataFrame:
         F.expr("avg(quality_q) AS avg_q"),
         F.expr("avg(score_dynamic) AS avg_score"),
     )
-    # The windows see one row per category.
-    return categories.withColumn("_q", score_level("avg_q")).selectExpr(
-        *categories.columns,
-        "bigint(row_number() OVER (ORDER BY n_videos DESC, category)) AS place_by_size",
-        "bigint(row_number() OVER (ORDER BY _q DESC NULLS LAST, category)) AS place_by_q",
+    sort_keys = F.array("n_videos", score_level("avg_q"))
+    listed = categories.select("*", F.posexplode(sort_keys).alias("_by", "_key"))
+    return (
+        number_rows(listed, ["_by"], [F.desc("_key"), "category"])
+        .groupBy("category")
+        .agg(
+            *(F.max(name).alias(name) for name in categories.columns[1:]),
+            F.expr("max(row_index) FILTER (WHERE _by = 0) AS place_by_size"),
+            F.expr("max(row_index) FILTER (WHERE _by = 1) AS place_by_q"),
+        )
     )
 
 
