@@ -19,6 +19,8 @@ from undertone.sources.scratch import materialize
 N_BUCKETS = 2**16
 NGRAM_SIZES = (3, 4, 5)
 MAX_EXAMPLES = 200_000
+# Names unlike any example score up to about one half, and shouldn't be blocked for that.
+BLOCK_FROM = 0.7
 _FIELDS = ("host", "path")
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -95,7 +97,7 @@ def train_url_model(
     url_column: str = "url",
     label_column: str = "blocked",
     max_examples: int = MAX_EXAMPLES,
-    regularization: float = 1e-3,
+    regularization: float = 1e-4,
 ) -> UrlModel:
     """Fit the model to a small table of URLs, each labelled true (block) or false (allow).
 
@@ -135,7 +137,7 @@ def judge_urls(
     rows: DataFrame,
     model: UrlModel,
     rules: Sequence[UrlRule] = (),
-    threshold: float = 0.5,
+    threshold: float = BLOCK_FROM,
     url_column: str = "url",
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict`` (allow or block).
