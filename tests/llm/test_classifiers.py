@@ -58,7 +58,7 @@ def test_held_out_toxic_documents_are_caught(spark, sample_dir):
 def test_toxic_windows_are_found_anywhere_in_a_text(spark):
     insults = "grobnak zurgle fwip snarglet blorg quux wazzock thrunk glorp".split()
     rows = [(prose(seed, 50), False) for seed in range(200)]
-    rows += [(f"{prose(seed, 25)} {insults[seed % 9]} {prose(-seed, 25)} {insults[seed % 7]}", True) for seed in range(90)]
+    rows += [(f"{prose(n, 25)} {insults[n % 9]} {prose(-n, 25)} {insults[n % 7]}", True) for n in range(90)]
     rows += [rows[0], (None, False), ("zurgle", None)]
     model = train_toxicity_model(with_clashing_columns(frame(spark, "text string, toxic boolean", rows)))
 

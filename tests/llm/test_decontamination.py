@@ -49,7 +49,8 @@ def test_edited_items_are_found_among_odd_rows(spark):
     leaks = find_leaks(given_rows, benchmark, LeakSearch(block_chars=60))
     assert rows_of(leaks) == [(None, None, 0), (None, 1, 0), (1, 1, 0), (2, 1, 4), (2, 1, 4), (4, 3, 0)]
     marked = mark_contaminated(given_rows, benchmark).where("contaminated")
-    assert rows_of(marked, "doc_id", "n_items", "edit_distance") == [(None, 2, 0), (1, 1, 0), (2, 1, 4), (2, 1, 4), (4, 1, 0)]
+    expected = [(None, 2, 0), (1, 1, 0), (2, 1, 4), (2, 1, 4), (4, 1, 0)]
+    assert rows_of(marked, "doc_id", "n_items", "edit_distance") == expected
     kept = drop_contaminated(given_rows, benchmark)
     assert kept.columns == given_rows.columns and rows_of(kept, "doc_id") == [(2,), (3,), (5,), (6,), (7,)]
 

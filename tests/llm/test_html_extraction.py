@@ -17,7 +17,7 @@ FURNITURE = f"""<nav>{NOISE}</nav><aside><p>{NOISE}</aside><div class="cookie-no
     <div class="adSlot">{NOISE}</div><p hidden>x</p><script>a = "</p>" < 1</script><footer>{NOISE}</footer>"""
 LAYOUTS = {
     "article": f"<header><h1>Site</h1></header><article><h1>Title</h1><p>{ONE}<p>{TWO}</article>{FURNITURE}",
-    "furniture inside": f"<main><h1>Title</h1><p>{ONE}</p>{FURNITURE}<p>{TWO}<span class=ad><span>x</span>y</span></main>",
+    "interrupted": f"<main><h1>Title</h1><p>{ONE}</p>{FURNITURE}<p>{TWO}<span class=ad><span>x</span>y</span></main>",
     "own header": f"<article><header><h1>Title</h1><p>By me</header><div><p>{ONE}</div><ul><li>{TWO}</ul></article>",
     "plain boxes": f"<div><a href=/>{NOISE}</a></div><div><h1>Title</h1><p>{ONE}<p>{TWO}</div><div>(c) us</div>",
     "title outside": f"<div class=a><h1>Title</h1><div class=b><p>{ONE}<p>{TWO}</div></div><div class=c>Bye</div>",

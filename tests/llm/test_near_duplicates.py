@@ -34,7 +34,8 @@ def test_components_of_chains_stars_and_loops(spark):
 
 def test_roots_within_a_tile():
     first, second = np.random.default_rng(1).integers(500, size=(2, 400))
-    assert dict(enumerate(local_roots(500, first, second))) == brute_force.component_minima(range(500), zip(first, second))
+    expected = brute_force.component_minima(range(500), zip(first, second))
+    assert dict(enumerate(local_roots(500, first, second))) == expected
 
 
 @pytest.mark.parametrize(
@@ -108,7 +109,8 @@ def test_embedding_groups_equal_all_pairs_with_hot_groups_and_odd_rows(spark):
     vectors += [None, [], [0.0] * 48, [0.0] * 48, [1.0, None], [1.0, np.nan], [1.0, np.inf], [1.0, 2.0], [2.0, 4.1]] * 2
     rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(reversed(vectors))]
     rows += [(-1, vectors[0], 1), (-2, vectors[0], None), (-3, vectors[0], None)]
-    found = group_similar_embeddings(with_clashing_columns(frame(spark, VECTORS, rows)), label_column="label", tile_size=32)
+    given = with_clashing_columns(frame(spark, VECTORS, rows))
+    found = group_similar_embeddings(given, label_column="label", tile_size=32)
     assert rows_of(found) == brute_force.embedding_groups(rows, 0.93)
 
 

@@ -49,10 +49,11 @@ def test_evolution_beats_best_fit_where_that_is_poor():
 def test_an_elite_migrates_to_the_next_island(spark):
     schema = "pool long, island int, migrant boolean, lengths array<int>, packings array<array<int>>"
     poor, perfect = [0, 1, 2], [0, 0, 0]
-    islands = frame(spark, schema, [(0, n, False, [3, 2, 1], [packing]) for n, packing in enumerate([perfect, poor, poor])])
+    islands = frame(spark, schema, [(0, n, False, [3, 2, 1], [poor if n else perfect]) for n in range(3)])
     for epoch in range(2):
         islands = run_epoch(islands, 6, Evolution(children_per_epoch=0), epoch)
-    assert [packings[0] for _, packings in rows_of(islands.where("NOT migrant"), "island", "packings")] == [perfect, perfect, poor]
+    residents = rows_of(islands.where("NOT migrant"), "island", "packings")
+    assert [packings[0] for _, packings in residents] == [perfect, perfect, poor]
 
 
 def test_odd_documents_can_be_read_back_from_the_sequences(spark, tokenizer_path):
@@ -60,7 +61,8 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, tokenizer_path
     texts |= {-1: None, -2: " the" * 63, -3: " the" * 64, -4: prose(1, 20_000), None: "no id"}
     rows = [*texts.items(), (7, texts[7])]
     pieces = cut_into_pieces(with_clashing_columns(documents(spark, rows)), tokenizer_path, 64, end_id=0)
-    packed = pack_pieces(pieces.selectExpr("*", "'extra' AS offset", "'extra' AS pool"), 64, Evolution(pieces_per_pool=300))
+    clashing = pieces.selectExpr("*", "'extra' AS offset", "'extra' AS pool")
+    packed = pack_pieces(clashing, 64, Evolution(pieces_per_pool=300))
 
     found = defaultdict(list)
     for sequence in assemble_sequences(packed).collect():
