@@ -71,7 +71,8 @@ def test_a_document_is_readable_as_a_whole_and_typed_field_by_field(spark):
 def test_a_document_beyond_128_mib_gives_its_comments(spark):
     element = """concat('{"rpid": 1, "message": "kept", "unused": "', repeat('x', 1 << 20), '"},')"""
     misfits = """'5, ["x"], "{\\\\"rpid\\\\": 1}"'"""
-    body = spark.range(1).selectExpr(f"""'{{"comments": [' || repeat({element}, int(id) + 130) || {misfits} || ']}}' AS body""")
+    elements = f"repeat({element}, int(id) + 130) || {misfits}"
+    body = spark.range(1).selectExpr(f"""'{{"comments": [' || {elements} || ']}}' AS body""")
     parsed = documents.parse_bodies(body, COMMENT_DOCUMENT)
     assert rows_of(parsed, "doc.comments.rpid") == [([1] * 130 + [None] * 3,)]
 

@@ -65,4 +65,5 @@ def test_mysql_gets_indexes_required_columns_and_batched_statements():
     assert (script.count("CREATE INDEX"), script.count("NOT NULL"), script.count("ON DELETE CASCADE")) == (9, 8, 2)
     assert script.count("bvid VARCHAR(100) COLLATE utf8mb4_bin NOT NULL") == 3
     assert "CREATE INDEX comments_by_like_count ON comments (like_count);" in script
-    assert Database(None, "jdbc:mysql://made.up/db", LOGIN).write_properties() == LOGIN | {"rewriteBatchedStatements": "true"}
+    mysql = Database(None, "jdbc:mysql://made.up/db", LOGIN)
+    assert mysql.write_properties() == LOGIN | {"rewriteBatchedStatements": "true"}

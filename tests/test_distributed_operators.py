@@ -74,7 +74,12 @@ def test_dense_ranks_equal_a_window_but_split_the_big_tie(rows):
 
 def test_clustered_scores_are_ranked_by_many_tasks(rows, monkeypatch):
     clustered, level_tables = rows.selectExpr("id", "bvid", "0.5 + id * 5e-8 AS score"), []
-    monkeypatch.setattr(ranking, "rank_levels", lambda *given: level_tables.append(rank_levels(*given)) or level_tables[-1])
+
+    def rank_and_note(*arguments):
+        level_tables.append(rank_levels(*arguments))
+        return level_tables[-1]
+
+    monkeypatch.setattr(ranking, "rank_levels", rank_and_note)
     assert with_dense_ranks(clustered, {"rank": "score"}).where(f"rank IS DISTINCT FROM {N_ROWS} - id").isEmpty()
     assert largest_share(level_tables[0].where("_rank > 0")) < 0.15
 

@@ -156,6 +156,6 @@ def test_bands_and_verdicts_at_their_bounds(spark):
 
 def test_setting_json_fields_keeps_the_others(spark):
     document = {"tag": "old", "gone": None, "deep": {"list": [1, "二", {"a": 2.5}]}, "big": 2**70}
-    derived = {"parsed": F.parse_json("x"), "tag": F.lit('new "one"')}
-    found = results(spark, "string", [json.dumps(document)], json_with_fields("parsed", "tag"), **derived)
+    derived = {"tag": F.lit('new "one"')}
+    found = results(spark, "string", [json.dumps(document)], json_with_fields(F.col("x"), "tag"), **derived)
     assert [json.loads(text) for text in found.values()] == [{**document, "tag": 'new "one"'}]

@@ -223,7 +223,8 @@ def test_a_video_that_is_fetched_after_its_request_is_served(spark, small_site_d
     requests, fetches = Inbox(tmp_path, "analyze_requests"), Inbox(tmp_path, "ondemand_videos")
 
     def outcomes():
-        streams.stream_waiting_requests(spark, requests.path, fetches.path, small_site_dir, store_dir).awaitTermination()
+        folders = requests.path, fetches.path, small_site_dir, store_dir
+        streams.stream_waiting_requests(spark, *folders).awaitTermination()
         return rows_of(request_outcomes(Store(spark, store_dir)), "bvid", "status", "n_requests", "fetch_id")
 
     requests.drop([request(1, user_input=NEW), request(2, user_input=NEW)])

@@ -28,7 +28,9 @@ def clean_comment_files(
     return cleaning.clean_comment_files(Store(spark, store_dir), files)
 
 
-def repair_and_clean_videos(spark: SparkSession, folder: str, data_dir: str, repaired_folder: str, store_dir: str) -> None:
+def repair_and_clean_videos(
+    spark: SparkSession, folder: str, data_dir: str, repaired_folder: str, store_dir: str
+) -> None:
     """Repair the categories of JSON files into a new folder, by the taxonomy in ``data_dir``, and clean that."""
     taxonomy = Layers(spark, data_dir, checked=True).taxonomy()
     cleaning.repair_and_clean_videos(Store(spark, store_dir), folder, repaired_folder, taxonomy)

@@ -68,6 +68,8 @@ def train(
     fitted = regression.fit(vectors.selectExpr("text_features", "double(is_positive) AS label"))
     if fitted.summary.totalIterations >= max_iterations:
         log.warning("training hasn't converged after %d iterations", max_iterations)
+    # The summary holds the session, which Spark can't send to tasks once it has observed any metric.
+    fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
     return PipelineTextModel(PipelineModel([fitted]), numbers)
 
 

@@ -20,7 +20,11 @@ log = logging.getLogger(__name__)
 
 DEFINITIONS = (
     TableDefinition(
-        tables.VIDEOS, VIDEO, "bvid", required=("aid", "category", "title"), indexed=("category", "pubdate", "view_count")
+        tables.VIDEOS,
+        VIDEO,
+        "bvid",
+        required=("aid", "category", "title"),
+        indexed=("category", "pubdate", "view_count"),
     ),
     TableDefinition(
         tables.VIDEO_SCORES,
@@ -102,7 +106,9 @@ def describe_constrained_columns(store: Store) -> DataFrame:
         )
 
     return union_all(
-        describe(table, column) for table in DEFINITIONS for column in sorted({table.key, *table.required, *table.indexed})
+        describe(table, column)
+        for table in DEFINITIONS
+        for column in sorted({table.key, *table.required, *table.indexed})
     )
 
 

@@ -22,7 +22,8 @@ def _pairs(fetches: DataFrame) -> DataFrame:
     wait = "(unix_micros(scored_at) - unix_micros(fetched_at))"
     in_time = fetches.where(f"{wait} >= 0 AND {wait} <= {MAX_WAIT_SECONDS * _MICROSECONDS}")
     return sentiment.with_sentiment(in_time).selectExpr(
-        "arrival_id", "rpid", "bvid", "sentiment_label", "sentiment_score", f"{wait} DIV {_MICROSECONDS} AS wait_seconds"
+        *("arrival_id", "rpid", "bvid", "sentiment_label", "sentiment_score"),
+        f"{wait} DIV {_MICROSECONDS} AS wait_seconds",
     )
 
 
