@@ -14,8 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
-_OPTIONS = f"map({', '.join(f'{name!r}, {value!r}' for name, value in _STRICT.items())})"
+STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_OPTIONS = f"map({', '.join(f'{name!r}, {value!r}' for name, value in STRICT_OPTIONS.items())})"
 _VARIANT_TYPE = {T.StringType(): "STRING", T.IntegerType(): "BIGINT", T.LongType(): "BIGINT"}
 
 
@@ -46,6 +46,11 @@ def conform(outline: str, schema: T.StructType) -> Column:
     return F.expr(_typed(outline, schema))
 
 
+def text_in(variant: str) -> Column:
+    """A VARIANT's text; null if it holds anything else."""
+    return F.expr(_typed(variant, T.StringType()))
+
+
 def _parsed(text: str, schema: T.StructType) -> str:
     return f"from_json({text}, '{_outline_type(schema)}', {_OPTIONS})"
 
