@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from undertone.functions.text import clean_text, evaluated_once
 from undertone.functions.times import instant, parse_local_text
-from undertone.operators.selection import first_per_key
+from undertone.operators.selection import first_per_key, touched_by
 from undertone.operators.skew import join_spread
 from undertone.schemas import COMMENT, VIDEO
+from undertone.sources.scratch import scratch_table
 
 MIN_MESSAGE_LENGTH = 3
 MAX_MESSAGE_LENGTH = 500
 HAS_USABLE_LENGTH = f"length(message) BETWEEN {MIN_MESSAGE_LENGTH} AND {MAX_MESSAGE_LENGTH}"
+_POST = ("uid", "bvid", "message")
 
 # What a video record must satisfy, under the reason that is given when it doesn't.
 VIDEO_REQUIREMENTS = {
@@ -74,7 +76,7 @@ def first_fetches(comments: DataFrame, arrival: Sequence[str] = ("arrival_id",))
 
 def drop_repeated_posts(comments: DataFrame) -> DataFrame:
     """The spam rule: of one user's equal texts under one video, only the earliest stays."""
-    return first_per_key(comments, ["uid", "bvid", "message"], ["rpid"])
+    return first_per_key(comments, _POST, ["rpid"])
 
 
 def comment_columns(comments: DataFrame, *extra: str) -> DataFrame:
@@ -87,6 +89,31 @@ def clean_comments(comments: DataFrame, arrival: Sequence[str] = ("arrival_id",)
     return comment_columns(drop_repeated_posts(first_fetches(comments, arrival)))
 
 
+def with_post_hash(comments: DataFrame) -> DataFrame:
+    """Add ``post``, by which the comments that may repeat each other are found without reading texts."""
+    return comments.withColumn("post", F.xxhash64(*_POST))
+
+
+def changed_comments(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """The fetches that survive cleaning only with a batch (``comes`` is true), or only without it.
+
+    Both are tables of ``first_fetches`` with ``post``; ``earlier`` may hold those of many batches. The
+    rules are applied again only to the posts that any fetch of the batch's comments belongs to.
+    """
+    fetches = earlier.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+    posts = scratch_table(touched_by(fetches, batch, "rpid").select("post").distinct())
+    members = join_spread(fetches.select("post", "rpid"), posts, ["post"], "left_semi", spread_by="rpid")
+    rivals = scratch_table(touched_by(fetches, members, "rpid"))
+
+    def survivors(known: DataFrame) -> DataFrame:
+        return touched_by(drop_repeated_posts(first_per_key(known, ["rpid"], ["arrival_id"])), posts, "post")
+
+    before, after = survivors(rivals.where("NOT is_new")), survivors(rivals)
+    coming = after.join(before, "arrival_id", "left_anti").withColumn("comes", F.lit(True))
+    going = before.join(after, "arrival_id", "left_anti").withColumn("comes", F.lit(False))
+    return coming.unionByName(going).drop("is_new")
+
+
 def clean_comments_online(comments: DataFrame) -> DataFrame:
     """The on-demand rule: a video keeps the first arrival of each valid text, whoever wrote it."""
     return first_per_key(valid_comments(comments), ["message", "bvid"], ["arrival_id"])

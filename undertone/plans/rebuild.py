@@ -2,12 +2,15 @@
 
 import logging
 
+from pyspark.sql import DataFrame
+
 from undertone import tables
 from undertone.operators import cleaning, quality, scoring
 from undertone.operators.sentiment import CURRENT_MODEL
 from undertone.operators.taxonomy import Taxonomy
 from undertone.plans import analysis, serving
 from undertone.plans.cleaning import write_cleaned_comments
+from undertone.plans.ondemand import RESULT_COLUMNS
 from undertone.sources.raw import RawTables
 from undertone.sources.store import Store
 
@@ -50,6 +53,12 @@ def serving_layer(store: Store, model_name: str = CURRENT_MODEL) -> None:
     serving.load_serving_tables(store, scored, scored, analyzed)
 
 
+def served_ranking(store: Store) -> DataFrame:
+    """Each served video's category, quality, scores and ranks."""
+    served = store.read(tables.VIDEOS).join(store.read(tables.VIDEO_SCORES), "bvid")
+    return served.select("bvid", "category", *RESULT_COLUMNS)
+
+
 def rebuild_all_layers(store: Store, raw: RawTables, chunk_size: int = analysis.COMMENTS_PER_CHUNK) -> None:
     """Run the stages that the last rebuild from these tables left unfinished, or else all of them."""
     stages = {

@@ -156,6 +156,16 @@ def check_serving_tables(store: Store) -> dict[str, Row]:
     return {total.name: total for total in totals}
 
 
+def replace_videos_and_scores(store: Store, videos: DataFrame, scores: DataFrame) -> DataFrame:
+    """Replace both tables and forget what derived from the earlier ones. Returns the stored videos."""
+    with store.transaction():
+        stored_videos = _refill(store, tables.VIDEOS, serving.serving_videos(videos))
+        _refill(store, tables.VIDEO_SCORES, serving.laid_out_by_rank(serving.serving_scores(scores)))
+        for outdated in (tables.ADDED_ON_DEMAND, tables.BASELINE_RANGES, tables.BASELINE_SCORES):
+            store.drop(outdated)
+        return stored_videos
+
+
 def load_serving_tables(
     store: Store, videos: DataFrame, scores: DataFrame, analyzed: DataFrame
 ) -> dict[str, dict[str, int]]:
@@ -165,12 +175,8 @@ def load_serving_tables(
     table's rows offered, rejected and written, and its number of videos.
     """
     with store.transaction():
-        stored_videos = _refill(store, tables.VIDEOS, serving.serving_videos(videos))
-        _refill(store, tables.VIDEO_SCORES, serving.laid_out_by_rank(serving.serving_scores(scores)))
-        _refill_comments(store, analyzed, stored_videos)
+        _refill_comments(store, analyzed, replace_videos_and_scores(store, videos, scores))
         totals = check_serving_tables(store)
-        for outdated in (tables.ADDED_ON_DEMAND, tables.BASELINE_RANGES, tables.BASELINE_SCORES):
-            store.drop(outdated)
     counts = {}
     for table, total in totals.items():
         offered = analyzed.count() if table == tables.COMMENTS else total.n_rows

@@ -35,6 +35,9 @@ ANONYMOUS_COMMENTS = "anonymous_comments"
 ANONYMOUS_SCORES = "anonymous_scores"
 
 # Kept current batch by batch
+DELIVERED_VIDEOS = "delivered_videos"
+DELIVERED_COMMENTS = "delivered_comments"
+DELIVERED_ANSWERS = "delivered_answers"
 FETCHED_COMMENTS = "fetched_comments"
 CRAWLED_VIDEOS = "crawled_videos"
 VIDEO_QUALITY = "video_quality"
