@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from undertone import tables
 from undertone.operators import cleaning as rules
 from undertone.operators.sentiment import CURRENT_MODEL, NEUTRAL_THRESHOLD
-from undertone.plans import analysis, cleaning, crawl, incremental, rebuild
+from undertone.plans import analysis, cleaning, crawl, incremental, rebuild, sharing, update
 from undertone.queries.layers import Layers
 from undertone.sources.landing import read_document_files, read_done_log
 from undertone.sources.raw import RawTables
@@ -68,6 +68,22 @@ def refresh_quality(spark: SparkSession, batch_dir: str, store_dir: str, batch_n
     return incremental.refresh_quality(Store(spark, store_dir), outputs, batch_no)
 
 
+def deliver_batch(spark: SparkSession, batch_dir: str, store_dir: str, batch_no: int) -> bool:
+    """Bring all layers of a store up to date with a batch, unless that batch is applied already.
+
+    The batch's folder holds its videos, comments and model outputs, and the taxonomy.
+    """
+    raw = Layers(spark, batch_dir, checked=True)
+    batch = update.Batch(*map(raw.read, ("raw_videos", "raw_comments", "model_outputs")))
+    return update.update_all_layers(Store(spark, store_dir), batch, batch_no, raw.taxonomy())
+
+
+def export_anonymous_folders(spark: SparkSession, folder: str, export_dir: str, salt: str = "") -> DataFrame:
+    """Copy the JSON files under a folder's ``videos`` and ``comments`` for sharing, without ids and names."""
+    by_kind = {kind: read_document_files(spark, f"{folder}/{kind}") for kind in sharing.KINDS}
+    return sharing.export_anonymous_files(by_kind, export_dir, salt)
+
+
 def analyze_stored_comments(
     spark: SparkSession,
     store_dir: str,

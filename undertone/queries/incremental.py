@@ -2,16 +2,20 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undertone import tables
 from undertone.operators.audits import recrawl_outcomes
 from undertone.plans import incremental as jobs
+from undertone.plans import rebuild, update
+from undertone.queries.layers import Layers
 from undertone.sources.raw import RawTables
 from undertone.sources.store import Store
 
 DEFAULT_CUTOFF = datetime(2025, 4, 1, tzinfo=timezone.utc)
+DEFAULT_SECOND_CUTOFF = datetime(2025, 6, 1, tzinfo=timezone.utc)
+_DELIVERED_AT = {"raw_videos": "fetched_at", "raw_comments": "fetched_at", "model_outputs": "scored_at"}
 
 
 def _split(rows: DataFrame, moment: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -52,3 +56,29 @@ def refresh_changed_quality(
         jobs.refresh_quality(store, batch, batch_no)
     changed = store.read(tables.VIDEO_QUALITY).where("batch_no = 2")
     return changed.select("bvid", "n_added", "previous_q", "quality_q", "comment_count_used")
+
+
+def update_all_layers(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    second_cutoff: datetime = DEFAULT_SECOND_CUTOFF,
+) -> DataFrame:
+    """Keep all layers current over three batches, the middle one late, and show what that one changed."""
+    layers, store = Layers(spark, data_dir, checked=True), Store(spark, store_dir)
+
+    def batch_of(moment: str) -> Column:
+        return F.when(F.col(moment) < cutoff, 1).when(F.col(moment) < second_cutoff, 2).otherwise(3)
+
+    def deliver(batch_no: int) -> None:
+        rows = {name: layers.read(name).where(batch_of(moment) == batch_no) for name, moment in _DELIVERED_AT.items()}
+        update.update_all_layers(store, update.Batch(**rows), batch_no, layers.taxonomy())
+
+    deliver(1)
+    deliver(3)
+    previous = store.read(tables.VIDEO_SCORES).selectExpr(
+        "bvid", "quality_q AS previous_q", "comment_count_used AS previous_count", "rank_dynamic AS previous_rank"
+    )
+    deliver(2)
+    return rebuild.served_ranking(store).join(previous, "bvid", "left")

@@ -3,8 +3,10 @@
 from undertone.queries.cleaning_sql import VALID_RECORDS
 from undertone.queries.scoring_sql import COMMENT_QUALITY, quality_of
 from undertone.queries.sentiment_sql import CURRENT_SENTIMENT
+from undertone.queries.serving_sql import REBUILD_ALL_LAYERS
 
 _CUTOFF = "TIMESTAMPTZ '2025-04-01 00:00:00+00'"
+_SECOND_CUTOFF = "TIMESTAMPTZ '2025-06-01 00:00:00+00'"
 
 INSERT_IGNORE_COMMENTS = f"""
 SELECT rpid, if(fetched_at < {_CUTOFF}, 1, 2) AS batch_no, arrival_id, bvid, like_count, message,
@@ -37,3 +39,15 @@ SELECT bvid, whole.comment_count_used - coalesce(earlier.comment_count_used, 0)
 FROM ({COMMENT_QUALITY}) whole LEFT JOIN ({quality_of(_SCORED_EARLIER)}) earlier USING (bvid)
 WHERE n_added > 0
 """
+
+_WITHOUT_MIDDLE_BATCH = ", ".join(
+    f"{table} AS (FROM {table} WHERE {moment} < {_CUTOFF} OR {moment} >= {_SECOND_CUTOFF})"
+    for table, moment in (("raw_videos", "fetched_at"), ("raw_comments", "fetched_at"), ("model_outputs", "scored_at"))
+)
+
+UPDATE_ALL_LAYERS = f"""
+SELECT whole.*, earlier.quality_q AS previous_q, earlier.comment_count_used AS previous_count,
+       earlier.rank_dynamic AS previous_rank
+FROM ({REBUILD_ALL_LAYERS}) whole
+LEFT JOIN (WITH {_WITHOUT_MIDDLE_BATCH} {REBUILD_ALL_LAYERS}) earlier USING (bvid)
+"""
