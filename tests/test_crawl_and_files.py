@@ -7,12 +7,13 @@ import json
 import os
 import random
 
+import pytest
+
 from tests.builders import comment, frame, raw_frame, response, rows_of
-from tests.compare import assert_same_rows
 from tests.faults import as_if_large, crash_after_writing
 from undertone import tables
 from undertone.commands import batch
-from undertone.operators import crawl, documents
+from undertone.operators import crawl, documents, skew
 from undertone.operators.taxonomy import Taxonomy
 from undertone.plans import cleaning
 from undertone.plans import crawl as jobs
@@ -188,7 +189,9 @@ def test_a_repair_changes_two_fields_and_nothing_the_second_time(spark, store, a
     assert again.where("status IN ('fixed', 'error')").isEmpty()
 
 
-def test_joined_range_rules_equal_inlined_ones(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
+def test_the_map_and_then_the_first_covering_rule_name_a_tid(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(1)
     starts = [draw.randrange(-300, 300) for _ in range(60)]
     ranges = [(start, start + draw.choice([-1, 0, 1, 2, 7, 8, 9])) for start in starts]
@@ -201,5 +204,10 @@ def test_joined_range_rules_equal_inlined_ones(spark):
     entries = raw_frame(spark, "category_map", [{"tid": 5, "sub_name": "sub", "main_name": "main"}])
     tids = [None, -(2**63), 2**62, 2**63 - 1, *range(-310, 310)]
     videos = frame(spark, "bvid string, tid bigint", [(str(tid), tid) for tid in tids])
-    joined = Taxonomy(entries, rules, max_inline_rules=10).match(videos)
-    assert_same_rows(joined, Taxonomy(entries, rules).match(videos))
+
+    def expected(tid):
+        covering = (f"rule {nth}" for nth, (low, high) in enumerate(ranges) if tid is not None and low <= tid < high)
+        return "main" if tid == 5 else next(covering, None)
+
+    matched = rows_of(Taxonomy(entries, rules).match(videos), "bvid", "main_name")
+    assert matched == sorted((str(tid), expected(tid)) for tid in tids)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from undertone.functions.identifiers import video_id_in
 from undertone.operators import cleaning, quality, scoring, sentiment
 from undertone.operators.selection import first_per_key, not_yet_in, touched_by
-from undertone.operators.serving import of_videos
-from undertone.operators.skew import join_spread
+from undertone.operators.skew import join_lookup, join_spread
 from undertone.sources.scratch import scratch_table
 
 
@@ -50,7 +49,8 @@ def analyzed_comments(videos: DataFrame, raw_comments: DataFrame, outputs: DataF
     Only those videos' texts are cleaned, and only their comments' answers are looked up.
     """
     # Copies of a row share its arrival_id, so the task that reads them is part of the salt.
-    fetches = of_videos(raw_comments, videos, "arrival_id, spark_partition_id()")
+    salt = "arrival_id, spark_partition_id()"
+    fetches = join_lookup(raw_comments, videos.select("bvid"), ["bvid"], "left_semi", spread_by=salt)
     cleaned = scratch_table(cleaning.clean_comments_online(fetches))
     answers = sentiment.one_per_comment(sentiment.margins(outputs, model=sentiment.CURRENT_MODEL))
     # This rule keeps an edited comment once per text, so even an rpid can be a hot key.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 1_000
+MAX_BROADCAST_BYTES = 16 << 20
+_BYTES_PER_FIELD = 24
 
 
 def join_spread(
@@ -50,6 +52,17 @@ def join_spread(
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, spread_by: str) -> DataFrame:
+    """As ``join_spread``, for a lookup that is cheap to read and usually small.
+
+    Its bytes are measured first. If they are few it is broadcast, and ``rows`` is read only once.
+    """
+    sizes = (f"{_BYTES_PER_FIELD}L + nvl(octet_length(string(`{name}`)), 0)" for name in lookup.columns)
+    if lookup.selectExpr(f"nvl(sum({' + '.join(sizes)}), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return join_spread(rows, lookup, key, how, spread_by)
+
+
 def max_salts(spark: SparkSession) -> int:
     """Enough salts for one key's rows to reach nearly every shuffle partition."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

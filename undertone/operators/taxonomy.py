@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.operators.skew import join_spread
+from undertone.operators.skew import join_lookup
+from undertone.sources.scratch import materialize
 
 # The site's words for "uncategorised" and "unknown sub-category".
 UNCATEGORISED = "未分类"
@@ -21,23 +22,19 @@ class Taxonomy:
 
     entries: DataFrame
     rules: DataFrame
-    max_inline_rules: int = 200
 
     def match(self, rows: DataFrame) -> DataFrame:
-        """Add ``matched_by`` (exact, range or null), ``main_name`` and ``sub_name`` for ``tid``."""
-        entries = self.entries.selectExpr("tid", "main_name AS _main", "sub_name AS _sub")
-        unknown = f"concat('{UNKNOWN_SUB_CATEGORY}(tid=', tid, ')')"
-        return (
-            self._with_rule_name(rows)
-            .join(entries, "tid", "left")
-            .selectExpr(
-                *rows.columns,
-                """CASE WHEN _main IS NOT NULL THEN 'exact'
-                        WHEN _rule_name IS NOT NULL THEN 'range' END AS matched_by""",
-                "coalesce(_main, _rule_name) AS main_name",
-                f"coalesce(_sub, if(_rule_name IS NOT NULL, {unknown}, NULL)) AS sub_name",
-            )
+        """Add ``matched_by`` (exact, range or null), ``main_name`` and ``sub_name`` for ``tid``.
+
+        Each distinct tid is resolved once, however many videos share it.
+        """
+        exact = self.entries.selectExpr("tid", "'exact' AS matched_by", "main_name", "sub_name")
+        unlisted = rows.select("tid").distinct().join(self.entries, "tid", "left").where("main_name IS NULL")
+        by_range = self._rule_per_tid(unlisted).selectExpr(
+            "tid", "'range'", "main_name", f"concat('{UNKNOWN_SUB_CATEGORY}(tid=', tid, ')')"
         )
+        named = join_lookup(rows, materialize(exact.union(by_range)), ["tid"], "left", spread_by="bvid")
+        return named.select(*rows.columns, "matched_by", "main_name", "sub_name")
 
     def lookup(self, videos: DataFrame) -> DataFrame:
         """As ``match``, but unmatched videos fall back to their ``tname``, so no name is null."""
@@ -64,17 +61,7 @@ class Taxonomy:
             }
         ).drop("matched_by", "main_name", "sub_name")
 
-    def _with_rule_name(self, rows: DataFrame) -> DataFrame:
-        """A few rules become one CASE expression; more than that are joined."""
-        rules = self.rules.orderBy("rule_id").take(self.max_inline_rules + 1)
-        if len(rules) > self.max_inline_rules:
-            return join_spread(rows, self._rule_per_tid(rows), ["tid"], "left", spread_by="bvid")
-        name = F.when(F.lit(False), "")
-        for rule in rules:
-            name = name.when(F.expr(f"tid >= {rule.tid_from} AND tid < {rule.tid_to}"), rule.main_name)
-        return rows.withColumn("_rule_name", name)
-
-    def _rule_per_tid(self, rows: DataFrame) -> DataFrame:
+    def _rule_per_tid(self, tids: DataFrame) -> DataFrame:
         """The range join as an equi-join, in which each tid tries its cell at every scale.
 
         A rule is filed under the power of two just above its length, where it spans two cells at
@@ -88,11 +75,7 @@ class Taxonomy:
                 "explode(sequence(shiftright(tid_from, scale), shiftright(tid_to - 1, scale))) AS cell",
             )
         )
-        probes = (
-            rows.select("tid")
-            .distinct()
-            .selectExpr("tid", "explode(sequence(0, 63)) AS scale")
-            .selectExpr("*", "shiftright(tid, scale) AS cell")
-        )
+        scales = tids.selectExpr("tid", "explode(sequence(0, 63)) AS scale")
+        probes = scales.selectExpr("*", "shiftright(tid, scale) AS cell")
         covered = probes.join(cells, ["scale", "cell"]).where("tid >= tid_from AND tid < tid_to")
-        return covered.groupBy("tid").agg(F.expr("min_by(main_name, rule_id) AS _rule_name"))
+        return covered.groupBy("tid").agg(F.expr("min_by(main_name, rule_id) AS main_name"))
