@@ -58,7 +58,8 @@ def test_no_files_give_an_empty_export(spark, empty_dir):
 
 def test_all_but_names_and_ids_stays_as_it_is_spelled():
     kept = r'"n": [0.10, 1e400, 123456789012345678901234567890, null], "half": "\ud800 好", "uid": 5'
-    assert anonymous_body(f'{{"a": [{{"b": {{"face": 1}}, "name": {{}}}}], {kept}}}') == f'{{"a": [{{"b": {{}}}}], {kept}}}'
+    exported = anonymous_body('{"a": [{"b": {"face": 1}, "name": {}}], ' + kept + "}")
+    assert exported == '{"a": [{"b": {}}], ' + kept + "}"
 
 
 def test_files_and_tables_share_their_pseudonyms(spark):

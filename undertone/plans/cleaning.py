@@ -18,11 +18,16 @@ log = logging.getLogger(__name__)
 
 
 def _replace_videos(store: Store, cleaned: DataFrame) -> int:
-    return count_written(tables.CLEANED_VIDEOS, store.replace(tables.CLEANED_VIDEOS, cleaned))
+    with store.transaction():
+        store.drop(tables.DELIVERED_VIDEOS)
+        written = store.replace(tables.CLEANED_VIDEOS, cleaned)
+    return count_written(tables.CLEANED_VIDEOS, written)
 
 
 def _replace_comments(store: Store, cleaned: DataFrame) -> int:
-    written = store.replace(tables.CLEANED_COMMENTS, laid_out_by_video(cleaned))
+    with store.transaction():
+        store.drop(tables.DELIVERED_COMMENTS)
+        written = store.replace(tables.CLEANED_COMMENTS, laid_out_by_video(cleaned))
     return count_written(tables.CLEANED_COMMENTS, written)
 
 

@@ -22,8 +22,9 @@ from undertone.schemas import ANALYZED_COMMENT, COMMENT, VIDEO
 from undertone.sources.scratch import scratch_table
 from undertone.sources.store import Store
 
-_BATCHES = "delivered batches"
+_BATCHES, _LAST_SERVED = "delivered batches", "served after the last batch"
 _ANALYZED = tables.analyzed_comments(sentiment.CURRENT_MODEL)
+_LAYERS = (tables.CLEANED_VIDEOS, tables.CLEANED_COMMENTS, _ANALYZED, *tables.SERVING_KEYS)
 
 
 @dataclass(frozen=True)
@@ -39,9 +40,10 @@ def update_all_layers(store: Store, batch: Batch, batch_no: int, taxonomy: Taxon
     """Fold a batch into all layers in one commit. False if that batch is applied already.
 
     Afterwards the tables are those that a rebuild from all rows delivered so far would give. A store
-    that was filled in another way is refused: it lacks the rows that cleaning has hidden.
+    whose layers another job wrote is refused: it lacks the rows that cleaning has hidden.
     """
-    if not store.n_applied(_BATCHES) and any(t in store for t in (tables.CLEANED_COMMENTS, _ANALYZED, tables.VIDEOS)):
+    remembers = tables.DELIVERED_VIDEOS in store and tables.DELIVERED_COMMENTS in store
+    if not remembers and any(table in store for table in _LAYERS):
         raise ValueError(f"{store.folder.path} wasn't filled by batches; deliver its rows to a new store first")
 
     def update() -> None:
@@ -51,6 +53,7 @@ def update_all_layers(store: Store, batch: Batch, batch_no: int, taxonomy: Taxon
         rebuild.scored_layer(store)
         _update_serving_tables(store, displaced, analyzed)
         store.merge_small_folders()
+        store.set_note(_LAST_SERVED, _served_paths(store))
 
     return store.apply_once(_BATCHES, batch_no, update)
 
@@ -90,9 +93,9 @@ def _update_analyzed_comments(store: Store, outputs: DataFrame, displaced: DataF
 def _update_serving_tables(store: Store, displaced: DataFrame, analyzed: DataFrame) -> None:
     """Publish the new comments of served videos, and all comments of videos that are served from now on.
 
-    As in a rebuild, videos that were only added on demand go.
+    If another job has changed these tables since the last batch, they are loaded anew, as in a rebuild.
     """
-    if tables.VIDEOS not in store or tables.ADDED_ON_DEMAND in store:
+    if store.note(_LAST_SERVED) != _served_paths(store):
         rebuild.serving_layer(store)
         return
     served, scored = store.read(tables.VIDEOS), store.read(tables.SCORED_VIDEOS)
@@ -104,6 +107,10 @@ def _update_serving_tables(store: Store, displaced: DataFrame, analyzed: DataFra
     check_serving_tables(store)
 
 
+def _served_paths(store: Store) -> list[str]:
+    return [path for table in (tables.VIDEOS, tables.COMMENTS) if table in store for path in store.paths(table)]
+
+
 def _remove(store: Store, table: str, displaced: DataFrame) -> None:
     stored = store.read(table)
     if not displaced.isEmpty():

@@ -30,10 +30,6 @@ COMMENTS = "comments"
 SERVING_KEYS = {VIDEOS: "bvid", VIDEO_SCORES: "bvid", COMMENTS: "rpid"}
 ADDED_ON_DEMAND = "added_on_demand"
 
-# Exports
-ANONYMOUS_COMMENTS = "anonymous_comments"
-ANONYMOUS_SCORES = "anonymous_scores"
-
 # Kept current batch by batch
 DELIVERED_VIDEOS = "delivered_videos"
 DELIVERED_COMMENTS = "delivered_comments"
