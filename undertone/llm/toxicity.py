@@ -4,7 +4,8 @@ A window of text is toxic if the toxic dictionary compresses it to very few byte
 than the ordinary dictionary does. Even a toxic document is mostly ordinary text, which has two
 consequences. The toxic dictionary is trained only on the windows that set toxic documents apart.
 And a window is a single word, since a longer one gains or loses more bytes by chance than a toxic
-word saves. The number and share of a document's toxic windows give its score.
+word saves. It is compressed whole and cut to its stem, so forms that no example has are found too.
+The number and share of a document's toxic windows give its score.
 """
 
 import math
@@ -30,6 +31,7 @@ _MIN_WINDOWS_TO_TRAIN = 8
 # Marks around a window make a match of all of it much shorter than a match of a part. The padding
 # is there because zstandard seeks no match in the last bytes, and stores tiny inputs as they are.
 _OPEN, _CLOSE, _PADDING = b"<([", b"])>", bytes(16)
+_STEM_LENGTHS, _ANY_ENDING = range(3, 9), "*"
 # The thresholds that calibration chooses from, the strictest first: (most excess, least saving).
 _THRESHOLDS = tuple(product((0, 1, 2), (4, 3, 2, 1, 0)))
 _STEPS_PER_UNIT = 16
@@ -40,11 +42,13 @@ class ToxicityModel:
     """Both dictionaries, the thresholds for a window, and logistic weights for a document.
 
     Under the toxic dictionary, a toxic window takes at most ``max_excess`` bytes more than a perfect
-    match does, and at least ``min_saving`` bytes less than under the ordinary one.
+    match does, and at least ``min_saving`` bytes less than under the ordinary one: either whole, or
+    cut to one of the ``stem_lengths``.
     """
 
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
+    stem_lengths: tuple[int, ...] = ()
     max_excess: int = 0
     min_saving: int = 1
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
@@ -57,11 +61,17 @@ def _windows(texts: pa.Array, folder: TextFolder) -> tuple[pa.Array, np.ndarray,
     return encoded.dictionary, encoded.indices.to_numpy(), pc.list_parent_indices(words).to_numpy()
 
 
+def _stems(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
+    """The distinct starts of some words, marked as open-ended, and for each word the number of its own."""
+    encoded = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode()
+    return pc.binary_join_element_wise(encoded.dictionary, _ANY_ENDING, ""), encoded.indices.to_numpy()
+
+
 class _WindowMeter:
     """Compresses each distinct window of some texts once. Build one per task."""
 
     def __init__(self, model: ToxicityModel):
-        self._folder = TextFolder(keep_digits=True)
+        self._folder, self._stem_lengths = TextFolder(keep_digits=True), model.stem_lengths
         # No window is further back in the dictionary than this one, so none costs more to match.
         gauge = _OPEN + b"A GAUGE" + _CLOSE
         self._toxic = self._compressor(gauge + model.toxic_dictionary)
@@ -88,18 +98,25 @@ class _WindowMeter:
     def count(self, texts: pa.Array, thresholds: Sequence[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of windows, and its number of toxic ones under each pair of thresholds."""
         distinct, window_of, text_of = _windows(texts, self._folder)
-        marked = pc.binary_join_element_wise(_OPEN, distinct.cast(pa.binary()), _CLOSE + _PADDING, b"")
+        verdicts = self._judge(distinct, thresholds)
+        for length in self._stem_lengths:
+            stems, stem_of = _stems(distinct, length)
+            verdicts |= self._judge(stems, thresholds)[:, stem_of]
+
+        suspects = verdicts.any(axis=0)[window_of]
+        windows, owners = window_of[suspects], text_of[suspects]
+        n_toxic = [np.bincount(owners[toxic[windows]], minlength=len(texts)) for toxic in verdicts]
+        return np.bincount(text_of, minlength=len(texts)), np.array(n_toxic)
+
+    def _judge(self, windows: pa.Array, thresholds: Sequence[tuple[int, int]]) -> np.ndarray:
+        """For each pair of thresholds, which windows are toxic."""
+        marked = pc.binary_join_element_wise(_OPEN, windows.cast(pa.binary()), _CLOSE + _PADDING, b"")
         inputs = marked.to_numpy(zero_copy_only=False)
         lengths = np.fromiter(map(len, map(self._toxic.compress, inputs)), np.int64)
         excess, saving = lengths - self._perfect, np.zeros(len(inputs), np.int64)
         short = excess <= max(max_excess for max_excess, _ in thresholds)
         saving[short] = np.fromiter(map(len, map(self._ordinary.compress, inputs[short])), np.int64) - lengths[short]
-
-        suspects = short[window_of]
-        windows, owners = window_of[suspects], text_of[suspects]
-        verdicts = ((excess[windows] <= most) & (saving[windows] >= least) for most, least in thresholds)
-        n_toxic = [np.bincount(owners[toxic], minlength=len(texts)) for toxic in verdicts]
-        return np.bincount(text_of, minlength=len(texts)), np.array(n_toxic)
+        return np.array([(excess <= most) & (saving >= least) for most, least in thresholds])
 
 
 def _features(n_toxic: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
@@ -121,7 +138,8 @@ def train_toxicity_model(
     """Learn from whole texts that are labelled toxic (true or 1) or not. Other columns are ignored.
 
     Windows are counted and thresholds are calibrated over all these texts. Each dictionary is
-    trained on the ``windows_per_dictionary`` most telling windows of its class.
+    trained on the ``windows_per_dictionary`` most telling words of its class, and the toxic one on up
+    to as many stems: starts of words that tell together, though each is too rare to tell alone.
 
     Rows with a null label are ignored, a null text is empty, and equal examples count once. Without
     examples of both classes no window is toxic, and every text gets the same score.
@@ -129,33 +147,57 @@ def train_toxicity_model(
     label = F.col(label_column).cast("boolean")
     rows = labelled.select(readable_text(text_column).alias("text"), label.alias("toxic"))
     examples = scratch_table(rows.where("toxic IS NOT NULL").distinct())
-    counts = materialize(_count_windows(examples).where("n_toxic + n_ordinary > 1"))
-    judged = _with_evidence(counts, examples.count())
+    n_examples = examples.count()
+
+    def strongest(windows: DataFrame, strength: str) -> list[str]:
+        return [row["window"] for row in windows.orderBy(F.desc(strength), "window").take(windows_per_dictionary)]
+
+    words = _with_evidence(_count_windows(examples), n_examples)
+    toxic = strongest(words.where("telling"), "evidence")
+    ordinary = strongest(words.where("NOT telling"), "n_ordinary")
+    starts = _with_evidence(_count_windows(examples, _STEM_LENGTHS, toxic), n_examples)
+    stems = strongest(_longest_starts(starts.where("telling")), "evidence")
+    stem_lengths = tuple(sorted({len(stem) - len(_ANY_ENDING) for stem in stems}))
+    model = ToxicityModel(_train_dictionary(toxic + stems), _train_dictionary(ordinary), stem_lengths)
+    return _calibrate(model, examples)
 
-    def dictionary(of_class: str, strength: str) -> bytes:
-        strongest = judged.where(of_class).orderBy(F.desc(strength), "window").take(windows_per_dictionary)
-        return _train_dictionary([_OPEN + row["window"].encode() + _CLOSE for row in strongest])
 
-    model = ToxicityModel(dictionary("telling", "evidence"), dictionary("NOT telling", "n_ordinary"))
-    return _calibrate(model, examples)
+def _count_windows(examples: DataFrame, stem_lengths: Sequence[int] = (), known: Sequence[str] = ()) -> DataFrame:
+    """In how many toxic and ordinary texts each recurring word is, or each start of the given lengths.
 
+    The ``known`` words are passed over, so that a start isn't blamed for a word that is toxic itself.
+    """
 
-def _count_windows(examples: DataFrame) -> DataFrame:
-    """In how many toxic and ordinary texts each window occurs that is short enough to be a word."""
+    def tally(distinct: pa.Array, window_of: np.ndarray, text_of: np.ndarray, labels: pa.Array) -> pa.RecordBatch:
+        once_per_text = pc.unique(window_of.astype(np.int64) * len(labels) + text_of).to_numpy()
+        windows, texts = np.divmod(once_per_text, len(labels))
+        toxic = labels.to_numpy(zero_copy_only=False)[texts]
+        totals = (np.bincount(windows[of_class], minlength=len(distinct)) for of_class in (toxic, ~toxic))
+        return pa.record_batch([distinct, *totals], names=["window", "n_toxic", "n_ordinary"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = TextFolder(keep_digits=True)
+        folder, passed_over = TextFolder(keep_digits=True), pa.array(known, pa.string())
         for part in (batch[rows] for batch in batches for rows in byte_slices(batch["text"])):
-            distinct, window_of, text_of = _windows(part["text"], folder)
-            once_per_text = pc.unique(window_of.astype(np.int64) * len(part) + text_of).to_numpy()
-            windows, texts = np.divmod(once_per_text, len(part))
-            toxic = part["toxic"].to_numpy(zero_copy_only=False)[texts]
-            totals = (np.bincount(windows[of_class], minlength=len(distinct)) for of_class in (toxic, ~toxic))
-            yield pa.record_batch([distinct, *totals], names=["window", "n_toxic", "n_ordinary"])
+            words, word_of, text_of = _windows(part["text"], folder)
+            counted = ~pc.is_in(words, passed_over).to_numpy(zero_copy_only=False)[word_of]
+            word_of, text_of = word_of[counted], text_of[counted]
+            if not stem_lengths:
+                yield tally(words, word_of, text_of, part["toxic"])
+            for length in stem_lengths:
+                stems, stem_of = _stems(words, length)
+                long_enough = pc.greater(pc.utf8_length(stems), length)
+                yield tally(stems, stem_of[word_of], text_of, part["toxic"]).filter(long_enough)
 
     partial = examples.mapInArrow(count, "window string, n_toxic long, n_ordinary long")
     totals = (F.sum(name).alias(name) for name in ("n_toxic", "n_ordinary"))
-    return partial.where("octet_length(window) <= 256").groupBy("window").agg(*totals)
+    counts = partial.where("octet_length(window) <= 256").groupBy("window").agg(*totals)
+    return materialize(counts.where("n_toxic + n_ordinary > 1"))
+
+
+def _longest_starts(starts: DataFrame) -> DataFrame:
+    """Leave out a start if one more character loses none of its toxic texts."""
+    shortened = starts.selectExpr(f"left(window, char_length(window) - 2) || '{_ANY_ENDING}' AS window", "n_toxic")
+    return starts.join(shortened, ["window", "n_toxic"], "left_anti")
 
 
 def _with_evidence(counts: DataFrame, n_examples: int) -> DataFrame:
@@ -174,12 +216,12 @@ def _with_evidence(counts: DataFrame, n_examples: int) -> DataFrame:
     return counts.withColumn("evidence", F.expr(" + ".join(terms))).withColumn("telling", telling)
 
 
-def _train_dictionary(windows: list[bytes]) -> bytes:
+def _train_dictionary(windows: list[str]) -> bytes:
     """What zstandard's trainer picks from the windows, and then the windows that it left out or cut."""
-    trained = b""
-    if len(windows) >= _MIN_WINDOWS_TO_TRAIN:
-        trained = zstandard.train_dictionary(_TRAINED_BYTES, windows, k=64, d=8, split_point=1.0).as_bytes()
-    return trained + b"".join(window for window in reversed(windows) if window not in trained)
+    marked, trained = [_OPEN + window.encode() + _CLOSE for window in windows], b""
+    if len(marked) >= _MIN_WINDOWS_TO_TRAIN:
+        trained = zstandard.train_dictionary(_TRAINED_BYTES, marked, k=64, d=8, split_point=1.0).as_bytes()
+    return trained + b"".join(window for window in reversed(marked) if window not in trained)
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
