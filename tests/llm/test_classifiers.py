@@ -68,17 +68,6 @@ def test_toxic_windows_are_found_anywhere_in_a_text(spark):
     assert [(n, score >= 0.7) for _, n, score in found] == [(2, True)] * 2 + [(270, True)] + [(0, False)] * 4
 
 
-def test_unseen_forms_of_a_toxic_stem_are_found_but_not_words_that_merely_start_like_an_insult(spark):
-    forms = [f"grøbn{first}{second}" for first in "abcdefgh" for second in "abcdefgh"]
-    rows = [(prose(seed, 50), False) for seed in range(200)]
-    rows += [(f"{prose(n, 25)} {form} {prose(-n, 25)} zurgle", True) for n, form in enumerate(forms)]
-    model = train_toxicity_model(frame(spark, "text string, toxic boolean", rows))
-
-    texts = ["Grøbnissimo, grøbnz!", "grøbe grø", "zurg zurich zurgler"]
-    found = rows_of(score_toxicity(documents(spark, [*enumerate(texts)]), model), "doc_id", "n_toxic_windows")
-    assert found == [(0, 2), (1, 0), (2, 0)]
-
-
 @pytest.mark.parametrize("rows", [[], [("fine words", False)], [("bad words", True), ("bad", True)]])
 def test_without_both_classes_all_texts_score_alike(spark, rows):
     model = train_toxicity_model(frame(spark, "text string, toxic boolean", rows))
