@@ -2,11 +2,13 @@
 
 import pytest
 
-from tests.builders import FIRST, SECOND, answer, comment, rows_of, video, write_raw_tables
+from tests.builders import FIRST, SECOND, answer, comment, frame, raw_frame, rows_of, video, write_raw_tables
 from tests.compare import assert_same_rows
 from tests.faults import crash_after_writing, watching_writes
 from undertone import tables
 from undertone.commands.batch import deliver_batch
+from undertone.plans.cleaning import write_cleaned_comments
+from undertone.plans.serving import delete_videos
 from undertone.queries.serving import rebuild_all_layers
 from undertone.sources.store import Store
 
@@ -64,3 +66,15 @@ def test_a_late_batch_displaces_and_frees_rows_all_or_nothing_and_once(spark, st
         assert_same_rows(updated.read(table), rebuilt.read(table).drop("updated_at"))
     with pytest.raises(ValueError, match="wasn't filled by batches"):
         deliver_batch(spark, later, rebuilt.folder.path, 1)
+
+
+def test_an_empty_batch_follows_a_deletion_but_no_batch_follows_a_new_cleaned_layer(spark, store_dir, later, empty_dir):
+    assert deliver_batch(spark, later, store_dir, 1)
+    delete_videos(Store(spark, store_dir), frame(spark, "bvid string", [(FIRST,)]))
+    assert published(spark, store_dir) == {}
+    assert deliver_batch(spark, empty_dir, store_dir, 2)
+    assert published(spark, store_dir) == {1: "同样的话", 6: "会被顶替"}
+
+    write_cleaned_comments(Store(spark, store_dir), raw_frame(spark, "raw_comments", EARLIER["raw_comments"]))
+    with pytest.raises(ValueError, match="wasn't filled by batches"):
+        deliver_batch(spark, empty_dir, store_dir, 3)
