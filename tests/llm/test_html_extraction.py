@@ -15,6 +15,8 @@ ONE, TWO, NOISE = prose(1, 40), prose(2, 30), prose(3, 200)
 FURNITURE = f"""<nav>{NOISE}</nav><aside><p>{NOISE}</aside><div class="cookie-notice">{NOISE}</div>
     <form><label>Mail</label><input><button>Go</button></form><div id=comments><article>{NOISE}</article></div>
     <div class="adSlot">{NOISE}</div><p hidden>x</p><script>a = "</p>" < 1</script><footer>{NOISE}</footer>"""
+STORY, MINOR_STORY = (f"<{tag}>Title</{tag}><p>{ONE}</p><p>{TWO}</p>" for tag in ("h1", "h2"))
+THREAD = "".join(f"<div class=c><b>reader{n}</b><p>{prose(10 + n, 40)}</div>" for n in range(8))
 LAYOUTS = {
     "article": f"<header><h1>Site</h1></header><article><h1>Title</h1><p>{ONE}<p>{TWO}</article>{FURNITURE}",
     "interrupted": f"<main><h1>Title</h1><p>{ONE}</p>{FURNITURE}<p>{TWO}<span class=ad><span>x</span>y</span></main>",
@@ -24,6 +26,19 @@ LAYOUTS = {
     "table": f"<table><tr><td><a href=/>Home</a><td><h2>Title</h2><p>{ONE}<p>{TWO}<td>Visit us</table>",
     "sections": f"<div class=x><h1>Title</h1><section><p>{ONE}</section><section><p>{TWO}</section></div>",
     "form around all": f"<form><div class=menu>Home</div><div><h1>Title</h1><p>{ONE}<p>{TWO}</div></form>",
+    "split by an advert": f"""<div id=w><div><a href=/>Home</a></div><div class=t><h1>Title</h1><p>{ONE}</div>
+        <div class=ad>{NOISE}</div><div class=t><p>{TWO}</div><div class=bottom>(c) us</div></div>""",
+    "bare body": f"<div><a href=/>Home</a> | <a href=/a>About</a></div>{STORY}<p><a href=/i>Imprint</a>",
+    "nested comments": f"<article>{STORY}<div><article><p>{NOISE}</article></div></article>",
+    "announced comments": f"<main><div>{STORY}</div><section><h2>Comments (1)</h2><article>{NOISE}</article></section>",
+    "unmarked thread": f"<div class=a>{STORY}</div><div class=b>{THREAD}</div>",
+    "teaser": f"<main><article>{STORY}</article><article><h3>Next</h3><p>{ONE}</article></main>",
+    "joined names": f"<main>{STORY}<div class=cookiebanner>{ONE}</div><div id=usercomments>{ONE}</div></main>",
+    "short names": f"<div><div class=side><p>{NOISE}</div><div>{STORY}<p aria-hidden=true>x</div></div>",
+    "harmless names": f"<h1>Title</h1><p class='commentary side-by-side'>{ONE}<p><span class=search-hit>{TWO}</span>",
+    "named after its state": f"<article class='post comments-open'>{MINOR_STORY}</article>{FURNITURE}",
+    "named after its sidebar": f"<div class=sidebar-right><article>{MINOR_STORY}</article>{FURNITURE}</div>",
+    "named boxes only": f"<div class=layout-sidebar><div id=content>{MINOR_STORY}</div><div id=sidebar>{NOISE}</div>",
 }
 
 
@@ -38,10 +53,12 @@ def test_layouts(layout):
         ("<p> a &amp;amp; &#x41;\n\t<b>b</b>c<br>d </p><p></p>e", "a &amp; A bc d\ne"),
         ('<P title="a>b">1 < 2<!-- <p>no</p> --></div></span><p>open <!-- never closed', "1 < 2\nopen"),
         ("<nav>only a menu</nav>", ""),
+        (f"<article></article><div class=sidebar><div class=content>{NOISE}</div></div>{FURNITURE}", ""),
+        ("<article><p>See<ul><li><a href=/a>one</a><li><a href=/b>two</a></ul></article>", "See\none\ntwo"),
         ("<div>" * 50_000 + "deep", "deep"),
         ("x&#" + "9" * 5000 + ";" + "<a " * 100_000, "x\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=["entities", "broken", "furniture only", "deep", "hostile"],
+    ids=["entities", "broken", "furniture only", "empty article", "links in an article", "deep", "hostile"],
 )
 def test_markup(page, text):
     assert ScoredPage(page).text() == text

@@ -7,14 +7,14 @@ container, Spark counts the votes per host, and every page is read again under t
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.llm.frames import readable_text
-from undertone.llm.html_outline import Element, Outline
+from undertone.llm.html_furniture import readable_elements
+from undertone.llm.html_outline import Block, Element, Outline
 from undertone.llm.texts import each_text
 from undertone.llm.url_filter import url_host
 from undertone.operators.selection import top_per_key
@@ -28,6 +28,9 @@ _PATH_STEPS = 6
 _FROM_PARAGRAPH, _FROM_SECTION = 0.9, 0.6
 # What a container's score is multiplied by if it is an <article>, or named like one.
 _ARTICLE_TAG_BONUS, _ARTICLE_NAME_BONUS = 2.0, 1.3
+# The weight of prose that shares its container with the headline, and of a post in a thread.
+_BESIDE_HEADLINE, _IN_THREAD = 1.5, 0.1
+_MIN_POSTS, _MAX_BYLINE_CHARS = 3, 40
 
 
 class ScoredPage:
@@ -35,7 +38,7 @@ class ScoredPage:
 
     def __init__(self, page: str):
         outline = Outline(page)
-        self._blocks, self._readable = outline.blocks, _readable_elements(outline)
+        self._blocks, self._readable = outline.blocks, readable_elements(outline)
         self._scores = self._score(outline.elements)
         self._containers: dict[str, list[Element]] = {}
         steps = {None: ()}
@@ -46,11 +49,11 @@ class ScoredPage:
 
     def _score(self, elements: list[Element]) -> Counter:
         """Characters of prose, which count for less the deeper they lie in further containers."""
-        scores = Counter()
-        for block in self._blocks:
-            scores[block.element] += block.prose * (block.element in self._readable)
+        scores, posts = self._own_prose(elements), self._posts(elements)
         prose = scores.copy()
         for element in reversed(elements):
+            if element in posts:
+                scores[element] *= _IN_THREAD
             share = _FROM_PARAGRAPH if self._is_paragraph(element) else _FROM_SECTION
             scores[element.parent] += scores[element] * (share if element.is_container else 1)
             prose[element.parent] += prose[element]
@@ -60,6 +63,27 @@ class ScoredPage:
                 scores[element] *= _ARTICLE_NAME_BONUS
         return scores
 
+    def _own_prose(self, elements: list[Element]) -> Counter:
+        container_of, prose = {}, Counter()
+        for element in elements:
+            container_of[element] = element if element.is_container else container_of[element.parent]
+        blocks = self._readable_blocks(0, len(self._blocks))
+        headed = {container_of[block.element] for block in blocks if block.element.tag == "h1"}
+        for block in blocks:
+            prose[block.element] += block.prose * (_BESIDE_HEADLINE if container_of[block.element] in headed else 1)
+        return prose
+
+    def _posts(self, elements: list[Element]) -> set[Element]:
+        """Boxes that look like a thread: several siblings of one name, each opening with a byline."""
+        boxes = (box for box in elements if box.tag == "div" and box.stop - box.start > 1)
+        openings = ((box, self._blocks[box.start]) for box in boxes)
+        signed = [box for box, line in openings if len(line.text) <= _MAX_BYLINE_CHARS and not line.element.is_heading]
+        n_alike = Counter((box.parent, box.name) for box in signed)
+        return {box for box in signed if n_alike[box.parent, box.name] >= _MIN_POSTS}
+
+    def _readable_blocks(self, start: int, stop: int) -> list[Block]:
+        return [block for block in self._blocks[start:stop] if block.element in self._readable]
+
     def _is_paragraph(self, element: Element) -> bool:
         return element.stop - element.start == 1 and self._blocks[element.start].element is element
 
@@ -81,12 +105,15 @@ class ScoredPage:
             # Without a class, one path also fits the other boxes of a layout.
             chosen = [box for box in chosen if 4 * self._scores[box] >= self._scores[best]]
 
-        texts, done = [], 0
+        parts, done = [], 0
         for box in chosen:
-            start = max(box.start - self._follows_its_heading(box), done)
-            texts += (block.text for block in self._blocks[start : box.stop] if block.element in self._readable)
+            parts.append(self._readable_blocks(max(box.start - self._follows_its_heading(box), done), box.stop))
             done = max(done, box.stop)
-        return "\n".join(texts)
+        if best.tag == "article":
+            # Beside the article with the headline, others are teasers or comments.
+            parts = [part for part in parts if any(block.element.tag == "h1" for block in part)] or parts
+        blocks = [block for part in parts for block in part]
+        return "\n".join(block.text for block in (blocks if best.article else _without_outer_links(blocks)))
 
     def _follows_its_heading(self, box: Element) -> bool:
         if not 0 < box.start < box.stop or self._blocks[box.start].element.tag == "h1":
@@ -94,30 +121,10 @@ class ScoredPage:
         return box.start > box.parent.start and self._blocks[box.start - 1].element.is_heading
 
 
-def _readable_elements(outline: Outline) -> set[Element]:
-    """All but furniture and what lies in it. The headings in an article's own header stay."""
-    prose = [0, *accumulate(block.prose for block in outline.blocks)]
-    headlines = [0, *accumulate(block.element.tag == "h1" for block in outline.blocks)]
-
-    def wraps_the_article(element: Element) -> bool:
-        """As a form around a whole page does, or a box that is named after the sidebar within it."""
-        inside = prose[element.stop] - prose[element.start]
-        has_headline = headlines[element.stop] > headlines[element.start]
-        least = 0.25 if has_headline and not element.header else 0.9 if element.tag == "form" else None
-        return element.is_container and least is not None and inside >= max(100, least * prose[-1])
-
-    readable, in_article, in_article_header = {None}, set(), set()
-    for element in outline.elements:
-        if element.article or element.parent in in_article:
-            in_article.add(element)
-        if element.parent in readable:
-            if not element.furniture or wraps_the_article(element):
-                readable.add(element)
-            elif element.header and element in in_article:
-                in_article_header.add(element)
-        elif element.parent in in_article_header and not element.furniture:
-            (readable if element.is_heading else in_article_header).add(element)
-    return readable
+def _without_outer_links(blocks: list[Block]) -> list[Block]:
+    """Where nothing marks the article's bounds, the rows of links before and after it are menus."""
+    texts = [at for at, block in enumerate(blocks) if block.prose or block.element.tag == "h1"]
+    return blocks[texts[0] : texts[-1] + 1] if texts else []
 
 
 def elect_host_paths(

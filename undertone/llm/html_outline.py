@@ -32,6 +32,13 @@ _FURNITURE_WORDS = frozenset(
     comment comments commentlist replies reply respond disqus""".split()
 )
 _ARTICLE_WORDS = frozenset("article post entry story content main".split())
+# Furniture words that count even when run together with others, and those that count only as a whole name.
+_FURNITURE_STEM = re.compile("sidebar|footer|navbar|breadcrumb|cookie|newsletter|advert|comment(?!ar)")
+_FURNITURE_NAMES = frozenset("side rail foot bottom".split())
+# Furniture words that mean something else within a sentence, such as a search hit or a remark in code.
+_HARMLESS_INLINE = frozenset("comment search alert header related reply side rail foot bottom".split())
+# Furniture that a layout's outer boxes are often named after, as in "page sidebar-right".
+_LAYOUT_WORDS = frozenset("nav navbar navigation menu header footer sidebar aside widget ad ads".split())
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
@@ -40,7 +47,9 @@ _MARKUP = re.compile(
 )
 _END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _NOT_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_STATE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|is|tag|category)[-_]\S*")
+_STATE_CLASS = re.compile(
+    r"(?<![a-z])(?:has|with|no|is|tag|category)[-_]\S*|(?<!\S)\S*[-_](?:open|closed|enabled|disabled)(?!\S)"
+)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
@@ -49,7 +58,10 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``name`` is the tag with its first class or its id, without digits. It holds blocks [start, stop)."""
+    """``name`` is the tag with its first class or its id, without digits. It holds blocks [start, stop).
+
+    Furniture ``may_be_layout`` if nothing marks it but a name that a box around the article could have too.
+    """
 
     tag: str
     name: str
@@ -57,6 +69,7 @@ class Element:
     furniture: bool = False
     header: bool = False
     article: bool = False
+    may_be_layout: bool = False
     start: int = 0
     stop: int = 0
     n_nested: int = 0
@@ -72,7 +85,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """Text between block-level tags. ``prose`` counts its characters outside of links."""
+    """Text between block-level tags. ``prose`` counts its characters outside of links, but for mere separators."""
 
     text: str
     prose: int
@@ -93,18 +106,30 @@ def _element(tag: str, markup: str) -> Element:
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     labels = _STATE_CLASS.sub("", " ".join([*names, attributes.get("role", ""), attributes.get("itemprop", "")]))
     words = {word.lower() for word in _WORD.findall(labels)}
-    hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-    # The id of a heading usually repeats its text, and code listings call their remarks comments.
-    marks = set() if tag in _HEADINGS else words & _FURNITURE_WORDS - ({"comment"} if tag == "span" else set())
+    hidden, marks = _is_hidden(attributes), _furniture_marks(tag, labels.lower(), words)
     return Element(
         tag,
         name=f"{tag}.{_DIGITS.sub('', names[0]).lower()[:40]}" if names and tag != "body" else tag,
         furniture=bool(by_tag.furniture or marks or hidden),
         header=not hidden and marks <= {"header"} and (by_tag.header or bool(marks)),
         article=by_tag.article or not words.isdisjoint(_ARTICLE_WORDS),
+        may_be_layout=bool(marks) and marks <= _LAYOUT_WORDS and not (by_tag.furniture or hidden),
     )
 
 
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    by_style = _INVISIBLE.search(attributes.get("style", ""))
+    return bool(by_style) or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
+def _furniture_marks(tag: str, labels: str, words: set[str]) -> set[str]:
+    """What in an element's labels names furniture. A heading's id only repeats its text."""
+    if tag in _HEADINGS:
+        return set()
+    marks = {*(words & _FURNITURE_WORDS), *_FURNITURE_STEM.findall(labels), *(_FURNITURE_NAMES & {labels.strip()})}
+    return marks if tag in _BLOCKS else marks - _HARMLESS_INLINE
+
+
 class Outline:
     """``elements`` are the block-level ones and inline furniture, parents first, under one root."""
 
@@ -112,7 +137,7 @@ class Outline:
         self.blocks: list[Block] = []
         self.elements = [Element("body", "body")]
         self._top, self._n_open = self.elements[0], Counter()
-        self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._pieces, self._unlinked, self._in_link = [], [], False
 
         at = 1 if page.startswith("\N{BYTE ORDER MARK}") else 0
         while markup := _MARKUP.search(page, at):
@@ -134,13 +159,20 @@ class Outline:
         if self._top.tag in _BLOCKS:
             decoded = html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self._pieces.append(decoded)
-            self._link_chars += self._in_link * len(decoded)
+            if not self._in_link:
+                self._unlinked.append(decoded)
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             holder = self._top if self._top.tag in _BLOCKS else self._top.parent
-            self.blocks.append(Block(text, max(len(text) - self._link_chars, 0), holder))
-        self._pieces, self._link_chars = [], 0
+            self.blocks.append(Block(text, self._prose_in(text), holder))
+        self._pieces, self._unlinked = [], []
+
+    def _prose_in(self, text: str) -> int:
+        if len(self._unlinked) == len(self._pieces):
+            return len(text)
+        unlinked = " ".join("".join(self._unlinked).split())
+        return len(unlinked) if any(map(str.isalnum, unlinked)) else 0
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag == "br":
