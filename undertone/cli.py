@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -70,10 +70,10 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(option, type=convert, default=parameter.default, help="%(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("undertone")
     choices = parser.add_subparsers(required=True, metavar="command")
-    for name, command in commands().items():
+    for name, command in (offered or commands()).items():
         description = inspect.getdoc(command)
         sub = choices.add_parser(name, help=description.splitlines()[0], description=description)
         sub.set_defaults(command=command)
@@ -85,8 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the ``offered`` commands, by default those of ``commands``."""
+    given = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("undertone").setLevel(logging.INFO)
     arguments = []
