@@ -114,6 +114,10 @@ def test_spread_join_splits_the_hot_key(rows):
     assert largest_share(join_spread(rows, lookup, ["key"], "inner", "id", rows_per_salt=50)) < 0.15
 
 
+def test_a_key_is_hot_once_it_outweighs_a_partitions_share(rows):
+    assert largest_share(join_spread(rows, rows.select("key").distinct(), ["key"], "inner", "id")) < 0.25
+
+
 def test_spread_join_refuses_to_return_its_copies(rows):
     with pytest.raises(ValueError, match="copies"):
         join_spread(rows, rows, ["key"], "full", "id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 10_000
+MIN_ROWS_PER_SALT = 100
 MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_BYTES = 16 << 20
 _BYTES_PER_FIELD = 24
@@ -26,25 +27,17 @@ def join_spread(
     checkpoint. Each gets salts in proportion to its rows, and only its ``lookup`` rows are copied
     to them. A row's salt is the hash of its id ``spread_by``, which a retried task repeats exactly.
     Any other key has few rows, or less than ``1 / MAX_HOT_KEYS`` of all, and joins as usual.
+    A salt takes about ``rows_per_salt`` rows, or a partition's even share of all rows if that is less.
 
     For rows that are costly to compute, the keys can be ``counted_in`` the table that they derive from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
     key_hash = f"xxhash64({', '.join(key)})"
-    heaviest = (
-        (rows if counted_in is None else counted_in)
-        .groupBy(F.expr(key_hash))
-        .count()
-        .where(f"count >= {2 * rows_per_salt:d}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not heaviest:
+    salts = _salts_of_hot_keys(rows if counted_in is None else counted_in, key_hash, rows_per_salt)
+    if not salts:
         return rows.join(lookup, list(key), how)
 
-    most = max_salts(rows.sparkSession)
-    salts = {f"{hashed}L": min(n_rows // rows_per_salt, most) for hashed, n_rows in heaviest}
     pairs = ", ".join(f"{hashed}, {n_salts}" for hashed, n_salts in salts.items())
     n_salts = f"if({key_hash} IN ({', '.join(salts)}), map({pairs})[{key_hash}], 1)"
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {n_salts}) AS _salt")
@@ -52,6 +45,17 @@ def join_spread(
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def _salts_of_hot_keys(rows: DataFrame, key_hash: str, rows_per_salt: int) -> dict[str, int]:
+    """The number of salts of each key that needs several, by its hash as an SQL literal."""
+    counts = rows.selectExpr(f"{key_hash} AS hashed").rollup("hashed").count()
+    frequent = counts.where(F.col("count") >= 2 * min(rows_per_salt, MIN_ROWS_PER_SALT))
+    # The total of all rows has a null hash, and so comes first.
+    heaviest = dict(frequent.orderBy(F.desc("count"), "hashed").take(1 + MAX_HOT_KEYS))
+    even_share = heaviest.pop(None, 0) // _n_partitions(rows.sparkSession)
+    per_salt, most = min(rows_per_salt, max(even_share, MIN_ROWS_PER_SALT)), max_salts(rows.sparkSession)
+    return {f"{hashed}L": min(n // per_salt, most) for hashed, n in heaviest.items() if n >= 2 * per_salt}
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, spread_by: str) -> DataFrame:
     """As ``join_spread``, for a lookup that is cheap to read and usually small.
 
@@ -65,4 +69,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
 
 def max_salts(spark: SparkSession) -> int:
     """Enough salts for one key's rows to reach nearly every shuffle partition."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * _n_partitions(spark)
+
+
+def _n_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
