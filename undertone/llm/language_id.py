@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from undertone.llm.frames import broadcast_if_few, readable_text, with_fields
 from undertone.llm.texts import TextFolder, each_text
-from undertone.operators.selection import first_per_key, top_per_key
+from undertone.operators.numbering import number_rows
+from undertone.operators.selection import first_per_key
 from undertone.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -110,9 +111,13 @@ def _inverse_document_frequencies(known: DataFrame) -> np.ndarray:
 
 
 def _sample(known: DataFrame, texts_per_language: int) -> DataFrame:
-    """The texts are picked by their digests, so only the picked ones are shuffled."""
+    """The texts are picked by their digests, so only the picked ones are shuffled.
+
+    Digests are numbered in even slices. A top-k would send k from every partition to a language's one task.
+    """
     key, hashed = ["language", "digest"], known.withColumn("digest", F.xxhash64("text"))
-    picked = top_per_key(hashed.select(*key).distinct(), ["language"], ["digest"], texts_per_language)
+    numbered = number_rows(hashed.select(*key).distinct(), ["language"], ["digest"])
+    picked = numbered.where(F.col("row_index") <= texts_per_language).select(*key)
     return first_per_key(hashed.join(broadcast_if_few(materialize(picked)), key, "left_semi"), key, ["digest"])
 
 
