@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from undertone.llm.edit_matching import EditMatcher
 from undertone.llm.frames import broadcast_if_few, document_key, readable_text, spare_name
-from undertone.llm.texts import TextFolder, each_text
+from undertone.llm.texts import TextFolder, each_text, release_memory
 from undertone.operators.numbering import number_rows
 from undertone.sources.scratch import materialize, materialize_measured, scratch_table
 
@@ -132,5 +132,6 @@ def _matches(item_ids: dict[str, int | None], search: LeakSearch) -> Column:
 
         for texts in batches:
             yield pa.array([in_text(folder.fold(text)) for text in each_text(texts)], pa.list_(match_type))
+        release_memory()
 
     return matches("text")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.llm.frames import broadcast_if_few, readable_text, with_fields
-from undertone.llm.texts import TextFolder, each_text
+from undertone.llm.texts import TextFolder, each_text, release_memory
 from undertone.operators.numbering import number_rows
 from undertone.operators.selection import first_per_key
 from undertone.sources.scratch import materialize
@@ -185,6 +185,7 @@ def _nearest(model: LanguageModel, text: Column) -> Column:
         folder = TextFolder(keep_digits=False)
         for texts in batches:
             yield pa.array([place(folder.code_points(text)) for text in each_text(texts)], pa.struct(fields))
+        release_memory()
 
     return nearest(text)
 

@@ -1,5 +1,6 @@
 """Handling the texts of an Arrow batch inside a task."""
 
+import ctypes
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -25,6 +26,17 @@ def byte_slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Call it at the end of a task that has read many texts.
+
+    Spark keeps a Python worker for later tasks. Its allocators would hold on to their peak through
+    the stages between, in which the JVM needs the executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 class TextFolder:
     """Reduces a text to its words in lower case, each with one space before and after it.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from undertone.llm.frames import readable_text
-from undertone.llm.texts import byte_slices
+from undertone.llm.texts import byte_slices, release_memory
 
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _UNCUT_TOKEN = re.compile(r"<[A-Za-z_|]+>")
@@ -143,6 +143,7 @@ def cut_into_pieces(
         for part in (batch[rows] for batch in batches for rows in byte_slices(batch["text"])):
             ids, ends = shared.value["encoder"].encode(part["text"])
             yield _pieces(part["doc_id"], np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1, max_tokens)
+        release_memory()
 
     texts = documents.select(F.col(id_column).cast("long"), readable_text(text_column)).toDF("doc_id", "text")
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
