@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.operators.skew import max_salts
@@ -56,11 +56,12 @@ def with_group_totals(
 ) -> DataFrame:
     """Give each row totals of its group, such as ``first=(F.min, "id")``, for groups of any size.
 
-    A window would gather a group in one task. Here only one partial total per salt meets there, so
-    the functions must be able to merge their own results, as ``min``, ``max`` and ``sum`` can.
+    A window would gather a group in one task. Here only one partial total per partition meets there,
+    so the functions must be able to merge their own results, as ``min``, ``max`` and ``sum`` can.
     Key columns must not be null.
     """
-    spread, group = salted(rows, spread_by), Window.partitionBy(*key)
+    spread = salted(rows, spread_by)
     partial = spread.groupBy(*key, "salt").agg(*(of(value).alias(name) for name, (of, value) in totals.items()))
-    merged = partial.withColumns({name: of(name).over(group) for name, (of, _) in totals.items()})
-    return spread.join(merged, [*key, "salt"]).drop("salt")
+    merges = (of(name).alias(name) for name, (of, _) in totals.items())
+    merged = partial.groupBy(*key).agg(F.collect_list("salt").alias("salt"), *merges)
+    return spread.join(merged.withColumn("salt", F.explode("salt")), [*key, "salt"]).drop("salt")
