@@ -67,7 +67,7 @@ class Layers(RawTables):
 
     def new_scores(self) -> DataFrame:
         """Quality and scores of the videos that were fetched on demand but never crawled."""
-        stored = self.counters()
+        stored = scratch_table(self.counters())
         new = ondemand.new_videos(self.read("ondemand_videos"), stored).selectExpr(*stored.columns)
         return ondemand.score_new_videos(new, self.online_comments(), scoring.counter_ranges(stored))
 
