@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
@@ -26,6 +26,7 @@ def component_minima(nodes, pairs):
 def without_repeated_runs(texts: dict, min_chars: int) -> dict:
     """Tries every run of lines against everything that starts before it, in a trie of all suffixes."""
     earlier, results = {}, {}
+    counts = Counter(line.strip(" \t\r") for text in texts.values() for line in (text or "").split("\n"))
     for doc_id, text in sorted(texts.items()):
         raw = (text or "").split("\n")
         lines = [(number, line.strip(" \t\r")) for number, line in enumerate(raw) if line.strip(" \t\r")]
@@ -35,8 +36,10 @@ def without_repeated_runs(texts: dict, min_chars: int) -> dict:
             for _, line in lines[start:]:
                 known += line in node
                 node = node.setdefault(line, {})
-            if sum(len(line) for _, line in lines[start : start + known]) >= min_chars:
+            if sum(len(line) for _, line in lines[start : start + known]) >= min_chars or known == len(lines):
                 going.update(range(start, start + known))
+            if known and counts[lines[start][1]] >= 3 and any(map(str.isalnum, lines[start][1])):
+                going.add(start)
         numbers = {lines[place][0] for place in going}
         for place in going & {place - 1 for place in going}:
             numbers.update(range(lines[place][0], lines[place + 1][0]))

@@ -57,6 +57,20 @@ def test_odd_rows_have_defined_results(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_short_copies_go_if_they_are_frequent_or_whole_texts(spark):
+    cases = [
+        (1, "one\nAll rights reserved.\n}\nYes.\nHi\nthere", "one\nAll rights reserved.\n}\nYes.\nHi\nthere"),
+        (2, "two\nAll rights reserved.\n}\n版权", "two\n}\n版权"),
+        (3, "All rights reserved.\nthree\n}\n版权\n版权", "three\n}"),
+        *[(4, "four\nYes.", "four\nYes.")] * 3,
+        *[(5, "Hi\n\nthere", "")] * 2,
+        (6, "Bye", "Bye"),
+        (7, "Bye", ""),
+    ]
+    cleaned = remove_repeated_lines(documents(spark, [case[:2] for case in cases]))
+    assert rows_of(cleaned, "doc_id", "text") == [(doc_id, text) for doc_id, _, text in cases]
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 

@@ -6,7 +6,8 @@
    documents is, one member goes on.
 3. The suffixes of the remaining stretches are sorted. Those that start with the same run of lines
    form an LCP interval, in which all but the earliest are later copies of that run.
-4. Copies that overlap or touch merge into maximal runs, which are cut out of the texts.
+4. Short runs are counted directly. Their later copies go if they are frequent lines or whole texts.
+5. Copies that overlap or touch merge into maximal runs, which are cut out of the texts.
 
 Only line ids move until the last step, which shuffles the texts at most once.
 """
@@ -14,14 +15,16 @@ Only line ids move until the last step, which shuffles the texts at most once.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from undertone.llm.frames import document_key, spare_name
+from undertone.llm.frames import document_key, spare_name, with_group_totals
 from undertone.llm.suffix_array import suffix_array
 from undertone.operators.numbering import number_rows
 from undertone.operators.selection import first_per_key
 from undertone.operators.skew import join_spread
-from undertone.sources.scratch import materialize, scratch_table
+from undertone.sources.scratch import materialize, materialize_measured, scratch_table
 
 MIN_RUN_CHARS = 50
+# Two short lines can be equal by chance; from the third occurrence on, a line is boilerplate.
+FREQUENT_FROM = 3
 
 
 def remove_repeated_lines(
@@ -30,13 +33,17 @@ def remove_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     runs_column: str | None = "removed_runs",
+    frequent_from: int = FREQUENT_FROM,
 ) -> DataFrame:
-    """Delete every run of lines with at least ``min_chars`` characters that also starts earlier.
+    """Delete the runs of lines that also start earlier, unless they may be equal by chance.
+
+    A later copy goes if it has at least ``min_chars`` characters. However short, it also goes if it is
+    a whole text, or a line with a letter or digit that occurs at least ``frequent_from`` times in all.
 
     Earlier means in a document with a smaller id, or further up in the same one. Lines end at
     ``\\n`` and compare without the spaces, tabs and carriage returns around them. Blank lines don't
-    interrupt a run, and go only where the lines on both sides go. A short common line such as ``}``
-    thus stays unless it is part of a longer repeat; with ``min_chars=1`` every repeated line goes.
+    interrupt a run, and go only where the lines on both sides go. A line without words such as ``}``
+    stays unless it is part of a run that goes; with ``min_chars=1`` every repeated line goes.
 
     Returns all rows and columns, with the text rewritten. Unless it is ``None``, ``runs_column`` is
     added or replaced: the ``first`` and ``last`` line number, from 0, of each deleted run.
@@ -48,7 +55,10 @@ def remove_repeated_lines(
         raise ValueError("min_chars must be at least 1")
     key, text = document_key(id_column, text_column), F.col(text_column)
     lines = scratch_table(_lines(documents.select(key.alias("doc"), text.alias("text"))))
-    runs = scratch_table(_merge_into_runs(_later_copies(lines, min_chars)))
+    lines_of_short_text = F.when(F.col("whole") & (F.col("chars") < min_chars), F.size("lines"))
+    stretches, most_lines = materialize_measured(_stretches(lines), F.max(lines_of_short_text))
+    short_copies = _later_short_copies(_short_runs(stretches, min_chars, most_lines or 1), frequent_from)
+    runs = scratch_table(_merge_into_runs(_later_long_copies(stretches, min_chars).union(short_copies)))
 
     found = spare_name(documents)
     removed = F.coalesce(F.col(found)["runs"], F.array())
@@ -60,35 +70,70 @@ def remove_repeated_lines(
 def _lines(documents: DataFrame) -> DataFrame:
     """The lines that aren't blank. ``place`` counts only those, ``number`` counts all."""
     trimmed = r"transform(split(text, '\n'), (line, number) -> struct(btrim(line, ' \t\r') AS line, number))"
-    return documents.selectExpr("doc", f"posexplode(filter({trimmed}, it -> it.line != ''))").selectExpr(
+    filled = documents.selectExpr("doc", f"filter({trimmed}, it -> it.line != '') AS lines")
+    # An inner explode would make the planner split each text a second time, to filter out empty arrays.
+    exploded = filled.withColumn("n_lines", F.size("lines")).selectExpr("doc", "n_lines", "posexplode_outer(lines)")
+    return exploded.where("pos IS NOT NULL").selectExpr(
         "doc",
+        "n_lines",
         "pos AS place",
         "col.number",
         "unhex(md5(col.line)) AS line_id",
         "char_length(col.line) AS chars",
+        r"col.line RLIKE r'[\p{L}\p{N}]' AS has_word",
     )
 
 
-def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:
-    """Maximal stretches of consecutive lines that all occur more than once, if long enough."""
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Maximal stretches of consecutive lines that all occur more than once, and whether each is a ``whole`` text."""
     repeated = lines.groupBy("line_id").count().where("count > 1").select("line_id")
     shared = join_spread(lines, repeated, ["line_id"], "left_semi", spread_by="doc")
-    gaps_before = F.col("place") - F.row_number().over(Window.partitionBy("doc").orderBy("place"))
+    # The dense rank and the set take each line once, even if its document came in several rows.
+    gaps_before = F.col("place") - F.dense_rank().over(Window.partitionBy("doc").orderBy("place"))
     return (
         shared.withColumn("stretch", gaps_before)
-        .groupBy("doc", "stretch")
-        .agg(
-            F.expr("sort_array(collect_list(struct(place, number, line_id, chars))) AS lines"),
-            F.expr("sum(chars) AS chars"),
+        .groupBy("doc", "stretch", "n_lines")
+        .agg(F.expr("sort_array(collect_set(struct(place, number, line_id, chars, has_word))) AS lines"))
+        .selectExpr("doc", "stretch", "lines", "size(lines) = n_lines AS whole")
+        .withColumn("chars", _total_chars("lines"))
+    )
+
+
+def _total_chars(lines: str) -> Column:
+    return F.expr(f"aggregate({lines}, 0L, (total, line) -> total + line.chars)")
+
+
+def _short_runs(stretches: DataFrame, min_chars: int, most_lines: int) -> DataFrame:
+    """Every run of up to ``most_lines`` repeated lines that has fewer than ``min_chars`` characters."""
+    onward = f"if(line.chars < {min_chars:d}, slice(lines, at + 1, {most_lines:d}), NULL)"
+    return (
+        stretches.selectExpr("doc", "lines", "if(whole, size(lines), 0) AS n_lines")
+        .selectExpr("doc", "n_lines", f"explode(transform(lines, (line, at) -> {onward})) AS onward")
+        .selectExpr("doc", "n_lines", "explode(transform(onward, (line, at) -> slice(onward, 1, at + 1))) AS run")
+        .where(_total_chars("run") < min_chars)
+        .selectExpr(
+            "doc",
+            "struct(run[0].place, run[0].number) AS first",
+            "struct(element_at(run, -1).place, element_at(run, -1).number) AS last",
+            "run.line_id AS line_ids",
+            "size(run) = n_lines AS whole",
+            "size(run) = 1 AND run[0].has_word AS line_with_word",
         )
-        .where(F.col("chars") >= min_chars)
-        .selectExpr("doc", "stretch", "lines", "lines.line_id AS line_ids")
     )
 
 
-def _later_copies(lines: DataFrame, min_chars: int) -> DataFrame:
-    """``doc`` with the ``first`` and ``last`` line of copies that together cover all that must go."""
-    stretches = materialize(_stretches(lines, min_chars))
+def _later_short_copies(runs: DataFrame, frequent_from: int) -> DataFrame:
+    """The short runs that also start earlier, and are whole texts or frequent lines with a word."""
+    placed = runs.withColumns({"start": F.struct("doc", "first"), "one": F.lit(1)})
+    counted = with_group_totals(placed, ["line_ids"], "start", earliest=(F.min, "start"), n_copies=(F.sum, "one"))
+    frequent = F.col("line_with_word") & (F.col("n_copies") >= frequent_from)
+    return counted.where("start != earliest").where(F.col("whole") | frequent).select("doc", "first", "last")
+
+
+def _later_long_copies(all_stretches: DataFrame, min_chars: int) -> DataFrame:
+    """``doc`` with the ``first`` and ``last`` line of copies that together cover all long runs that must go."""
+    long_enough = all_stretches.where(F.col("chars") >= min_chars)
+    stretches = long_enough.selectExpr("doc", "stretch", "lines", "lines.line_id AS line_ids")
     earliest = first_per_key(stretches, ["line_ids"], ["doc", "stretch"])
     originals = materialize(earliest.selectExpr("doc", "stretch", "lines", "monotonically_increasing_id() sequence"))
     whole_copies = stretches.join(originals, ["doc", "stretch"], "left_anti").selectExpr(
