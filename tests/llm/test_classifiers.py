@@ -68,6 +68,15 @@ def test_toxic_windows_are_found_anywhere_in_a_text(spark):
     assert [(n, score >= 0.7) for _, n, score in found] == [(2, True)] * 2 + [(270, True)] + [(0, False)] * 4
 
 
+def test_telling_words_beyond_one_dictionary_are_found(spark):
+    insults = "grobnak zurgle fwip snarglet blorg quux wazzock thrunk glorp".split()
+    rows = [(prose(seed, 50), False) for seed in range(200)]
+    rows += [(f"{prose(n, 50)} {insults[n % 9]}", True) for n in range(90)]
+    model = train_toxicity_model(frame(spark, "text string, toxic boolean", rows), windows_per_dictionary=4)
+    scored = score_toxicity(documents(spark, [*enumerate([*insults, prose(501, 80)])]), model)
+    assert [n for _, n in rows_of(scored, "doc_id", "n_toxic_windows")] == [1] * 9 + [0]
+
+
 @pytest.mark.parametrize("rows", [[], [("fine words", False)], [("bad words", True), ("bad", True)]])
 def test_without_both_classes_all_texts_score_alike(spark, rows):
     model = train_toxicity_model(frame(spark, "text string, toxic boolean", rows))

@@ -1,8 +1,8 @@
-"""Toxicity by compression distance, with one zstandard dictionary for each kind of text.
+"""Toxicity by compression distance, with zstandard dictionaries for each kind of text.
 
-A window of text is toxic if the toxic dictionary compresses it to very few bytes, and to fewer
+A window of text is toxic if a toxic dictionary compresses it to very few bytes, and to fewer
 than the ordinary dictionary does. Even a toxic document is mostly ordinary text, which has two
-consequences. The toxic dictionary is trained only on the windows that set toxic documents apart.
+consequences. Toxic dictionaries are trained only on the windows that set toxic documents apart.
 And a window is a single word, since a longer one gains or loses more bytes by chance than a toxic
 word saves. The number and share of a document's toxic windows give its score.
 """
@@ -11,13 +11,13 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from undertone.llm.frames import readable_text, with_fields
@@ -37,13 +37,13 @@ _STEPS_PER_UNIT = 16
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both dictionaries, the thresholds for a window, and logistic weights for a document.
+    """The dictionaries, the thresholds for a window, and logistic weights for a document.
 
-    Under the toxic dictionary, a toxic window takes at most ``max_excess`` bytes more than a perfect
+    Under its best toxic dictionary, a toxic window takes at most ``max_excess`` bytes more than a perfect
     match does, and at least ``min_saving`` bytes less than under the ordinary one.
     """
 
-    toxic_dictionary: bytes
+    toxic_dictionaries: tuple[bytes, ...]
     ordinary_dictionary: bytes
     max_excess: int = 0
     min_saving: int = 1
@@ -64,9 +64,9 @@ class _WindowMeter:
         self._folder = TextFolder(keep_digits=True)
         # No window is further back in the dictionary than this one, so none costs more to match.
         gauge = _OPEN + b"A GAUGE" + _CLOSE
-        self._toxic = self._compressor(gauge + model.toxic_dictionary)
+        self._toxic = [self._compressor(gauge + dictionary) for dictionary in model.toxic_dictionaries]
         self._ordinary = self._compressor(model.ordinary_dictionary)
-        self._perfect = len(self._toxic.compress(gauge + _PADDING))
+        self._perfect = [len(toxic.compress(gauge + _PADDING)) for toxic in self._toxic]
 
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -85,13 +85,20 @@ class _WindowMeter:
         dictionary.precompute_compress(compression_params=settings)
         return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
+    def _best_fit(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's least length under any toxic dictionary, and its least excess over a perfect match."""
+        lengths = excess = np.full(len(inputs), np.iinfo(np.int64).max)
+        for toxic, perfect in zip(self._toxic, self._perfect):
+            own = np.fromiter(map(len, map(toxic.compress, inputs)), np.int64)
+            lengths, excess = np.minimum(lengths, own), np.minimum(excess, own - perfect)
+        return lengths, excess
+
     def count(self, texts: pa.Array, thresholds: Sequence[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of windows, and its number of toxic ones under each pair of thresholds."""
         distinct, window_of, text_of = _windows(texts, self._folder)
         marked = pc.binary_join_element_wise(_OPEN, distinct.cast(pa.binary()), _CLOSE + _PADDING, b"")
         inputs = marked.to_numpy(zero_copy_only=False)
-        lengths = np.fromiter(map(len, map(self._toxic.compress, inputs)), np.int64)
-        excess, saving = lengths - self._perfect, np.zeros(len(inputs), np.int64)
+        (lengths, excess), saving = self._best_fit(inputs), np.zeros(len(inputs), np.int64)
         short = excess <= max(max_excess for max_excess, _ in thresholds)
         saving[short] = np.fromiter(map(len, map(self._ordinary.compress, inputs[short])), np.int64) - lengths[short]
 
@@ -120,8 +127,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from whole texts that are labelled toxic (true or 1) or not. Other columns are ignored.
 
-    Windows are counted and thresholds are calibrated over all these texts. Each dictionary is
-    trained on the ``windows_per_dictionary`` most telling windows of its class.
+    Windows are counted and thresholds are calibrated over all these texts. Every telling window is
+    learned: they fill as many toxic dictionaries of ``windows_per_dictionary`` as it takes, each of which
+    costs one more compression per window. The ordinary one holds that many of the commonest other windows.
 
     Rows with a null label are ignored, a null text is empty, and equal examples count once. Without
     examples of both classes no window is toxic, and every text gets the same score.
@@ -132,11 +140,13 @@ def train_toxicity_model(
     counts = materialize(_count_windows(examples).where("n_toxic + n_ordinary > 1"))
     judged = _with_evidence(counts, examples.count())
 
-    def dictionary(of_class: str, strength: str) -> bytes:
-        strongest = judged.where(of_class).orderBy(F.desc(strength), "window").take(windows_per_dictionary)
-        return _train_dictionary([_OPEN + row["window"].encode() + _CLOSE for row in strongest])
+    def dictionary(windows: list[Row]) -> bytes:
+        return _train_dictionary([_OPEN + row["window"].encode() + _CLOSE for row in windows])
 
-    model = ToxicityModel(dictionary("telling", "evidence"), dictionary("NOT telling", "n_ordinary"))
+    telling = judged.where("telling").orderBy(F.desc("evidence"), "window").select("window").toLocalIterator()
+    toxic = tuple(map(dictionary, iter(lambda: list(islice(telling, windows_per_dictionary)), [])))
+    commonest = judged.where("NOT telling").orderBy(F.desc("n_ordinary"), "window").take(windows_per_dictionary)
+    model = ToxicityModel(toxic or (b"",), dictionary(commonest))
     return _calibrate(model, examples)
 
 
