@@ -78,6 +78,19 @@ def test_a_hosts_pages_outvote_a_misleading_one(spark):
     assert rows_of(extract_main_text(pages), "page_id", "text") == expected
 
 
+def test_every_template_of_a_host_gets_its_consensus(spark):
+    def page(template, talk):
+        return f'<div class="{template}"><p>{ONE}</p></div><div class="z{template}"><p>{talk}</p></div>'
+
+    templates = [f"k{letter}" for letter in "ghijklmn"]
+    htmls = [page(template, talk) for template in templates for talk in ("hi", "ho", NOISE)]
+    pages = frame(spark, PAGES, [(n, f"https://a.example/{n}", text) for n, text in enumerate(htmls)])
+    assert rows_of(extract_main_text(pages), "text") == [(ONE,)] * 24
+    elected = elect_host_paths(pages)
+    assert rows_of(elected) == [("a.example", [f"body/div.{template}" for template in templates])]
+    assert rows_of(extract_main_text(pages, elected), "text") == [(ONE,)] * 24
+
+
 def test_no_pages(spark):
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
 

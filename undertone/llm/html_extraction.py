@@ -2,7 +2,7 @@
 
 One page alone misleads: a short article loses to a long thread of comments that nothing marks as
 such. But a host's pages share a template. So each page votes for the tag-class path of its best
-container, Spark counts the votes per host, and every page is read again under the winning paths.
+container, Spark counts the votes per host, and every page is read again under its most voted path.
 """
 
 from collections import Counter
@@ -12,16 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.llm.frames import readable_text
+from undertone.llm.frames import readable_text, with_fields
 from undertone.llm.html_furniture import readable_elements
 from undertone.llm.html_outline import Block, Element, Outline
 from undertone.llm.texts import each_text
 from undertone.llm.url_filter import url_host
-from undertone.operators.selection import top_per_key
+from undertone.operators.selection import first_per_key
 from undertone.operators.skew import join_spread
 from undertone.sources.scratch import scratch_table
 
-PATHS_PER_HOST = 5
 MIN_VOTES = 2
 _PATH_STEPS = 6
 # The share of its score that a container hands up: most if it is a mere paragraph, else less.
@@ -95,10 +94,15 @@ class ScoredPage:
         path = max(self._containers, key=lambda path: self._scores[self._best_at(path)])
         return path if self._scores[self._best_at(path)] else None
 
+    def template_paths(self) -> set[str]:
+        """The paths by which this page can follow one of its host's templates."""
+        # Every page has a body, so that path says nothing about which template a page follows.
+        return self._containers.keys() - {"body"}
+
     def text(self, host_paths: Sequence[str] = ()) -> str:
         """The text under the first of the host's paths that this page has, else under its own best."""
-        # Every page has a body, so that path says nothing about which template a page follows.
-        fitting = (path for path in host_paths if path in self._containers and path != "body")
+        own_paths = self.template_paths()
+        fitting = (path for path in host_paths if path in own_paths)
         path = next(fitting, None) or self.best_path() or "body"
         best, chosen = self._best_at(path), self._containers[path]
         if best.name in ("div", "td") and not self._is_paragraph(best):
@@ -127,28 +131,47 @@ def _without_outer_links(blocks: list[Block]) -> list[Block]:
     return blocks[texts[0] : texts[-1] + 1] if texts else []
 
 
+def _ballots(hosted: DataFrame) -> DataFrame:
+    """The pages that have a ``host``, with their ``best`` path and ``candidates`` in place of their ``html``."""
+    ballot_type = pa.struct([("best", pa.string()), ("candidates", pa.list_(pa.string()))])
+
+    @F.arrow_udf("struct<best: string, candidates: array<string>>")
+    def ballot(htmls: pa.Array) -> pa.Array:
+        scored = map(ScoredPage, each_text(htmls))
+        return pa.array([(page.best_path(), sorted(page.template_paths())) for page in scored], ballot_type)
+
+    return with_fields(hosted.where("host != ''"), ballot("html")).drop("html")
+
+
+def _supported_paths(ballots: DataFrame, min_votes: int) -> DataFrame:
+    """Each ``host`` and ``path`` with enough votes. The more it has, the lower its ``rank``."""
+    votes = ballots.groupBy("host", "best").agg(F.count("best").alias("votes"))
+    return votes.where(F.col("votes") >= max(min_votes, 1)).selectExpr("host", "best AS path", "-votes AS rank")
+
+
+def _overruled(ballots: DataFrame, supported: DataFrame) -> DataFrame:
+    """The pages whose most voted candidate isn't their own best, with that ``path``."""
+    candidates = ballots.select("host", "page", "best", F.explode("candidates").alias("path"))
+    # Spark broadcasts the written paths if they are few. Otherwise the paths of large hosts are salted.
+    fitting = join_spread(candidates, scratch_table(supported), ["host", "path"], "inner", "page")
+    chosen = first_per_key(fitting, ["host", "page"], ["rank", "path"])
+    return chosen.where("path IS DISTINCT FROM best").select("host", "page", "path")
+
+
 def elect_host_paths(
     pages: DataFrame,
-    paths_per_host: int = PATHS_PER_HOST,
+    *,
     min_votes: int = MIN_VOTES,
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """Per ``host``, the ``paths`` with the most votes, the winner first. Ties go by the path's text.
+    """Per ``host``, all ``paths`` with at least ``min_votes``, the winner first. Ties go by the path's text.
 
     Every page with a host and some prose votes. Only counts are shuffled, never pages.
     """
-
-    @F.arrow_udf("string")
-    def best_path(htmls: pa.Array) -> pa.Array:
-        return pa.array([ScoredPage(page).best_path() for page in each_text(htmls)], pa.string())
-
-    ballots = pages.select(url_host(F.col(url_column)).alias("host"), readable_text(html_column).alias("html"))
-    cast = ballots.where("host != ''").select("host", best_path("html").alias("path"))
-    votes = cast.groupBy("host", "path").agg(F.count("path").alias("votes"))
-    supported = votes.where(F.col("votes") >= max(min_votes, 1))
-    winners = top_per_key(supported, ["host"], [F.desc("votes"), "path"], paths_per_host)
-    return winners.groupBy("host").agg(F.expr("sort_array(collect_list(struct(place, path))).path AS paths"))
+    hosted = pages.select(url_host(F.col(url_column)).alias("host"), readable_text(html_column).alias("html"))
+    supported = _supported_paths(_ballots(hosted), min_votes)
+    return supported.groupBy("host").agg(F.expr("sort_array(collect_list(struct(rank, path))).path AS paths"))
 
 
 def extract_main_text(
@@ -162,7 +185,8 @@ def extract_main_text(
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left
     out. Character entities are decoded, and white space in a block, ``<br>`` too, becomes one space.
-    ``host_paths`` come from ``elect_host_paths``, by default over these same pages.
+    ``host_paths`` come from ``elect_host_paths``, by default over these same pages. A host may have
+    any number of them: each page looks up only the paths that it has.
 
     A page that has none of its host's paths, or a null URL, goes by its own best container. Null or
     empty HTML gives an empty text. Repeated rows each vote and get a row. Other columns are ignored.
@@ -171,12 +195,16 @@ def extract_main_text(
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array, paths: pa.Array) -> pa.Array:
         pairs = zip(each_text(htmls), paths.to_pylist())
-        return pa.array([ScoredPage(page).text(elected or ()) for page, elected in pairs], pa.string())
+        return pa.array([ScoredPage(page).text([path] if path else ()) for page, path in pairs], pa.string())
 
-    if host_paths is None:
-        host_paths = elect_host_paths(pages, url_column=url_column, html_column=html_column)
     url = F.col(url_column)
     hosted = pages.select(id_column, url, url_host(url), readable_text(html_column)).toDF("id", "url", "host", "html")
-    # Spark broadcasts the written winners if they are few. Otherwise large hosts are salted.
-    guided = join_spread(hosted, scratch_table(host_paths.select("host", "paths")), ["host"], "left", "id, url")
-    return guided.select("id", "url", main_text("html", "paths")).toDF(id_column, url_column, "text")
+    keyed = hosted.withColumn("page", F.xxhash64("id", "url", "html"))
+    ballots = scratch_table(_ballots(keyed.select("host", "page", "html")))
+    if host_paths is None:
+        supported = _supported_paths(ballots, MIN_VOTES)
+    else:
+        supported = host_paths.select("host", F.posexplode("paths").alias("rank", "path"))
+    # The pages are shuffled only if too many are overruled for Spark to broadcast their paths.
+    guided = keyed.join(scratch_table(_overruled(ballots, supported)), ["host", "page"], "left")
+    return guided.select("id", "url", main_text("html", "path")).toDF(id_column, url_column, "text")
