@@ -55,6 +55,15 @@ def test_edited_items_are_found_among_odd_rows(spark):
     assert kept.columns == given_rows.columns and rows_of(kept, "doc_id") == [(2,), (3,), (5,), (6,), (7,)]
 
 
+def test_short_distinctive_items_are_found_word_for_word(spark):
+    chinese, brief, thai = "请问哪一条河流经过示例国最古老的那座城", "示例国首都在哪", "เมืองหลวงของใคร"
+    benchmark = frame(spark, ITEMS, [(1, f"{chinese}？"), (2, brief), (3, thai), (4, "是的"), (5, "of the")])
+    texts = [f"他问道{chinese}我不知道", chinese, f"他问道{chinese.replace('河', '江')}", f"那么{brief}呢"]
+    texts += [f"ถาม{thai}นะ", "是的我知道", "one of the rivers", "是的"]
+    leaks = find_leaks(documents(spark, [*enumerate(texts)]), benchmark)
+    assert rows_of(leaks) == [(0, 1, 0), (1, 1, 0), (3, 2, 0), (4, 3, 0), (7, 4, 0)]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, {1: QUESTION}), frame(spark, ITEMS, [])).count() == 1
     assert mark_contaminated(documents(spark, []), frame(spark, ITEMS, [(1, QUESTION)])).collect() == []

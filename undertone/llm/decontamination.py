@@ -4,6 +4,7 @@ The items go to the documents in blocks of bounded size, so the search shuffles
 benchmark of any size works; each further block costs one more scan of the corpus.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -18,6 +19,12 @@ from undertone.llm.texts import TextFolder, each_text, release_memory
 from undertone.operators.numbering import number_rows
 from undertone.sources.scratch import materialize, materialize_measured, scratch_table
 
+# How many characters of spaced, alphabetic text one character stands for, by the start of its Unicode name.
+_SCRIPT_WEIGHTS = {
+    ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "HANGUL SYLLABLE", "YI SYLLABLE"): 3,
+    ("THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN"): 2,
+}
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -25,7 +32,9 @@ class LeakSearch:
 
     Texts compare without case, and any run of other characters than letters and digits is one
     space. An item of n such characters leaks if it occurs with at most ``error_rate * n`` edits.
-    Items of fewer than ``min_item_chars`` would turn up by chance, so they match only a document
+    Items of fewer than ``min_item_chars`` get no edits. They are still found anywhere if they reach that
+    length with a Chinese, Japanese or Korean character counted as three, and a Thai, Lao, Khmer, Burmese
+    or Tibetan one as two. The rest would turn up by chance, so they match only a document
     that says nothing else. A task holds ``block_chars`` characters of items, and one item more.
     """
 
@@ -115,6 +124,18 @@ def _item_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[dict[str,
         yield dict(blocks.where(F.col("block") == number).select("item", "item_id").collect())
 
 
+def _weighted_length(item: str) -> int:
+    names = (unicodedata.name(character, "") for character in item)
+    return sum(next((n for scripts, n in _SCRIPT_WEIGHTS.items() if name.startswith(scripts)), 1) for name in names)
+
+
+def _budget(item: str, search: LeakSearch) -> int | None:
+    """The edits with which an item may occur inside a text; none if even an exact hit could be chance."""
+    if len(item) >= search.min_item_chars:
+        return int(search.error_rate * len(item))
+    return 0 if _weighted_length(item) >= search.min_item_chars else None
+
+
 def _matches(item_ids: dict[str, int | None], search: LeakSearch) -> Column:
     """The items of one block that occur in ``text``."""
     match_type = pa.struct([("item_id", pa.int64()), ("edit_distance", pa.int32())])
@@ -122,12 +143,13 @@ def _matches(item_ids: dict[str, int | None], search: LeakSearch) -> Column:
     @F.arrow_udf("array<struct<item_id: long, edit_distance: int>>")
     def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folder = TextFolder(keep_digits=True)
-        patterns = [item for item in item_ids if len(item) >= search.min_item_chars]
-        matcher = EditMatcher(patterns, [int(search.error_rate * len(item)) for item in patterns])
+        budgets = {item: budget for item in item_ids if (budget := _budget(item, search)) is not None}
+        patterns = list(budgets)
+        matcher = EditMatcher(patterns, list(budgets.values()))
 
         def in_text(text: str) -> list[tuple[int | None, int]]:
             found = [(item_ids[patterns[number]], distance) for number, distance in matcher.search(text)]
-            is_short_item = len(text) < search.min_item_chars and text in item_ids
+            is_short_item = len(text) < search.min_item_chars and text in item_ids and text not in budgets
             return [*found, (item_ids[text], 0)] if is_short_item else found
 
         for texts in batches:
