@@ -1,6 +1,7 @@
 """Conditions of a real cluster, brought about on purpose: crashes, and data too large to gather."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -50,3 +51,18 @@ def as_if_large(spark, partitions: int = 7):
             "spark.sql.shuffle.partitions": str(partitions),
         },
     )
+
+
+@contextmanager
+def watching_shuffles(spark):
+    """Yields a list that afterwards holds the size of each shuffle file that the block has left."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, sizes = files(), []
+    yield sizes
+    for file in files() - earlier:
+        with suppress(FileNotFoundError):
+            sizes.append(file.stat().st_size)

@@ -1,10 +1,12 @@
 """Batches in any order leave a store as a rebuild from all their rows would."""
 
+import random
+
 import pytest
 
 from tests.builders import FIRST, SECOND, answer, comment, frame, raw_frame, rows_of, video, write_raw_tables
 from tests.compare import assert_same_rows
-from tests.faults import crash_after_writing, watching_writes
+from tests.faults import as_if_large, crash_after_writing, watching_shuffles, watching_writes
 from undertone import tables
 from undertone.commands.batch import deliver_batch
 from undertone.plans.cleaning import write_cleaned_comments
@@ -78,3 +80,19 @@ def test_an_empty_batch_follows_a_deletion_but_no_batch_follows_a_new_cleaned_la
     write_cleaned_comments(Store(spark, store_dir), raw_frame(spark, "raw_comments", EARLIER["raw_comments"]))
     with pytest.raises(ValueError, match="wasn't filled by batches"):
         deliver_batch(spark, empty_dir, store_dir, 3)
+
+
+def test_a_batch_that_cannot_be_broadcast_shuffles_no_stored_texts(spark, store_dir, tmp_path):
+    # Made-up texts that don't compress.
+    texts = {rpid: random.Random(rpid).randbytes(250).hex() for rpid in range(1, 4001)}
+    stored = {
+        "raw_videos": [video(1, FIRST)],
+        "raw_comments": [comment(rpid, FIRST, rpid, text) for rpid, text in texts.items()],
+        "model_outputs": [answer(rpid, FIRST, 3.0) for rpid in texts],
+    }
+    deliver_batch(spark, write_raw_tables(tmp_path / "stored", **stored), store_dir, 2)
+    late = write_raw_tables(tmp_path / "late", raw_comments=[comment(0, FIRST, 7, "修改之前")])
+    with as_if_large(spark, 2), watching_shuffles(spark) as sizes:
+        deliver_batch(spark, late, store_dir, 1)
+    assert published(spark, store_dir) == texts | {7: "修改之前"}
+    assert sum(sizes) < sum(map(len, texts.values())) / 2

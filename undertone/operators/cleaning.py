@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from undertone.functions.text import clean_text, evaluated_once
 from undertone.functions.times import instant, parse_local_text
+from undertone.operators.marking import marks_of_unique, with_address, with_mark
 from undertone.operators.selection import first_per_key, touched_by
 from undertone.operators.skew import join_spread
 from undertone.schemas import COMMENT, VIDEO
@@ -97,11 +98,22 @@ def with_post_hash(comments: DataFrame) -> DataFrame:
 def changed_comments(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     """The fetches that survive cleaning only with a batch (``comes`` is true), or only without it.
 
-    Both are tables of ``first_fetches`` with ``post``; ``earlier`` may hold those of many batches. The
-    rules are applied again only to the posts that any fetch of the batch's comments belongs to.
+    Both are Parquet tables of ``first_fetches`` with ``post``; ``earlier`` may hold those of many batches.
+    A fetch that shares neither its id nor its post with another survives for certain, and is not shuffled.
     """
-    fetches = earlier.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-    posts = scratch_table(touched_by(fetches, batch, "rpid").select("post").distinct())
+    old, new = with_address(earlier), with_address(batch)
+    judged = fetches = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    for key in ("rpid", "post"):
+        judged = with_mark(judged, marks_of_unique(fetches, key), f"has_own_{key}")
+    is_alone = F.expr("has_own_rpid AND has_own_post")
+    contested = scratch_table(judged.where(~is_alone).select(*batch.columns, "is_new"))
+    uncontested = judged.where(is_alone).where("is_new").selectExpr(*batch.columns, "true AS comes")
+    return uncontested.unionByName(scratch_table(_changes_among(contested)))
+
+
+def _changes_among(fetches: DataFrame) -> DataFrame:
+    """Apply the rules again, but only to the posts that any fetch of the new comments belongs to."""
+    posts = scratch_table(touched_by(fetches, fetches.where("is_new"), "rpid").select("post").distinct())
     members = join_spread(fetches.select("post", "rpid"), posts, ["post"], "left_semi", spread_by="rpid")
     rivals = scratch_table(touched_by(fetches, members, "rpid"))
 

@@ -2,9 +2,9 @@
 
 The store remembers the valid rows that each batch brought, because a late row can displace a stored
 comment and so bring back one that the spam rule had hidden. Only a batch's own texts are cleaned.
-Earlier comments are scanned, and shuffled only if the batch is too large to broadcast. Their tables
-are appended to, and rewritten only if a row must go. All videos are scored and ranked anew, since
-one new extreme moves every score.
+Earlier comments are scanned and chosen by their keys; their texts are shuffled only if they have a
+rival or get their answer. Their tables are appended to, and a folder is rewritten only if one of its
+rows must go. All videos are scored and ranked anew, since one new extreme moves every score.
 """
 
 from dataclasses import dataclass
@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 
 from undertone import tables
 from undertone.operators import cleaning, sentiment, serving
+from undertone.operators.marking import chosen_in_place, marks_of, with_address, with_mark
 from undertone.operators.selection import touched_by
 from undertone.operators.taxonomy import Taxonomy
 from undertone.plans import rebuild
 from undertone.plans.incremental import insert_ignore
-from undertone.plans.serving import check_serving_tables, replace_videos_and_scores
+from undertone.plans.serving import SCHEMAS, check_serving_tables, replace_videos_and_scores
 from undertone.schemas import ANALYZED_COMMENT, COMMENT, VIDEO
-from undertone.sources.scratch import scratch_table
 from undertone.sources.store import Store
 
 _BATCHES, _LAST_SERVED = "delivered batches", "served after the last batch"
@@ -36,6 +36,15 @@ class Batch:
     model_outputs: DataFrame
 
 
+@dataclass(frozen=True)
+class _Change:
+    """What a batch did to a table of comments: the ids that went, the rows that stayed and those that came."""
+
+    displaced: DataFrame
+    staying: DataFrame
+    added: DataFrame
+
+
 def update_all_layers(store: Store, batch: Batch, batch_no: int, taxonomy: Taxonomy) -> bool:
     """Fold a batch into all layers in one commit. False if that batch is applied already.
 
@@ -48,10 +57,10 @@ def update_all_layers(store: Store, batch: Batch, batch_no: int, taxonomy: Taxon
 
     def update() -> None:
         _update_videos(store, batch.raw_videos, taxonomy)
-        displaced, cleaned = _update_cleaned_comments(store, batch.raw_comments)
-        analyzed = _update_analyzed_comments(store, batch.model_outputs, displaced, cleaned)
+        cleaned = _update_cleaned_comments(store, batch.raw_comments)
+        analyzed = _update_analyzed_comments(store, batch.model_outputs, cleaned)
         rebuild.scored_layer(store)
-        _update_serving_tables(store, displaced, analyzed)
+        _update_serving_tables(store, analyzed)
         store.merge_small_folders()
         store.set_note(_LAST_SERVED, _served_paths(store))
 
@@ -65,54 +74,70 @@ def _update_videos(store: Store, raw_videos: DataFrame, taxonomy: Taxonomy) -> N
     store.replace(tables.CLEANED_VIDEOS, repaired.select(*VIDEO.names))
 
 
-def _update_cleaned_comments(store: Store, raw_comments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Returns the ids of the rows that went, and the rows that came."""
+def _update_cleaned_comments(store: Store, raw_comments: DataFrame) -> _Change:
     fetches = cleaning.with_post_hash(cleaning.first_fetches(raw_comments))
     store.ensure(tables.DELIVERED_COMMENTS, fetches.schema)
     store.ensure(tables.CLEANED_COMMENTS, COMMENT)
     earlier = store.read(tables.DELIVERED_COMMENTS)
-    changes = scratch_table(cleaning.changed_comments(earlier, store.append(tables.DELIVERED_COMMENTS, fetches)))
+    changes = cleaning.changed_comments(earlier, store.append(tables.DELIVERED_COMMENTS, fetches))
     displaced = changes.where("NOT comes").select("rpid")
-    _remove(store, tables.CLEANED_COMMENTS, displaced)
+    staying = _remove(store, tables.CLEANED_COMMENTS, displaced)
     added = serving.laid_out_by_video(cleaning.comment_columns(changes.where("comes")))
-    return displaced, store.append(tables.CLEANED_COMMENTS, added)
+    return _Change(displaced, staying, store.append(tables.CLEANED_COMMENTS, added))
 
 
-def _update_analyzed_comments(store: Store, outputs: DataFrame, displaced: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Returns the rows that came: those whose text or whose answer was the last to arrive."""
+def _update_analyzed_comments(store: Store, outputs: DataFrame, cleaned: _Change) -> _Change:
+    """The rows that come are those whose text or whose answer was the last to arrive."""
     margins = sentiment.margins(outputs, model=sentiment.CURRENT_MODEL)
     answered = insert_ignore(store, tables.DELIVERED_ANSWERS, margins, "rpid", "margin")
-    arrived = cleaned.select("rpid").union(answered.select("rpid"))
-    comments = touched_by(store.read(tables.CLEANED_COMMENTS), arrived, "rpid")
-    answers = touched_by(store.read(tables.DELIVERED_ANSWERS), arrived, "rpid")
+    waiting = chosen_in_place(cleaned.staying, lambda rows: touched_by(rows, answered, "rpid"))
+    comments = cleaned.added.unionByName(waiting)
+    answers = touched_by(store.read(tables.DELIVERED_ANSWERS), comments, "rpid")
     store.ensure(_ANALYZED, ANALYZED_COMMENT)
-    _remove(store, _ANALYZED, displaced)
-    return store.append(_ANALYZED, sentiment.attach_sentiment(comments, answers, sentiment.NEUTRAL_THRESHOLD))
+    staying = _remove(store, _ANALYZED, cleaned.displaced)
+    added = serving.sorted_by_video(sentiment.attach_sentiment(comments, answers, sentiment.NEUTRAL_THRESHOLD))
+    return _Change(cleaned.displaced, staying, store.append(_ANALYZED, added))
 
 
-def _update_serving_tables(store: Store, displaced: DataFrame, analyzed: DataFrame) -> None:
+def _update_serving_tables(store: Store, analyzed: _Change) -> None:
     """Publish the new comments of served videos, and all comments of videos that are served from now on.
 
     If another job has changed these tables since the last batch, they are loaded anew, as in a rebuild.
     """
-    if store.note(_LAST_SERVED) != _served_paths(store):
+    if store.note(_LAST_SERVED, []) != _served_paths(store):
         rebuild.serving_layer(store)
         return
+    for table, schema in SCHEMAS.items():
+        store.ensure(table, schema)
     served, scored = store.read(tables.VIDEOS), store.read(tables.SCORED_VIDEOS)
-    waiting = serving.of_videos(store.read(_ANALYZED), scored.join(served, "bvid", "left_anti"), "rpid")
-    added = serving.of_videos(analyzed, served, "rpid").unionByName(waiting)
+    waiting = _of_videos(analyzed.staying, scored.join(served, "bvid", "left_anti"))
+    added = _of_videos(analyzed.added, scored).unionByName(waiting)
     replace_videos_and_scores(store, scored, scored)
-    _remove(store, tables.COMMENTS, displaced)
+    _remove(store, tables.COMMENTS, analyzed.displaced)
     store.append(tables.COMMENTS, serving.sorted_by_video(serving.serving_comments(added)))
     check_serving_tables(store)
 
 
+def _of_videos(comments: DataFrame, videos: DataFrame) -> DataFrame:
+    return chosen_in_place(comments, lambda rows: serving.of_videos(rows, videos, "_row"))
+
+
 def _served_paths(store: Store) -> list[str]:
     return [path for table in (tables.VIDEOS, tables.COMMENTS) if table in store for path in store.paths(table)]
 
 
-def _remove(store: Store, table: str, displaced: DataFrame) -> None:
+def _remove(store: Store, table: str, displaced: DataFrame) -> DataFrame:
+    """Rewrite the folders that hold a displaced row. Returns all rows that stay."""
     stored = store.read(table)
-    if not displaced.isEmpty():
-        staying = stored.join(displaced, "rpid", "left_anti").select(*stored.columns)
-        store.replace(table, serving.sorted_by_video(staying))
+    if displaced.isEmpty():
+        return stored
+    located = with_address(stored.selectExpr("rpid", "_metadata.file_path"))
+    marks = marks_of(touched_by(located, displaced, "rpid"))
+    files = with_mark(located, marks, "goes").where("goes")
+    folders = files.selectExpr("split_part(file_path, '/', -2)").distinct().collect()
+
+    def without_displaced(rows: DataFrame) -> DataFrame:
+        return serving.sorted_by_video(with_mark(with_address(rows), marks, "goes").where("NOT goes"))
+
+    store.rewrite_folders(table, {name for (name,) in folders}, without_displaced)
+    return store.read(table)

@@ -12,7 +12,7 @@ import json
 import logging
 import re
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -216,6 +216,15 @@ class Store:
             self._entry(table)["folders"] = []
             self.append(table, rows)
 
+    def rewrite_folders(self, table: str, names: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows in the ``paths`` with these last names by what ``change`` makes of them."""
+        with self.transaction():
+            entry = self._entry(table)
+            chosen = [folder for folder in entry["folders"] if folder.rpartition("/")[2] in names]
+            if chosen:
+                entry["folders"] = [folder for folder in entry["folders"] if folder not in chosen]
+                self.append(table, change(self._load(entry, list(map(self.folder.path_of, chosen)))))
+
     def merge_small_folders(self) -> None:
         """Keep each table's list of folders bounded, by rewriting the smaller half as one."""
         with self.transaction():
