@@ -3,6 +3,7 @@
 All documents are made up for the tests, the corrupted ones too.
 """
 
+import gzip
 import json
 import os
 import random
@@ -211,3 +212,11 @@ def test_the_map_and_then_the_first_covering_rule_name_a_tid(spark, monkeypatch,
 
     matched = rows_of(Taxonomy(entries, rules).match(videos), "bvid", "main_name")
     assert matched == sorted((str(tid), expected(tid)) for tid in tids)
+
+
+def test_plain_and_compressed_folders_give_the_same_rows(spark, tmp_path):
+    folder = write_files(tmp_path / "videos", {"a b.json": '{"title": "标题"}\r\n', "empty.json": ""})
+    plain = rows_of(read_document_files(spark, folder))
+    assert [file_id for file_id, _, _ in plain] == [1_700_000_000 * 10**6, 1_700_000_001 * 10**6]
+    (tmp_path / "videos" / "1.json.gz").write_bytes(gzip.compress(b"{}"))
+    assert rows_of(read_document_files(spark, folder)) == [(1, "1.json.gz", "{}"), *plain]

@@ -31,6 +31,7 @@ from undertone.operators import cleaning, crawl, documents, scoring, sentiment
 from undertone.operators.selection import first_per_key
 from undertone.queries.layers import Layers
 from undertone.schemas import VIDEO_DOCUMENT
+from undertone.sources.filesystem import Folder
 from undertone.sources.store import Store
 from undertone.streaming.serving import request_outcomes
 
@@ -232,3 +233,15 @@ def test_a_video_that_is_fetched_after_its_request_is_served(spark, small_site_d
     fetches.drop([video(5, NEW), video(6, NEW), video(7, video_id("unasked"))])
     assert outcomes() == [(NEW, "served", 2, 5)]
     assert Store(spark, store_dir).read(tables.VIDEOS).count() == 3
+
+
+def test_plain_video_files_are_not_asked_for_their_size_one_by_one(spark, store_dir, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "empty_files")
+    (folder := tmp_path / "videos").mkdir()
+    # Made up for the test.
+    for nth, body in enumerate(('{"bvid": "BVa", "title": "标题", "stat": {"view": 1}}', "", "{")):
+        (folder / f"{nth}.json").write_text(body, encoding="utf-8")
+    streams.stream_video_files(spark, str(folder), store_dir, files_per_batch=2).awaitTermination()
+    store = Store(spark, store_dir)
+    assert rows_of(store.read(tables.CLEANED_VIDEOS), "file_id", "title") == [(0, "标题")]
+    assert rows_of(store.read(tables.UNREADABLE_VIDEO_FILES), "file_id", "body") == [(1, ""), (2, "{")]

@@ -1,10 +1,12 @@
 """What the crawler leaves on disk: JSON files and its log of finished videos."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from undertone.schemas import RAW_TABLES
 from undertone.session import session_with
@@ -17,7 +19,15 @@ _FILE_COLUMNS = (
     "file_name",
     "body",
 )
-_AS_READ = ("_metadata.file_name", "unix_micros(_metadata.file_modification_time) AS modified", "value AS body")
+_AS_READ = ("_metadata.file_name", "unix_micros(_metadata.file_modification_time) AS modified")
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class Listing(NamedTuple):
+    """The rows of the files without bytes, which Spark's readers pass over, and whether all are plain ``.json``."""
+
+    empty_files: DataFrame
+    is_plain: bool
 
 
 def _for_small_files(spark: SparkSession) -> SparkSession:
@@ -39,16 +49,48 @@ def read_document_files(
     ``operators.documents`` parses them against the declared schemas.
     """
     reader = _for_small_files(spark).read
-    files = reader.text(folders, wholetext=not one_per_line).selectExpr(*_AS_READ).selectExpr(*_FILE_COLUMNS)
-    return files if one_per_line else files.union(empty_document_files(spark, folders))
-
-
-def empty_document_files(spark: SparkSession, folders: str | list[str]) -> DataFrame:
-    """The rows of the files without bytes, which Spark's readers pass over."""
-    paths = [folders] if isinstance(folders, str) else folders
-    found = [{"file_name": name, "modified": at} for path in paths for name, at in Folder(spark, path).empty_files()]
-    listing = pa.Table.from_pylist(found, pa.schema({"file_name": pa.string(), "modified": pa.int64()}))
-    return spark.createDataFrame(listing).selectExpr("*", "'' AS body").selectExpr(*_FILE_COLUMNS)
+    if one_per_line:
+        return _documents(reader.text(folders), "value")
+    listing = list_document_files(spark, folders)
+    return _whole_files(reader, folders, listing.is_plain).union(listing.empty_files)
+
+
+def _documents(files: DataFrame, body: str) -> DataFrame:
+    return files.selectExpr(*_AS_READ, f"{body} AS body").selectExpr(*_FILE_COLUMNS)
+
+
+def _whole_files(reader: DataFrameReader | DataStreamReader, folders: str | list[str], is_plain: bool) -> DataFrame:
+    """Only the text reader unpacks compressed files, but it takes several times as long to open a file."""
+    if is_plain:
+        return _documents(reader.format("binaryFile").schema(_BINARY_FILE).load(folders), "string(content)")
+    return _documents(reader.text(folders, wholetext=True), "value")
+
+
+def list_document_files(spark: SparkSession, folders: str | list[str]) -> Listing:
+    """List each folder in a task. One that Arrow can't reach is listed through Hadoop, file by file."""
+
+    def list_with_arrow(uri: str) -> tuple[list[tuple[str, int]] | None, bool]:
+        try:
+            filesystem, root = FileSystem.from_uri(uri)
+            entries = filesystem.get_file_info(FileSelector(root))
+        except (OSError, pa.ArrowException):
+            return None, False
+        visible = [entry for entry in entries if not entry.base_name.startswith(("_", "."))]
+        # Spark's readers know a modification time only to the millisecond.
+        empty = [(file.base_name, file.mtime_ns // 10**6 * 1000) for file in visible if file.is_file and not file.size]
+        return empty, all(entry.is_file and entry.extension == "json" for entry in visible)
+
+    places = [Folder(spark, path) for path in ([folders] if isinstance(folders, str) else folders)]
+    uris = spark.sparkContext.parallelize([place.uri() for place in places], max(len(places), 1))
+    listed = uris.map(list_with_arrow).collect()
+    found = [
+        {"file_name": name, "modified": at}
+        for place, (empty, _) in zip(places, listed)
+        for name, at in (place.empty_files() if empty is None else empty)
+    ]
+    names = pa.Table.from_pylist(found, pa.schema({"file_name": pa.string(), "modified": pa.int64()}))
+    empty_files = spark.createDataFrame(names).selectExpr("*", "'' AS body").selectExpr(*_FILE_COLUMNS)
+    return Listing(empty_files, all(is_plain for _, is_plain in listed))
 
 
 def write_document_files(files: DataFrame, folder: str, name: str = "file_name") -> None:
@@ -71,10 +113,9 @@ def write_document_files(files: DataFrame, folder: str, name: str = "file_name")
     target.create_text("_SUCCESS", "")
 
 
-def stream_document_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Follow a growing folder of multi-line JSON files, apart from its ``empty_document_files``."""
-    reader = file_stream_reader(_for_small_files(spark), files_per_batch)
-    return reader.text(folder, wholetext=True).selectExpr(*_AS_READ).selectExpr(*_FILE_COLUMNS)
+def stream_document_files(spark: SparkSession, folder: str, files_per_batch: int, is_plain: bool = False) -> DataFrame:
+    """Follow a growing folder of multi-line JSON files, apart from the empty ones of its ``Listing``."""
+    return _whole_files(file_stream_reader(_for_small_files(spark), files_per_batch), folder, is_plain)
 
 
 def read_done_log(spark: SparkSession, path: str) -> DataFrame:

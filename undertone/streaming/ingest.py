@@ -8,17 +8,21 @@ from undertone.operators import cleaning, crawl, documents
 from undertone.operators.selection import not_yet_in
 from undertone.plans.cleaning import parse_files
 from undertone.schemas import FILED_VIDEO, VIDEO_DOCUMENT
-from undertone.sources.landing import empty_document_files, stream_document_files
+from undertone.sources.landing import list_document_files, stream_document_files
 from undertone.sources.store import Store
 from undertone.streaming.runner import append_first_arrivals, start_stream
 
 
 def follow_video_files(store: Store, folder: str, files_per_batch: int, interval: str | None = None) -> StreamingQuery:
-    """Keep the cleaned videos current. A video's greatest ``file_id`` counts, whenever it comes."""
+    """Keep the cleaned videos current. A video's greatest ``file_id`` counts, whenever it comes.
+
+    A run without an ``interval`` takes only the files that are there at its start, so it lists them once.
+    """
+    at_start = None if interval else list_document_files(store.spark, folder)
 
     def merge(batch: DataFrame) -> None:
         parsed, unreadable = parse_files(batch, VIDEO_DOCUMENT)
-        empty = empty_document_files(store.spark, folder)
+        empty = (at_start or list_document_files(store.spark, folder)).empty_files
         if tables.UNREADABLE_VIDEO_FILES in store:
             empty = not_yet_in(store.read(tables.UNREADABLE_VIDEO_FILES), empty, "file_name")
         store.append(tables.UNREADABLE_VIDEO_FILES, unreadable.unionByName(empty))
@@ -26,7 +30,7 @@ def follow_video_files(store: Store, folder: str, files_per_batch: int, interval
         store.upsert(tables.CLEANED_VIDEOS, videos, ["bvid"], newest_by="file_id")
 
     store.ensure(tables.CLEANED_VIDEOS, FILED_VIDEO)
-    files = stream_document_files(store.spark, folder, files_per_batch)
+    files = stream_document_files(store.spark, folder, files_per_batch, at_start is not None and at_start.is_plain)
     return start_stream(store, tables.CLEANED_VIDEOS, files, merge, interval)
 
 
