@@ -220,3 +220,19 @@ def test_plain_and_compressed_folders_give_the_same_rows(spark, tmp_path):
     assert [file_id for file_id, _, _ in plain] == [1_700_000_000 * 10**6, 1_700_000_001 * 10**6]
     (tmp_path / "videos" / "1.json.gz").write_bytes(gzip.compress(b"{}"))
     assert rows_of(read_document_files(spark, folder)) == [(1, "1.json.gz", "{}"), *plain]
+
+
+def test_a_repair_reads_each_file_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            reads.add(rows.num_rows)
+            yield rows
+
+    files = frame(spark, "file_id bigint, body string", [(1, '{"tid": 5}'), (2, "{")])
+    rules = raw_frame(spark, "category_ranges", [{"rule_id": 1, "tid_from": 0, "tid_to": 9, "main_name": "main"}])
+    taxonomy = Taxonomy(raw_frame(spark, "category_map", []), rules)
+    repaired = documents.repair_video_files(files.mapInArrow(counted, files.schema), taxonomy)
+    assert rows_of(repaired, "file_id", "status") == [(1, "fixed"), (2, "error")]
+    assert reads.value == 2

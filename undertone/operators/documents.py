@@ -12,6 +12,7 @@ from undertone.operators.numbering import number_rows
 from undertone.operators.selection import first_per_key
 from undertone.operators.taxonomy import Taxonomy
 from undertone.schemas import ENGAGEMENTS, VIDEO, VIDEO_DOCUMENT
+from undertone.sources.scratch import materialize
 
 COMMENTS_PER_DOCUMENT = 1000
 REPAIR_STATUSES = ("fixed", "already_set", "no_tid", "unknown_tid", "error")
@@ -75,7 +76,8 @@ def repair_video_files(files: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         "status": F.expr("if(is_readable, status, 'error')"),
         "body": F.coalesce(fixed_body, "body"),
     }
-    return taxonomy.repair(fields).withColumns(outcome).drop("is_readable")
+    # The taxonomy goes over its rows twice; the files are opened and parsed once.
+    return taxonomy.repair(materialize(fields)).withColumns(outcome).drop("is_readable")
 
 
 def repair_report(repaired: DataFrame) -> DataFrame:
