@@ -172,3 +172,19 @@ def test_calibration_of_many_answers_per_bin(spark, is_positive):
     own = answers.toPandas()
     fit = calibration.calibrate(answers).first()
     assert_is_the_minimum(fit, own.margin.to_numpy(), own.is_positive.to_numpy())
+
+
+def test_training_partitions_follow_the_size_of_the_vectors(spark, monkeypatch):
+    texts = "if(id % 2 = 0 OR id % 7 = 0, '好看', '难听') || left(md5(string(id % 25)), 8) AS message"
+    examples = spark.range(0, 4000, numPartitions=1).selectExpr(texts, "id % 2 = 0 AS is_positive")
+    expected = probabilities(spark, ngram.train(examples), ["好看", "难看"])
+    fit, sizes = ngram.LogisticRegression.fit, []
+
+    def note_and_fit(regression, vectors):
+        sizes.extend(n for _, n in vectors.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+        return fit(regression, vectors)
+
+    monkeypatch.setattr(ngram.LogisticRegression, "fit", note_and_fit)
+    monkeypatch.setattr(ngram, "VECTOR_BYTES_PER_TASK", 200_000)
+    assert probabilities(spark, ngram.train(examples), ["好看", "难看"]) == pytest.approx(expected)
+    assert sum(sizes) == 4002 and max(sizes) == 500

@@ -5,6 +5,7 @@ segmenter, and are long enough to see a negation together with what it negates.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from undertone.models.features import with_features
+from undertone.models.features import LONGEST_GRAM, with_features
 from undertone.operators.cleaning import with_clean_message
 from undertone.operators.quality import CONFIDENT_ABOVE
 
@@ -23,6 +24,9 @@ TOLERANCE = 1e-3
 MAX_ITERATIONS = 500
 # Weight of the ridge penalty against the summed loss; it fades as examples grow in number.
 RIDGE = 3.0
+VECTOR_BYTES_PER_TASK = 192 << 20
+# An index and a value.
+_BYTES_PER_FEATURE = 12
 
 
 @dataclass(frozen=True)
@@ -54,17 +58,20 @@ def train(
     Training stops when it has converged to the relative ``tolerance``. A fit that ``max_iterations``
     end before that is reported with a warning.
     """
+    most_features = f"{LONGEST_GRAM}L * nvl(length(message), 0) + {len(numbers) + 1}"
+    n_examples, n_features = examples.selectExpr("count(*)", f"nvl(sum({most_features}), 0)").first()
     regression = LogisticRegression(
         featuresCol="text_features",
         family="binomial",
         maxIter=max_iterations,
         tol=tolerance,
-        regParam=RIDGE / max(examples.count(), 1),
+        regParam=RIDGE / max(n_examples, 1),
         standardization=False,
     )
     # One blank example per class keeps the intercept finite when a class has no real one.
     blanks = examples.sparkSession.sql("SELECT explode(array(false, true)) AS is_positive")
-    vectors = with_features(examples.unionByName(blanks, allowMissingColumns=True), numbers)
+    spread = _spread_for_training(examples, n_features * _BYTES_PER_FEATURE)
+    vectors = with_features(spread.unionByName(blanks, allowMissingColumns=True), numbers)
     fitted = regression.fit(vectors.selectExpr("text_features", "double(is_positive) AS label"))
     if fitted.summary.totalIterations >= max_iterations:
         log.warning("training hasn't converged after %d iterations", max_iterations)
@@ -73,6 +80,18 @@ def train(
     return PipelineTextModel(PipelineModel([fitted]), numbers)
 
 
+def _spread_for_training(examples: DataFrame, vector_bytes: int) -> DataFrame:
+    """Deal the examples out evenly by the size of their vectors, in whole waves of tasks.
+
+    Every iteration reads a partition's vectors, which take some thirty times the stored bytes by which
+    Spark would cut the texts. It also sends a gradient per partition, so more of them are no better.
+    """
+    if vector_bytes <= VECTOR_BYTES_PER_TASK:
+        return examples
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return examples.repartition(cores * math.ceil(vector_bytes / VECTOR_BYTES_PER_TASK / cores))
+
+
 def judged_examples(labels: DataFrame) -> DataFrame:
     """The comments that human judges decided, with their cleaned, non-empty text."""
     return with_clean_message(labels.where("is_positive IS NOT NULL")).where("message IS NOT NULL")
