@@ -1,12 +1,13 @@
 """Jobs that write: what a crash leaves behind, and what a second run changes."""
 
 import inspect
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.builders import FIRST, NEW, SECOND, comment, frame, raw_frame, rows_of, video, write_raw_tables
+from tests.builders import FIRST, NEW, SECOND, comment, frame, raw_frame, rows_of, small_site, video, write_raw_tables
 from tests.compare import assert_same_rows
 from tests.faults import crash_after_writing, watching_writes
 from undertone import tables
@@ -14,6 +15,7 @@ from undertone.cli import commands
 from undertone.plans import analysis, incremental, ondemand, rebuild, serving
 from undertone.queries import serving as serving_queries
 from undertone.queries.layers import Layers
+from undertone.sources import scratch
 from undertone.sources.raw import SchemaMismatch
 from undertone.sources.store import Store
 
@@ -93,6 +95,23 @@ def test_a_load_that_breaks_constraints_keeps_the_earlier_tables(store_dir, laye
     assert serving_rows(store) == before
 
 
+def test_a_load_writes_the_comment_texts_once(store_dir, layers, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "scratch_folder", lambda _: tempfile.mkdtemp(dir=tmp_path))
+    store = layers.serving_store(store_dir)
+    with_texts = [path for path in tmp_path.rglob("*.parquet") if "message" in pq.read_schema(path).names]
+    assert sum(pq.read_metadata(path).num_rows for path in with_texts) == store.read(tables.COMMENTS).count() == 3
+
+
+@pytest.mark.parametrize(
+    ("emptied", "expected"),
+    [("done_log", (4, 1, 3)), ("raw_videos", (4, 4, 0)), ("raw_comments", (0, 0, 0)), ("model_outputs", (0, 0, 0))],
+)
+def test_a_load_counts_the_comments_that_lack_a_video(spark, store, tmp_path, emptied, expected):
+    data_dir = write_raw_tables(tmp_path / "site", **small_site() | {emptied: []})
+    counts = Layers(spark, data_dir).load_into(store)[tables.COMMENTS]
+    assert (counts["rows_offered"], counts["rows_rejected"], counts["rows_written"]) == expected
+
+
 def test_a_requested_video_enters_all_three_tables_or_none(spark, store_dir, layers):
     store = layers.serving_store(store_dir)
     before = serving_rows(store)

@@ -2,7 +2,9 @@
 
 import os
 import time
+from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ from tests.awkward import awkward_tables
 from tests.builders import (
     MARCH,
     NEW,
+    SECOND,
     answer,
     arrow_table,
     comment,
@@ -27,13 +30,15 @@ from undertone import tables
 from undertone.commands import streams
 from undertone.functions.numbers import score_level
 from undertone.functions.times import DAY, local_day
-from undertone.operators import cleaning, crawl, documents, scoring, sentiment
+from undertone.operators import cleaning, crawl, documents, ondemand, scoring, sentiment
 from undertone.operators.selection import first_per_key
+from undertone.plans.serving import delete_videos
 from undertone.queries.layers import Layers
 from undertone.schemas import VIDEO_DOCUMENT
 from undertone.sources.filesystem import Folder
+from undertone.sources.raw import stream_raw
 from undertone.sources.store import Store
-from undertone.streaming.serving import request_outcomes
+from undertone.streaming.serving import request_outcomes, serve_when_fetched
 
 ROWS = awkward_tables()
 
@@ -235,6 +240,46 @@ def test_a_video_that_is_fetched_after_its_request_is_served(spark, small_site_d
     assert Store(spark, store_dir).read(tables.VIDEOS).count() == 3
 
 
+def test_the_raw_comments_are_analysed_once_for_all_batches_of_fetches(spark, store_dir, tmp_path):
+    later, unasked, site = video_id("later"), video_id("unasked"), small_site()
+    # Made up for the test. Comment 3 is stored from the start, and comment 4 comes with the first batch.
+    site["raw_comments"] += [comment(10 + rpid, later, rpid, f"made-up text {rpid}") for rpid in (3, 4, 5)]
+    site["raw_comments"].append(comment(20, unasked, 6, "made-up text"))
+    site["model_outputs"] += [answer(5, later, 2.0), answer(6, unasked, 2.0)]
+    requests, fetches = Inbox(tmp_path, "analyze_requests"), Inbox(tmp_path, "ondemand_videos")
+    requests.drop([request(1, user_input=NEW), request(2, user_input=later)])
+    fetches.drop([video(1, NEW), video(2, unasked)], age=10)
+    fetches.drop([video(3, later)])
+    folders = requests.path, fetches.path, write_raw_tables(tmp_path / "site", **site), store_dir
+
+    with patch.object(ondemand, "analyzed_comments", wraps=ondemand.analyzed_comments) as analysis:
+        with watching_writes() as written:
+            streams.stream_waiting_requests(spark, *folders, files_per_batch=1).awaitTermination()
+    store = Store(spark, store_dir)
+    assert rows_of(request_outcomes(store), "bvid", "comment_count_used") == [(later, 3), (NEW, 3)]
+    assert rows_of(store.read(tables.COMMENTS), "rpid", "bvid")[2:] == [(3, SECOND), (4, NEW), (5, later)]
+    assert (written.count(tables.ADDED_ON_DEMAND), analysis.call_count) == (2, 1)
+
+
+def test_a_video_deleted_while_the_stream_runs_comes_back_with_its_comments(spark, small_site_dir, tmp_path):
+    layers = Layers(spark, small_site_dir)
+    requests, fetches = Inbox(tmp_path, "analyze_requests"), Inbox(tmp_path, "ondemand_videos")
+    requests.drop([request(1, user_input=NEW), request(2, user_input=SECOND)])
+    fetches.drop([video(1, NEW)], age=10)
+    fetches.drop([video(2, SECOND)])
+    asked, videos = (stream_raw(spark, inbox.path, inbox.table, 1) for inbox in (requests, fetches))
+    store = layers.serving_store()
+    gone = store.read(tables.VIDEOS).where(f"bvid = '{SECOND}'")
+
+    def delete_after_the_first_batch():
+        store.apply_once("deletions", 0, lambda: delete_videos(store, gone))
+
+    with patch.object(store, "merge_small_folders", delete_after_the_first_batch):
+        serve_when_fetched(store, asked, replace(layers.fetched(), videos=videos)).awaitTermination()
+    assert rows_of(request_outcomes(store), "fetch_id", "bvid", "comment_count_used") == [(1, NEW, 3), (2, SECOND, 1)]
+    assert rows_of(store.read(tables.COMMENTS), "rpid", "bvid")[2:] == [(3, SECOND), (4, NEW)]
+
+
 def test_plain_video_files_are_not_asked_for_their_size_one_by_one(spark, store_dir, tmp_path, monkeypatch):
     monkeypatch.delattr(Folder, "empty_files")
     (folder := tmp_path / "videos").mkdir()

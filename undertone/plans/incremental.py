@@ -9,12 +9,17 @@ from undertone.schemas import VIDEO
 from undertone.sources.store import Store, count_written
 
 
-def insert_ignore(store: Store, table: str, batch: DataFrame, key: str, first_by: str) -> DataFrame:
-    """Append the first row of each key that the table lacks. Returns the rows actually written."""
+def insert_ignore(
+    store: Store, table: str, batch: DataFrame, key: str, first_by: str, taken: DataFrame | None = None
+) -> DataFrame:
+    """Append the first row of each key that the table lacks. Returns the rows actually written.
+
+    ``taken`` is read in place of the table, so it must hold every stored key that the batch repeats.
+    """
     rows = first_per_key(batch.where(f"{key} IS NOT NULL"), [key], [first_by])
     with store.transaction():
         if table in store:
-            rows = not_yet_in(store.read(table), rows, key)
+            rows = not_yet_in(store.read(table) if taken is None else taken, rows, key)
         return store.append(table, rows)
 
 

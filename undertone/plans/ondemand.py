@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from undertone import tables
 from undertone.operators import cleaning, ondemand, scoring, serving
 from undertone.operators.selection import touched_by
+from undertone.operators.skew import join_lookup
 from undertone.operators.taxonomy import Taxonomy
 from undertone.plans.incremental import insert_ignore
 from undertone.schemas import RANKS, SCORES, SENTIMENT
@@ -55,23 +56,68 @@ class Analysis:
         )
 
 
-def analyze(new_videos: DataFrame, fetched: Fetched, baseline: Baseline) -> Analysis:
-    """File new videos in the taxonomy, clean their comments, and score and place them."""
-    videos = scratch_table(fetched.taxonomy.lookup(new_videos).withColumnRenamed("main_name", "category"))
+@dataclass(frozen=True)
+class Backlog:
+    """The analyzed comments of all videos that a store lacks, from which many batches can pick.
+
+    ``stored_ids`` are those of their ids that the store had when its videos and comments lay in ``paths``.
+    """
+
+    comments: DataFrame
+    stored_ids: DataFrame
+    paths: frozenset[str]
+
+    @classmethod
+    def of(cls, store: Store, fetched: Fetched) -> "Backlog":
+        unstored = ondemand.known_videos(store.read(tables.VIDEOS), fetched.comments).where("status = 'new'")
+        comments = _analyzed_comments(scratch_table(unstored), fetched)
+        stored_ids = touched_by(store.read(tables.COMMENTS).select("rpid"), comments, "rpid")
+        return cls(comments, scratch_table(stored_ids), _served_paths(store))
+
+    def holds_for(self, store: Store) -> bool:
+        """Whether the store's videos and comments have only been added to since."""
+        return self.paths <= _served_paths(store)
+
+    def taken_ids(self, store: Store) -> DataFrame:
+        """The ``stored_ids``, and the ids of the comments that were added since."""
+        added = [path for path in store.paths(tables.COMMENTS) if path not in self.paths]
+        return self.stored_ids.union(store.spark.read.schema(self.stored_ids.schema).parquet(*added))
+
+
+def _served_paths(store: Store) -> frozenset[str]:
+    return frozenset(store.paths(tables.VIDEOS) + store.paths(tables.COMMENTS))
+
+
+def _analyzed_comments(videos: DataFrame, fetched: Fetched) -> DataFrame:
     analyzed = ondemand.analyzed_comments(videos, fetched.comments, fetched.model_outputs)
-    comments = scratch_table(cleaning.comment_columns(analyzed, *SENTIMENT.names, "arrival_id"))
+    return scratch_table(cleaning.comment_columns(analyzed, *SENTIMENT.names, "arrival_id"))
+
+
+def analyze(new_videos: DataFrame, fetched: Fetched, baseline: Baseline, backlog: Backlog | None = None) -> Analysis:
+    """File new videos in the taxonomy, clean their comments, and score and place them.
+
+    With a ``backlog`` their comments come from there, and neither raw comments nor model outputs are read.
+    """
+    videos = scratch_table(fetched.taxonomy.lookup(new_videos).withColumnRenamed("main_name", "category"))
+    if backlog is None:
+        comments = _analyzed_comments(videos, fetched)
+    else:
+        comments = join_lookup(backlog.comments, videos.select("bvid"), ["bvid"], "left_semi", "arrival_id")
     counters = videos.select("bvid", *scoring.SCORED_COUNTERS)
     scored = ondemand.score_new_videos(counters, comments, baseline.ranges)
     return Analysis(videos, scratch_table(scoring.with_estimated_ranks(scored, baseline.scores)), comments)
 
 
-def add_to_serving_tables(store: Store, analysis: Analysis, first_requests: DataFrame) -> None:
+def add_to_serving_tables(
+    store: Store, analysis: Analysis, first_requests: DataFrame, backlog: Backlog | None = None
+) -> None:
     """Append new videos, their scores and their comments in one commit. No stored row changes."""
     comments = serving.serving_comments(analysis.comments)
     with store.transaction():
         store.append(tables.VIDEOS, serving.serving_videos(analysis.videos))
         store.append(tables.VIDEO_SCORES, serving.serving_scores(analysis.scores))
-        insert_ignore(store, tables.COMMENTS, comments, "rpid", "arrival_id")
+        taken = None if backlog is None else backlog.taken_ids(store)
+        insert_ignore(store, tables.COMMENTS, comments, "rpid", "arrival_id", taken)
         store.append(tables.ADDED_ON_DEMAND, first_requests.select("bvid", "first_request_id"))
 
 

@@ -6,7 +6,6 @@ from undertone.operators import cleaning, ondemand, quality, scoring, sentiment,
 from undertone.operators.taxonomy import Taxonomy
 from undertone.plans.ondemand import Fetched
 from undertone.plans.serving import load_serving_tables
-from undertone.session import run_together
 from undertone.sources.raw import RawTables
 from undertone.sources.scratch import materialize, scratch_table
 from undertone.sources.store import Store
@@ -73,10 +72,8 @@ class Layers(RawTables):
 
     def load_into(self, store: Store) -> dict[str, dict[str, int]]:
         """Fill a store's serving tables. Returns the counts of the load."""
-        scores, analyzed = run_together(
-            self.spark, lambda: materialize(self.scored()), lambda: scratch_table(self.analyzed())
-        )
-        return load_serving_tables(store, self.videos(), scores, analyzed)
+        scores = materialize(self.scored())
+        return load_serving_tables(store, self.videos(), scores, self.analyzed(), self.read("raw_comments"))
 
     def serving_store(self, store_dir: str | None = None) -> Store:
         """The store in ``store_dir``, with its serving tables loaded if it has none yet."""

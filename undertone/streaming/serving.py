@@ -9,7 +9,7 @@ from undertone.functions.numbers import score_level
 from undertone.operators import cleaning, ondemand, scoring
 from undertone.operators.selection import first_per_key, not_yet_in, top_rows, touched_by
 from undertone.plans.incremental import insert_ignore
-from undertone.plans.ondemand import RESULT_COLUMNS, Baseline, Fetched, add_to_serving_tables, analyze
+from undertone.plans.ondemand import RESULT_COLUMNS, Backlog, Baseline, Fetched, add_to_serving_tables, analyze
 from undertone.schemas import ADDED_VIDEO
 from undertone.sources.scratch import materialize
 from undertone.sources.store import Store
@@ -57,8 +57,12 @@ def serve_when_fetched(
 
     Here ``fetched.videos`` is a stream too. Either side may come first and nothing expires. A video's
     first fetch counts, and it is measured against the same frozen corpus as in ``work_off_requests``.
+
+    The first batch that serves a video analyses the comments of all unstored videos. Later batches pick
+    from those, and read neither the raw comments, the model's outputs nor the comments stored before.
     """
     baseline, asked = _frozen_baseline(store), ondemand.with_video_id(requests).where("bvid IS NOT NULL")
+    backlog: Backlog | None = None
 
     def count_requests(arrived: DataFrame) -> None:
         counts = arrived.selectExpr("bvid", "request_id AS first_request_id", "1L AS n_requests")
@@ -67,6 +71,7 @@ def serve_when_fetched(
         store.upsert(tables.REQUESTED_VIDEOS, counts.groupBy("bvid").agg(*totals), ["bvid"], "n_requests")
 
     def serve(batch: DataFrame) -> None:
+        nonlocal backlog
         arrived = hold_batch(store, tables.REQUESTED_VIDEOS, batch)
         count_requests(arrived.where("request_id IS NOT NULL"))
         fetches = arrived.where("request_id IS NULL").drop("request_id")
@@ -75,7 +80,9 @@ def serve_when_fetched(
         requested = touched_by(store.read(tables.REQUESTED_VIDEOS), arrived, "bvid")
         ready = materialize(ondemand.new_videos(concerned, store.read(tables.VIDEOS)).join(requested, "bvid"))
         if not ready.isEmpty():
-            add_to_serving_tables(store, analyze(ready, fetched, baseline), ready)
+            if backlog is None or not backlog.holds_for(store):
+                backlog = Backlog.of(store, fetched)
+            add_to_serving_tables(store, analyze(ready, fetched, baseline, backlog), ready, backlog)
 
     store.ensure(tables.ADDED_ON_DEMAND, ADDED_VIDEO)
     store.ensure(tables.REQUESTED_VIDEOS, ondemand.requested_videos(requests).schema)
